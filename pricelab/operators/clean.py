@@ -96,7 +96,7 @@ def drop_nonpositive_prices(raw: DataFrame) -> DataFrame:
     return drop_invalid_prices(raw).where(F.col("price") > 0)
 
 
-def _valid_rows(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+def valid_rows(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Rows passing the date and price checks, with typed date and price."""
     typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
     return typed.where(F.col("date").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0))
@@ -129,16 +129,22 @@ def clean_prices(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS)
     keep = ["seq", "date", "commodity", "price", "category"] + [
         c for c in ("unit", "source", "scraped_at") if c in raw.columns
     ]
-    valid = _valid_rows(raw.select(keep), formats)
-    kept = dedupe_first(valid)
+    valid = valid_rows(raw.select(keep), formats)
+    out = finish_clean(dedupe_first(valid))
+    return out if has_seq else out.drop("seq")
+
+
+def finish_clean(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """After deduplication: normalise names, parse the extraction time, add
+    year and month, and put the clean columns in order (seq first, then the
+    ``extra`` columns carried through)."""
     out = kept.withColumn("commodity", normalize_commodity("commodity")).withColumn(
         "category", normalize_category("category")
     )
     if "scraped_at" in out.columns:
         out = out.withColumn("scraped_at", parse_scraped_at("scraped_at"))
     out = out.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-    cols = (["seq"] if has_seq else []) + [c for c in CLEAN_COLUMNS if c in out.columns]
-    return out.select(cols)
+    return out.select(["seq"] + [c for c in CLEAN_COLUMNS if c in out.columns] + list(extra))
 
 
 def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
@@ -158,7 +164,7 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
         F.count_if(~F.col("bd") & ~F.col("bp") & F.col("np")).alias("nonpositive"),
     )
     cols = ["seq", "date", "commodity", "price"] if "seq" in raw.columns else ["date", "commodity", "price"]
-    valid = _valid_rows(raw.select(cols), formats)
+    valid = valid_rows(raw.select(cols), formats)
     kept = valid.groupBy("date", "commodity").agg(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("rows_out"))
     both = _merge_counts(counts, kept)
     dup = F.col("rows_in") - F.col("bad_date") - F.col("bad_price") - F.col("nonpositive") - F.col("rows_out")

@@ -1,0 +1,47 @@
+"""Versioned outputs for micro-batch jobs.
+
+Each micro-batch writes its result to a folder named by its batch id
+(overwritten if the batch is replayed after a failure) and then appends a
+line to a small commit log. Readers take the highest committed batch, so a
+replayed or half-written batch is never seen and restarts repeat nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+_LOG_SCHEMA = "batch_id long, path string"
+
+
+def _log_path(folder: str) -> str:
+    return f"{folder}/_commits"
+
+
+def latest_committed(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Path of the highest committed batch (below ``before`` when given)."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).json(_log_path(folder))
+    except AnalysisException:
+        return None
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    row = log.orderBy(F.desc("batch_id")).select("path").limit(1).collect()
+    return row[0]["path"] if row else None
+
+
+def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write one batch's result and commit it."""
+    path = f"{folder}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(int(batch_id), path)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(folder))
+    return path
+
+
+def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
+    path = latest_committed(spark, folder)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
