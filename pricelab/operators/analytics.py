@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pricelab.functions.scalar import round4, round_half_up
-from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row
+from pricelab.operators.frames import asc_last, merge_one_row
 from pricelab.schema import DEFAULT_SELECTION
 
 SERIES_KEYS = ("category", "commodity", "unit")
@@ -328,7 +328,8 @@ def price_correlation(selection: DataFrame, grain: str = "day") -> DataFrame:
     """
     matrix = price_matrix(selection, grain)
     names = selection.where(F.col("commodity").isNotNull()).select("commodity").distinct()
-    idx = consecutive_index(names, [F.col("commodity").asc()], name="i", start=0)
+    # One row per selected commodity: numbering them in one task is bounded by k.
+    idx = names.select("commodity", (F.row_number().over(Window.orderBy("commodity")) - 1).cast("long").alias("i"))
     k = idx.count()
     spark = selection.sparkSession
     if k == 0:

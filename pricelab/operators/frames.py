@@ -60,17 +60,23 @@ def consecutive_index(
     """Number rows start, start+1, ... in a total order, without a single-task window.
 
     The rows are range-partitioned and sorted by ``order`` (which must be a
-    total order, so recomputation gives the same numbering). Each partition
-    counts its rows; the small table of partition sizes gives every partition
-    its offset, which is broadcast back (its size is the partition count).
+    total order) and tagged with their partition and position in it. That
+    tagged copy is checkpointed once: range bounds come from sampling, so
+    two evaluations could split the rows differently, and the partition
+    sizes must describe exactly the partitions that get numbered. Each
+    partition's offset comes from the small table of partition sizes,
+    broadcast back (its size is the partition count).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions differently in the two branches that read them.
+    from pricelab.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))

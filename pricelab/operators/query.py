@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricelab.functions.scalar import iso_date, iso_timestamp, round_half_up
-from pricelab.operators.frames import asc_last
+from pricelab.operators.frames import asc_last, consecutive_index
 from pricelab.schema import PRICE_COLUMNS
 
 MAX_PAGE_SIZE = 500
 
+# Pages ending within this many rows are planned as a top-k; deeper pages
+# number the ordered rows in parallel and keep a range, since a top-k
+# holds offset + limit rows in one task.
+TOP_K_ROWS = 10_000
+
 # Reference SQL (DuckDB) for the first page of 20 rows in canonical order.
 LIST_PRICES_SQL = """
 SELECT * FROM price_history
@@ -113,7 +118,15 @@ def paginate(ordered: DataFrame, order: list[Column], page: int = 1, limit: int
     (which must be a total order), planned as a top-k with offset."""
     validate_paging(page, limit)
     skip = (int(page) - 1) * int(limit)
-    rows = ordered.orderBy(*order).offset(skip).limit(int(limit))
+    if skip + int(limit) <= TOP_K_ROWS:
+        rows = ordered.orderBy(*order).offset(skip).limit(int(limit))
+    else:
+        numbered = consecutive_index(ordered, order, name="_pos")
+        rows = (
+            numbered.where(F.col("_pos").between(skip + 1, skip + int(limit)))
+            .orderBy("_pos")
+            .drop("_pos")
+        )
     total = ordered.agg(F.count(F.lit(1)).cast("long").alias("total"))
     meta = total.select(
         "total",
