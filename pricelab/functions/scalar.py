@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pricelab.schema import (
-    EDGE_SPACE_PATTERN,
     ISO_DATETIME_PATTERN,
     NUMBER_PATTERN,
     YMD_PATTERN,
@@ -22,6 +21,17 @@ from pricelab.schema import (
 
 DEFAULT_DATE_FORMATS = ("yyyy-M-d",)
 
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space.
+UNICODE_SPACES = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,7 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_edge_space(c: Column | str) -> Column:
     """Remove every leading and trailing Unicode whitespace character."""
-    return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACES))
 
 
 def parse_date(c: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
@@ -48,9 +58,9 @@ def parse_date(c: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -
 
 
 def _finite_number(text: Column) -> Column:
-    value = text.try_cast("double")
-    ok = text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(ok, value)
+    # Text matching the number pattern is never NaN; it can only overflow.
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_price(c: Column | str, numeric: bool = False) -> Column:

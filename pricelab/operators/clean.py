@@ -23,6 +23,7 @@ from pricelab.functions.scalar import (
     parse_price,
     parse_scraped_at,
 )
+from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row, spread
 from pricelab.schema import CLEAN_COLUMNS, EXPECTED_CATEGORIES, NATIVE_NAMES
 
 REQUIRED_RAW_COLUMNS = ("date", "price", "commodity", "category")
@@ -98,8 +99,9 @@ def drop_nonpositive_prices(raw: DataFrame) -> DataFrame:
 
 def valid_rows(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Rows passing the date and price checks, with typed date and price."""
-    typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
-    return typed.where(F.col("date").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0))
+    typed = spread(raw).withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
+    # A null price makes the comparison null, which the filter drops.
+    return typed.where(F.col("date").isNotNull() & (F.col("price") > 0))
 
 
 def dedupe_first(valid: DataFrame, keys: Sequence[str] = ("date", "commodity"), order: str = "seq") -> DataFrame:
@@ -156,7 +158,7 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
     require_columns(raw)
     d = parse_date("date", formats)
     p = _price_value(raw)
-    flags = raw.select(d.isNull().alias("bd"), p.isNull().alias("bp"), (p <= 0).alias("np"))
+    flags = spread(raw).select(d.isNull().alias("bd"), p.isNull().alias("bp"), (p <= 0).alias("np"))
     counts = flags.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("bd")).alias("bad_date"),
@@ -166,7 +168,7 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
     cols = ["seq", "date", "commodity", "price"] if "seq" in raw.columns else ["date", "commodity", "price"]
     valid = valid_rows(raw.select(cols), formats)
     kept = valid.groupBy("date", "commodity").agg(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("rows_out"))
-    both = _merge_counts(counts, kept)
+    both = merge_one_row(counts, kept)
     dup = F.col("rows_in") - F.col("bad_date") - F.col("bad_price") - F.col("nonpositive") - F.col("rows_out")
     return both.select(
         F.col("rows_in").cast("long").alias("rows_in"),
@@ -178,23 +180,13 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
     )
 
 
-def _merge_counts(a: DataFrame, b: DataFrame) -> DataFrame:
-    from pricelab.operators.frames import merge_one_row
-
-    return merge_one_row(a, b)
-
-
 def sort_canonical(df: DataFrame, tie_break: str = "id") -> DataFrame:
     """Order by category, commodity, date, then a unique tie-break; nulls last."""
-    from pricelab.operators.frames import asc_last
-
     return df.orderBy(*asc_last("category", "commodity", "date", tie_break))
 
 
 def canonical_rank(df: DataFrame, tie_break: str = "id") -> DataFrame:
     """Each row's 1-based rank in canonical order, numbered without a single-task window."""
-    from pricelab.operators.frames import asc_last, consecutive_index
-
     return consecutive_index(df, asc_last("category", "commodity", "date", tie_break), name="rank")
 
 
@@ -207,8 +199,6 @@ def dataset_checks(
     expected_categories: Sequence[str] = tuple(EXPECTED_CATEGORIES),
 ) -> DataFrame:
     """Eight checks of a cleaned dataset: (check, observed, passed)."""
-    from pricelab.operators.frames import merge_one_row
-
     required = ["date", "commodity", "category", "price"]
     missing = [c for c in required if c not in clean.columns]
     raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelab.operators.frames import broadcast_if_small, consecutive_index
+from pricelab.operators.frames import broadcast_if_small, consecutive_index, spread
 from pricelab.operators import html_table
 from pricelab.operators.html_table import price_rows
 from pricelab.schema import DEFAULT_DENY_PREFIXES, URL_PATH_PATTERN
@@ -82,7 +82,7 @@ def extract_price_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     page, plus the page columns named in ``keep``."""
     extra = [pages.schema[c] for c in keep]
     cols = ["page_id", "url", "html", *keep]
-    return pages.select(cols).mapInPandas(_extract_batches(list(keep)), _extract_schema(extra))
+    return spread(pages.select(cols)).mapInPandas(_extract_batches(list(keep)), _extract_schema(extra))
 
 
 def attach_catalog(extracted: DataFrame, catalog: DataFrame) -> DataFrame:

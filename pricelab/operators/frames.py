@@ -15,6 +15,16 @@ _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than
+    cores (a few large files); inputs already split wider pass unchanged,
+    so large scans never pay for this shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def asc_last(*cols: str) -> list[Column]:
     """Ascending sort keys with nulls last (pandas and PostgreSQL order)."""
     return [F.col(c).asc_nulls_last() for c in cols]

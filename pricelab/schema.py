@@ -142,8 +142,6 @@ RUN_ERROR_LIMIT = 500
 # A plain decimal number: optional sign, digits with optional point and digits
 # or point and digits, optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-# Leading or trailing Unicode whitespace.
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+\z"
 # Path of a URL: after an optional scheme and //authority, up to ? or #.
 URL_PATH_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
 # Year-month-day with a four digit year and one or two digit month and day.
