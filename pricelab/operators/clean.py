@@ -23,7 +23,7 @@ from pricelab.functions.scalar import (
     parse_price,
     parse_scraped_at,
 )
-from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row, spread
+from pricelab.operators.frames import asc_last, grouped_index, merge_one_row
 from pricelab.schema import CLEAN_COLUMNS, EXPECTED_CATEGORIES, NATIVE_NAMES
 
 REQUIRED_RAW_COLUMNS = ("date", "price", "commodity", "category")
@@ -99,7 +99,7 @@ def drop_nonpositive_prices(raw: DataFrame) -> DataFrame:
 
 def valid_rows(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Rows passing the date and price checks, with typed date and price."""
-    typed = spread(raw).withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
+    typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
     # A null price makes the comparison null, which the filter drops.
     return typed.where(F.col("date").isNotNull() & (F.col("price") > 0))
 
@@ -131,11 +131,26 @@ def clean_prices(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS)
     keep = ["seq", "date", "commodity", "price", "category"] + [
         c for c in ("unit", "source", "scraped_at") if c in raw.columns
     ]
-    valid = valid_rows(raw.select(keep), formats)
-    out = finish_clean(dedupe_first(valid))
+    out = finish_clean(first_valid_rows(raw.select(keep), formats))
     return out if has_seq else out.drop("seq")
 
 
+def first_valid_rows(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    """Typed date and price, then the lowest-seq valid row per (date, commodity).
+
+    Date and price are parsed once, in one projection. Validity rides in the
+    grouped minimum as its leading field (valid rows sort first) instead of
+    a filter, which would evaluate the parsers a second time; a key whose
+    best row is invalid has no valid row and is dropped afterwards.
+    """
+    typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
+    bad = F.coalesce(~(F.col("date").isNotNull() & (F.col("price") > 0)), F.lit(True))
+    rest = [c for c in typed.columns if c not in ("date", "commodity", "seq")]
+    best = F.min(F.struct(bad.alias("_bad"), F.col("seq"), *[F.col(c) for c in rest])).alias("_best")
+    kept = typed.groupBy("date", "commodity").agg(best).where(~F.col("_best._bad"))
+    return kept.select("date", "commodity", F.col("_best.seq").alias("seq"), *[F.col(f"_best.{c}").alias(c) for c in rest])
+
+
 def finish_clean(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """After deduplication: normalise names, parse the extraction time, add
     year and month, and put the clean columns in order (seq first, then the
@@ -156,9 +171,9 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
     """
     raw = normalize_columns(raw)
     require_columns(raw)
-    d = parse_date("date", formats)
-    p = _price_value(raw)
-    flags = spread(raw).select(d.isNull().alias("bd"), p.isNull().alias("bp"), (p <= 0).alias("np"))
+    # Parse once; the flags below read the parsed columns.
+    typed = raw.select(parse_date("date", formats).alias("d"), _price_value(raw).alias("p"))
+    flags = typed.select(F.col("d").isNull().alias("bd"), F.col("p").isNull().alias("bp"), (F.col("p") <= 0).alias("np"))
     counts = flags.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("bd")).alias("bad_date"),
@@ -166,8 +181,7 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
         F.count_if(~F.col("bd") & ~F.col("bp") & F.col("np")).alias("nonpositive"),
     )
     cols = ["seq", "date", "commodity", "price"] if "seq" in raw.columns else ["date", "commodity", "price"]
-    valid = valid_rows(raw.select(cols), formats)
-    kept = valid.groupBy("date", "commodity").agg(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("rows_out"))
+    kept = first_valid_rows(raw.select(cols), formats).agg(F.count(F.lit(1)).alias("rows_out"))
     both = merge_one_row(counts, kept)
     dup = F.col("rows_in") - F.col("bad_date") - F.col("bad_price") - F.col("nonpositive") - F.col("rows_out")
     return both.select(
@@ -187,7 +201,9 @@ def sort_canonical(df: DataFrame, tie_break: str = "id") -> DataFrame:
 
 def canonical_rank(df: DataFrame, tie_break: str = "id") -> DataFrame:
     """Each row's 1-based rank in canonical order, numbered without a single-task window."""
-    return consecutive_index(df, asc_last("category", "commodity", "date", tie_break), name="rank")
+    keyed = df.withColumn("_year", F.year("date"))
+    ranked = grouped_index(keyed, ["category", "commodity", "_year"], asc_last("date", tie_break), name="rank")
+    return ranked.drop("_year")
 
 
 def dataset_checks(

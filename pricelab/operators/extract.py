@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelab.operators.frames import broadcast_if_small, consecutive_index, spread
+from pricelab.operators.frames import broadcast_if_small, grouped_index, spread
 from pricelab.operators import html_table
 from pricelab.operators.html_table import price_rows
 from pricelab.schema import DEFAULT_DENY_PREFIXES, URL_PATH_PATTERN
@@ -109,9 +109,11 @@ def attach_catalog(extracted: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def union_batches(tagged: DataFrame) -> DataFrame:
-    """Number all tagged rows 1, 2, ... by position, fetch time, page, row."""
-    order = [F.col(c).asc_nulls_last() for c in ARRIVAL_ORDER]
-    return consecutive_index(tagged, order, name="seq")
+    """Number all tagged rows 1, 2, ... by position, fetch time, page, row.
+
+    Each page (one batch) is a group: pages are numbered globally, rows
+    within their page."""
+    return grouped_index(tagged, ["position", "scraped_at", "page_id"], [F.col("row_no").asc_nulls_last()], name="seq")
 
 
 def tagged_rows(pages: DataFrame, catalog: DataFrame, deny_prefixes: Sequence[str] = tuple(DEFAULT_DENY_PREFIXES)) -> DataFrame:

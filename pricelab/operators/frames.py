@@ -18,7 +18,8 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the input has fewer partitions than
     cores (a few large files); inputs already split wider pass unchanged,
-    so large scans never pay for this shuffle."""
+    so large scans never pay for this shuffle. Worth it only ahead of heavy
+    per-row work such as Python; cheap JVM expressions are faster unshuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -60,43 +61,87 @@ def merge_one_row(*frames: DataFrame) -> DataFrame:
     return union.agg(*[F.first(n, ignorenulls=True).alias(n) for n, _ in columns])
 
 
-def consecutive_index(
+def running_total(
     df: DataFrame,
     order: Sequence[Column],
-    name: str = "index",
-    start: int = 1,
+    weight: Column | str,
+    name: str = "offset",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Number rows start, start+1, ... in a total order, without a single-task window.
-
-    The rows are range-partitioned and sorted by ``order`` (which must be a
-    total order) and tagged with their partition and position in it. That
-    tagged copy is checkpointed once: range bounds come from sampling, so
-    two evaluations could split the rows differently, and the partition
-    sizes must describe exactly the partitions that get numbered. Each
-    partition's offset comes from the small table of partition sizes,
-    broadcast back (its size is the partition count).
+    """Exclusive running sum of ``weight`` over a total ``order``, in parallel.
+
+    The rows are range-partitioned and sorted by ``order`` and tagged with
+    their partition and position in it. That tagged copy is checkpointed
+    once: range bounds come from sampling, so two evaluations could split
+    the rows differently, and the partition totals must describe exactly the
+    partitions they are added to. Each partition's offset comes from the
+    small table of partition totals, broadcast back (its size is the
+    partition count).
     """
     from pricelab.session import checkpoint_root
 
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w = F.col(weight) if isinstance(weight, str) else weight
     ordered = (
-        df.repartitionByRange(n, *order)
+        df.withColumn("_w", w.cast("long"))
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
     )
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
+    before = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = ordered.withColumn("_within", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+    totals = ordered.groupBy("_part").agg(F.sum("_w").alias("_t"))
+    offsets = totals.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+        F.coalesce(
+            F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_poff"),
+    )
     out = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_off") + F.col("_local") + F.lit(start)).cast("long")
+        name, (F.col("_poff") + F.col("_within")).cast("long")
     )
-    return out.drop("_mid", "_part", "_local", "_off")
+    return out.drop("_w", "_mid", "_part", "_within", "_poff")
+
+
+def consecutive_index(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "index",
+    start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows start, start+1, ... in a total order, without a single-task window."""
+    out = running_total(df, order, F.lit(1), name="_off", partitions=partitions)
+    return out.withColumn(name, (F.col("_off") + F.lit(start)).cast("long")).drop("_off")
+
+
+def grouped_index(
+    df: DataFrame,
+    groups: Sequence[str],
+    within: Sequence[Column],
+    name: str = "index",
+    start: int = 1,
+) -> DataFrame:
+    """Number rows in the order (groups ascending, nulls last; then ``within``).
+
+    Only the table of group sizes is numbered globally; rows are ranked
+    inside their group by a window partitioned by the group, so groups must
+    be of bounded size (a page, a series-year). The full rows are never
+    range-sorted or checkpointed.
+    """
+    groups = list(groups)
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = running_total(sizes, asc_last(*groups), "_n", name="_goff")
+    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy(*groups).orderBy(*within)))
+    off = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_goff")
+    cond = None
+    for g in groups:
+        c = ranked[g].eqNullSafe(off[f"_g_{g}"])
+        cond = c if cond is None else cond & c
+    joined = ranked.join(off, cond)
+    out = joined.withColumn(name, (F.col("_goff") + F.col("_r") - 1 + F.lit(start)).cast("long"))
+    return out.drop("_r", "_goff", *[f"_g_{g}" for g in groups])

@@ -96,7 +96,9 @@ def run_ingest(
     empty = spark.createDataFrame([], PRICE_SCHEMA)
     coverage = None
     try:
-        tagged = union_batches(tagged_rows(pages, catalog, deny_prefixes)).checkpoint(eager=True)
+        # The HTML step runs once; numbering and every later step read its output.
+        extracted = tagged_rows(pages, catalog, deny_prefixes).checkpoint(eager=True)
+        tagged = union_batches(extracted).persist()
         cov = source_coverage(catalog, tagged)
         coverage = cov.sources
         totals = cov.totals.first()
@@ -112,6 +114,7 @@ def run_ingest(
             raise RuntimeError(result.message or "replace failed")
         n = result.counts.get("stored", 0)
         log_run_success(spark, runs_log, run_id, run_time, n, datetime.now(timezone.utc).replace(tzinfo=None))
+        tagged.unpersist()
         return IngestResult(True, result.rows, coverage)
     except Exception as exc:
         log.error("run %s failed: %s", run_id, exc)

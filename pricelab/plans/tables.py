@@ -286,7 +286,8 @@ def attach_catalog(spark: SparkSession, d: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, d: str) -> DataFrame:
     extracted = X.extract_price_rows(_pages(spark, d), keep=("fetched_at",))
-    return X.union_batches(X.attach_catalog(extracted, _catalog(spark, d))).select("page_id", "row_no", "seq")
+    tagged = X.attach_catalog(extracted, _catalog(spark, d)).checkpoint(eager=True)
+    return X.union_batches(tagged).select("page_id", "row_no", "seq")
 
 
 def source_coverage(spark: SparkSession, d: str) -> DataFrame:

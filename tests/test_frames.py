@@ -28,3 +28,13 @@ def test_merge_one_row_and_broadcast_check(spark):
     small = spark.range(5)
     assert broadcast_if_small(small, limit=10).count() == 5
     assert broadcast_if_small(small, limit=2).count() == 5
+
+
+def test_grouped_index_matches_global_numbering(spark):
+    from pricelab.operators.frames import grouped_index
+
+    rows = [(None if i % 17 == 0 else f"g{i % 5}", (i * 31) % 7, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, d int, v long").repartition(6)
+    a = {r.v: r.i for r in grouped_index(df, ["g", "d"], [F.col("v").asc()], name="i").collect()}
+    b = {r.v: r.i for r in consecutive_index(df, asc_last("g", "d", "v"), name="i").collect()}
+    assert a == b and sorted(a.values()) == list(range(1, 3001))
