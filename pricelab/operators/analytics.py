@@ -54,6 +54,50 @@ WHERE category IS NOT NULL AND commodity IS NOT NULL AND unit IS NOT NULL
 GROUP BY category, commodity, unit ORDER BY category, commodity, unit
 """
 
+# Reference SQL (DuckDB) for the analysis page over the default selection:
+# seven named commodities and the five latest years.
+SELECTION_SQL = """
+SELECT * FROM price_history
+WHERE commodity IN ('gold', 'silver', 'copper', 'crude_oil', 'natural_gas', 'cocoa', 'coffee')
+  AND year IN (SELECT DISTINCT year FROM price_history WHERE year IS NOT NULL ORDER BY year DESC LIMIT 5)
+"""
+
+SELECTION_KPIS_SQL = f"""
+SELECT count(*) AS n_rows, count(DISTINCT commodity) AS n_commodities, count(DISTINCT category) AS n_categories,
+  CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year
+FROM ({SELECTION_SQL})
+"""
+
+LATEST_YEAR_MEANS_SQL = f"""
+WITH s AS ({SELECTION_SQL})
+SELECT commodity, CAST(year AS INTEGER) AS year,
+  CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS price_mean
+FROM s WHERE commodity IS NOT NULL AND year = (SELECT max(year) FROM s)
+GROUP BY commodity, year ORDER BY price_mean DESC
+"""
+
+PRICE_MATRIX_SQL = f"""
+WITH s AS (SELECT * FROM ({SELECTION_SQL}) WHERE commodity IS NOT NULL),
+cells AS (SELECT date, commodity, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS price_mean
+          FROM s GROUP BY date, commodity),
+full_dates AS (SELECT date FROM cells GROUP BY date
+               HAVING count(*) = (SELECT count(DISTINCT commodity) FROM s))
+SELECT date, commodity, price_mean FROM cells WHERE date IN (SELECT date FROM full_dates)
+"""
+
+DETAIL_ROWS_SQL = f"""
+SELECT date, commodity, category, price, unit, source FROM ({SELECTION_SQL}) ORDER BY date DESC
+"""
+
+LAST_POINTS_SQL = """
+WITH r AS (SELECT commodity, id, date, price,
+             row_number() OVER (PARTITION BY commodity ORDER BY date DESC, id DESC) AS rk
+           FROM price_history WHERE commodity IS NOT NULL)
+SELECT commodity, id, date, price,
+  CAST(row_number() OVER (PARTITION BY commodity ORDER BY date, id) AS INTEGER) AS point_no
+FROM r WHERE rk <= 30
+"""
+
 _BUCKETS_PER_OCTAVE = 1024
 _BUCKET_OFFSET = 1 << 40
 

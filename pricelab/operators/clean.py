@@ -58,6 +58,32 @@ FROM ranked WHERE rn = 1
 """.replace("WS", _WS)
 
 
+# Reference SQL (DuckDB) for the drop counts of the cleaning chain.
+CLEANING_REPORT_SQL = (
+    """
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(date, '\\d{4}-\\d{1,2}-\\d{1,2}')
+         THEN try_strptime(date, '%Y-%m-%d')::DATE END AS d,
+    regexp_replace(replace(replace(price, '$', ''), ',', ''), '^WS+|WS+$', '', 'g') AS ptxt
+  FROM raw_prices
+), typed AS (
+  SELECT *, CASE WHEN regexp_full_match(ptxt, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                 AND isfinite(TRY_CAST(ptxt AS DOUBLE)) THEN TRY_CAST(ptxt AS DOUBLE) END AS p
+  FROM parsed
+)
+SELECT count(*) AS rows_in,
+  count(*) FILTER (WHERE d IS NULL) AS bad_date,
+  count(*) FILTER (WHERE d IS NOT NULL AND p IS NULL) AS bad_price,
+  count(*) FILTER (WHERE d IS NOT NULL AND p <= 0) AS nonpositive,
+  count(*) FILTER (WHERE d IS NOT NULL AND p > 0)
+    - (SELECT count(*) FROM (SELECT DISTINCT d, commodity FROM typed WHERE d IS NOT NULL AND p > 0)) AS duplicate,
+  (SELECT count(*) FROM (SELECT DISTINCT d, commodity FROM typed WHERE d IS NOT NULL AND p > 0)) AS rows_out
+FROM typed
+"""
+).replace("WS", _WS)
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Trim and lower-case column names, then map native names to ours."""
     names = [c.replace("\ufeff", "").strip().lower() for c in df.columns]

@@ -31,6 +31,26 @@ LIMIT 20
 
 CATEGORIES_SQL = "SELECT DISTINCT category FROM price_history"
 
+# Reference SQL (DuckDB) for the default filters of the query entry points.
+FILTER_EQUAL_SQL = "SELECT * FROM price_history WHERE category = 'metals' AND commodity = 'gold'"
+FILTER_TEXT_SQL = "SELECT * FROM price_history WHERE commodity ILIKE '%g_ld%' OR category ILIKE '%g_ld%'"
+FILTER_YEAR_RANGE_SQL = "SELECT * FROM price_history WHERE year >= 2000 AND year <= 2010"
+PRICE_BY_ID_SQL = "SELECT * FROM price_history WHERE id = 1"
+SEARCH_PRICES_SQL = """
+SELECT * FROM price_history WHERE commodity ILIKE '%gold%' OR category ILIKE '%gold%'
+ORDER BY commodity NULLS LAST, date NULLS LAST, id NULLS LAST LIMIT 20
+"""
+PAGINATE_SQL = """
+SELECT row_number() OVER (ORDER BY date NULLS LAST, id NULLS LAST) AS position, id, date,
+  count(*) OVER () AS total, CAST(ceil(count(*) OVER () / 20) AS BIGINT) AS pages
+FROM price_history ORDER BY date NULLS LAST, id NULLS LAST LIMIT 20
+"""
+CALENDAR_PARTS_SQL = "SELECT id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month FROM price_history"
+ROUND4_SQL = "SELECT id, price, round_even(price * 10000, 0) / 10000 AS rounded FROM price_history"
+SELECT_CLEAN_COLUMNS_SQL = (
+    "SELECT date, year, month, commodity, category, unit, price, source, scraped_at FROM price_history"
+)
+
 SERIES_CATALOG_SQL = """
 SELECT DISTINCT commodity, category, unit FROM price_history
 ORDER BY category NULLS LAST, commodity NULLS LAST

@@ -31,6 +31,12 @@ FROM r WHERE rn = 1
 """
 
 
+# Reference SQL (DuckDB) for the 50 most recently started runs.
+RECENT_RUNS_SQL = f"""
+SELECT * FROM ({RECORD_RUN_SQL}) ORDER BY started_at DESC NULLS FIRST, run_id DESC LIMIT 50
+"""
+
+
 def state_aggregates():
     """Aggregates giving a run's current state; usable in batch and streaming."""
     final = F.col("status").isin(*FINAL_STATUSES)

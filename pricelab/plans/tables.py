@@ -35,6 +35,12 @@ def _raw(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "raw_prices")
 
 
+def _clean(spark: SparkSession, d: str) -> DataFrame:
+    """Clean rows of raw_prices, written once to the checkpoint folder: the
+    queries below read them in several passes."""
+    return C.clean_prices(_raw(spark, d)).checkpoint(eager=True)
+
+
 def _distinct_seq(spark: SparkSession, d: str, cols: list[str]) -> DataFrame:
     # Rows equal in seq are copies, so one row per seq.
     return _raw(spark, d).select("seq", *cols).dropDuplicates(["seq"])
@@ -208,7 +214,7 @@ def dedupe_first(spark: SparkSession, d: str) -> DataFrame:
 
 
 def series_stats(spark: SparkSession, d: str) -> DataFrame:
-    return A.series_stats(C.clean_prices(_raw(spark, d)))
+    return A.series_stats(_clean(spark, d))
 
 
 def category_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -221,13 +227,12 @@ def cleaning_report(spark: SparkSession, d: str) -> DataFrame:
 
 def dataset_checks(spark: SparkSession, d: str) -> DataFrame:
     raw = _raw(spark, d)
-    clean = C.clean_prices(raw)
+    clean = _clean(spark, d)
     return C.dataset_checks(raw, clean, A.series_stats(clean))
 
 
 def assign_ids(spark: SparkSession, d: str) -> DataFrame:
-    clean = C.clean_prices(_raw(spark, d))
-    return _assign_ids(clean, next_id(_prices(spark, d)), RUN_TIME).select("seq", "id", "created_at")
+    return _assign_ids(_clean(spark, d), next_id(_prices(spark, d)), RUN_TIME).select("seq", "id", "created_at")
 
 
 def parse_date(spark: SparkSession, d: str) -> DataFrame:
@@ -322,7 +327,7 @@ def write_clean_csv(spark: SparkSession, d: str) -> DataFrame:
 
 def write_stats_csv(spark: SparkSession, d: str) -> DataFrame:
     path = new_work_dir(spark, "stats") + "/stats"
-    IO.write_stats_csv(A.series_stats(C.clean_prices(_raw(spark, d))), path)
+    IO.write_stats_csv(A.series_stats(_clean(spark, d)), path)
     return IO.read_stats_csv(spark, path)
 
 
