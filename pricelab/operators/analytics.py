@@ -335,28 +335,17 @@ def _gram_partials(k: int):
         for batch in batches:
             if batch.empty:
                 continue
-            x = np.zeros((len(batch), k))
-            for row, cells in enumerate(batch["v"]):
-                for cell in cells:
-                    x[row, int(cell["i"])] = cell["x"]
-            n += len(batch)
+            x = np.stack(batch["v"].to_numpy()).astype(float, copy=False)
+            n += x.shape[0]
             s += x.sum(axis=0)
             g += x.T @ x
         if n == 0:
             return
         a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        a, b = a.ravel(), b.ravel()
         d = np.diag(g)
         yield pd.DataFrame(
-            {
-                "a": a.ravel(),
-                "b": b.ravel(),
-                "n": n,
-                "sa": s[a.ravel()],
-                "sb": s[b.ravel()],
-                "saa": d[a.ravel()],
-                "sbb": d[b.ravel()],
-                "sab": g.ravel(),
-            }
+            {"a": a, "b": b, "n": n, "sa": s[a], "sb": s[b], "saa": d[a], "sbb": d[b], "sab": g.ravel()}
         )
 
     return run
@@ -384,10 +373,11 @@ def price_correlation(selection: DataFrame, grain: str = "day") -> DataFrame:
         F.max("price_mean").alias("_hi"),
     )
     cells = matrix.join(idx, "commodity").join(stats.select("commodity", "_shift"), "commodity")
+    # One dense vector per complete date, in commodity order (k values each).
     vectors = cells.groupBy("date").agg(
-        F.collect_list(F.struct(F.col("i"), (F.col("price_mean") - F.col("_shift")).alias("x"))).alias("v")
-    )
-    partial = vectors.select("v").mapInPandas(_gram_partials(int(k)), _GRAM_SCHEMA)
+        F.array_sort(F.collect_list(F.struct(F.col("i"), (F.col("price_mean") - F.col("_shift")).alias("x")))).alias("_c")
+    ).select(F.transform("_c", lambda c: c["x"]).alias("v"))
+    partial = vectors.mapInPandas(_gram_partials(int(k)), _GRAM_SCHEMA)
     tot = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     pairs = idx.select(F.col("i").alias("a"), F.explode(F.sequence(F.lit(0), F.lit(int(k) - 1)).cast("array<long>")).alias("b"))
     const = idx.join(stats, "commodity", "left").select(

@@ -21,6 +21,7 @@ from pricelab.operators.clean import (
     require_columns,
 )
 from pricelab.operators.extract import as_raw_records, source_coverage, tagged_rows, union_batches
+from pricelab.operators.frames import asc_last
 from pricelab.operators.runs import log_run_error, log_run_start, log_run_success
 from pricelab.schema import DEFAULT_DENY_PREFIXES, DEFAULT_SELECTION, PRICE_SCHEMA
 from pricelab.session import checkpoint_root
@@ -48,14 +49,16 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     raw = normalize_columns(raw)
     require_columns(raw)
     checkpoint_root(spark)
-    clean = clean_prices(raw).checkpoint(eager=True)
+    # Sorted once into file order and written once; every output reads this copy.
+    order = asc_last("category", "commodity", "date", "seq")
+    clean = clean_prices(raw).orderBy(*order).checkpoint(eager=True)
     report = cleaning_report(raw).first()
     log.info("cleaning: %s", report.asDict() if report else {})
     if clean.isEmpty():
         log.warning("cleaning left no rows; no files written")
         return clean
-    write_clean_csv(clean, f"{out_folder}/clean_csv", run_time)
-    write_clean_json(clean, f"{out_folder}/clean_json")
+    write_clean_csv(clean, f"{out_folder}/clean_csv", run_time, presorted=True)
+    write_clean_json(clean, f"{out_folder}/clean_json", presorted=True)
     write_stats_csv(A.series_stats(clean), f"{out_folder}/stats")
     summary = A.category_summary(clean).orderBy("category")
     write_csv(summary, f"{out_folder}/category_summary")

@@ -111,11 +111,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return _typed(text, schema).select([f.name for f in schema.fields if f.name in text.columns])
 
 
-def write_clean_csv(clean: DataFrame, folder: str, run_time: datetime) -> dict[str, str]:
-    """Write clean rows (ordered by category, commodity, date) twice: under a
-    folder stamped yyyyMMdd_HHmmss and under a replaced ``latest`` folder."""
+def _in_file_order(clean: DataFrame, presorted: bool) -> DataFrame:
+    if presorted:
+        return clean
     order = [c for c in ("category", "commodity", "date", "seq") if c in clean.columns]
-    rows = select_clean_columns(clean.orderBy(*asc_last(*order)))
+    return clean.orderBy(*asc_last(*order))
+
+
+def write_clean_csv(clean: DataFrame, folder: str, run_time: datetime, presorted: bool = False) -> dict[str, str]:
+    """Write clean rows (ordered by category, commodity, date) twice: under a
+    folder stamped yyyyMMdd_HHmmss and under a replaced ``latest`` folder.
+    ``presorted`` says the rows are already range-partitioned in that order."""
+    rows = select_clean_columns(_in_file_order(clean, presorted))
     stamped = f"{folder}/{run_time.strftime('%Y%m%d_%H%M%S')}"
     latest = f"{folder}/latest"
     write_csv(rows, stamped, bom=True, mode="errorifexists")
@@ -135,10 +142,9 @@ def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
 _JSON_WRITE = {"ignoreNullFields": "false"}
 
 
-def write_clean_json(clean: DataFrame, path: str) -> None:
+def write_clean_json(clean: DataFrame, path: str, presorted: bool = False) -> None:
     """Clean rows as JSON Lines: dates as text, nulls written as null."""
-    order = [c for c in ("category", "commodity", "date", "seq") if c in clean.columns]
-    rows = _file_text(select_clean_columns(clean.orderBy(*asc_last(*order))))
+    rows = _file_text(select_clean_columns(_in_file_order(clean, presorted)))
     rows.write.mode("overwrite").options(**_JSON_WRITE).json(path)
 
 
