@@ -177,6 +177,64 @@ def first_valid_rows(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMA
     return kept.select("date", "commodity", F.col("_best.seq").alias("seq"), *[F.col(f"_best.{c}").alias(c) for c in rest])
 
 
+def _grouped_rows(raw: DataFrame, formats: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    """One row per (parsed date, commodity as written): the best row (valid
+    rows first, then lowest seq) and the group's counts of rows failing each
+    rule. Date and price are parsed once, in one projection."""
+    raw = normalize_columns(raw)
+    require_columns(raw)
+    has_seq = "seq" in raw.columns
+    if not has_seq:
+        raw = raw.withColumn("seq", F.lit(None).cast("long"))
+    keep = ["seq", "date", "commodity", "price", "category"] + [
+        c for c in ("unit", "source", "scraped_at") if c in raw.columns
+    ]
+    typed = raw.select(keep).withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
+    d_ok = F.col("date").isNotNull()
+    p_ok = F.col("price").isNotNull()
+    bad = F.coalesce(~(d_ok & (F.col("price") > 0)), F.lit(True))
+    rest = [c for c in typed.columns if c not in ("date", "commodity", "seq")]
+    grouped = typed.groupBy("date", "commodity").agg(
+        F.min(F.struct(bad.alias("_bad"), F.col("seq"), *[F.col(c) for c in rest])).alias("_best"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~d_ok).alias("_bd"),
+        F.count_if(d_ok & ~p_ok).alias("_bp"),
+        F.count_if(d_ok & p_ok & (F.col("price") <= 0)).alias("_np"),
+    )
+    return grouped, rest, has_seq
+
+
+def _report_from(grouped: DataFrame) -> DataFrame:
+    totals = grouped.agg(
+        F.sum("_n").alias("rows_in"),
+        F.sum("_bd").alias("bad_date"),
+        F.sum("_bp").alias("bad_price"),
+        F.sum("_np").alias("nonpositive"),
+        F.count_if(~F.col("_best._bad")).alias("rows_out"),
+    )
+    dup = F.col("rows_in") - F.col("bad_date") - F.col("bad_price") - F.col("nonpositive") - F.col("rows_out")
+    return totals.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows_in", "bad_date", "bad_price", "nonpositive")],
+        F.coalesce(dup, F.lit(0)).cast("long").alias("duplicate"),
+        F.col("rows_out").cast("long").alias("rows_out"),
+    )
+
+
+def clean_with_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> tuple[DataFrame, DataFrame]:
+    """Clean rows and the cleaning report from one grouped pass over raw.
+
+    The grouped table is checkpointed, and both the clean rows and the
+    report (sums of the group counts) are read from it, so raw is scanned once.
+    """
+    grouped, rest, has_seq = _grouped_rows(raw, formats)
+    grouped = grouped.checkpoint(eager=True)
+    kept = grouped.where(~F.col("_best._bad")).select(
+        "date", "commodity", F.col("_best.seq").alias("seq"), *[F.col(f"_best.{c}").alias(c) for c in rest]
+    )
+    clean = finish_clean(kept)
+    return (clean if has_seq else clean.drop("seq")), _report_from(grouped)
+
+
 def finish_clean(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """After deduplication: normalise names, parse the extraction time, add
     year and month, and put the clean columns in order (seq first, then the
@@ -193,31 +251,12 @@ def finish_clean(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """One row: rows in, rows charged to the first rule they fail, rows out.
 
-    rows_in = bad_date + bad_price + nonpositive + duplicate + rows_out.
+    rows_in = bad_date + bad_price + nonpositive + duplicate + rows_out. One
+    grouped pass over raw: each (date, commodity) group counts its failing
+    rows and whether it keeps a row; the report sums the groups.
     """
-    raw = normalize_columns(raw)
-    require_columns(raw)
-    # Parse once; the flags below read the parsed columns.
-    typed = raw.select(parse_date("date", formats).alias("d"), _price_value(raw).alias("p"))
-    flags = typed.select(F.col("d").isNull().alias("bd"), F.col("p").isNull().alias("bp"), (F.col("p") <= 0).alias("np"))
-    counts = flags.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("bd")).alias("bad_date"),
-        F.count_if(~F.col("bd") & F.col("bp")).alias("bad_price"),
-        F.count_if(~F.col("bd") & ~F.col("bp") & F.col("np")).alias("nonpositive"),
-    )
-    cols = ["seq", "date", "commodity", "price"] if "seq" in raw.columns else ["date", "commodity", "price"]
-    kept = first_valid_rows(raw.select(cols), formats).agg(F.count(F.lit(1)).alias("rows_out"))
-    both = merge_one_row(counts, kept)
-    dup = F.col("rows_in") - F.col("bad_date") - F.col("bad_price") - F.col("nonpositive") - F.col("rows_out")
-    return both.select(
-        F.col("rows_in").cast("long").alias("rows_in"),
-        F.col("bad_date").cast("long").alias("bad_date"),
-        F.col("bad_price").cast("long").alias("bad_price"),
-        F.col("nonpositive").cast("long").alias("nonpositive"),
-        dup.cast("long").alias("duplicate"),
-        F.col("rows_out").cast("long").alias("rows_out"),
-    )
+    grouped, _, _ = _grouped_rows(raw, formats)
+    return _report_from(grouped)
 
 
 def sort_canonical(df: DataFrame, tie_break: str = "id") -> DataFrame:

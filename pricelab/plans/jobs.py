@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelab.operators import analytics as A
 from pricelab.operators.clean import (
-    clean_prices,
-    cleaning_report,
+    clean_with_report,
     dataset_checks,
     normalize_columns,
     require_columns,
@@ -51,8 +50,9 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     checkpoint_root(spark)
     # Sorted once into file order and written once; every output reads this copy.
     order = asc_last("category", "commodity", "date", "seq")
-    clean = clean_prices(raw).orderBy(*order).checkpoint(eager=True)
-    report = cleaning_report(raw).first()
+    rows, report_df = clean_with_report(raw)
+    clean = rows.orderBy(*order).checkpoint(eager=True)
+    report = report_df.first()
     log.info("cleaning: %s", report.asDict() if report else {})
     if clean.isEmpty():
         log.warning("cleaning left no rows; no files written")
@@ -145,11 +145,12 @@ def cleaning_quality_gate(
     """Clean, run the dataset checks and publish the clean rows as ``table``
     only when every check passes; otherwise the previous table stays."""
     checkpoint_root(spark)
-    clean = clean_prices(raw).checkpoint(eager=True)
+    rows, report_df = clean_with_report(raw)
+    clean = rows.checkpoint(eager=True)
     stats = A.series_stats(clean)
     checks_rows = dataset_checks(raw, clean, stats, min_rows=min_rows, min_commodities=min_commodities).collect()
     checks = spark.createDataFrame(checks_rows, "check string, observed string, passed boolean")
-    report = cleaning_report(raw).first().asDict()
+    report = report_df.first().asDict()
     passed = all(r["passed"] for r in checks_rows)
     if passed:
         publish_table(spark, clean, table, versions_folder)

@@ -146,3 +146,13 @@ def test_partitioning_does_not_change_result(spark, rows, parts):
             kept.append(v.seq)
     assert sorted(x.seq for x in dedupe_first(valid_rows(raw, ("yyyy-M-d",))).collect()) == sorted(kept)
     assert F is not None
+
+
+def test_clean_with_report_matches_separate_passes(spark, odd):
+    from pricelab.operators.clean import clean_with_report
+
+    raw = read_table(spark, odd, "raw_prices")
+    rows, report = clean_with_report(raw)
+    want = clean_prices(raw)
+    assert same_multiset(rows_of(rows.toPandas(), want.columns), rows_of(want.toPandas(), want.columns))
+    assert report.first().asDict() == cleaning_report(raw).first().asDict()
