@@ -325,29 +325,32 @@ _GRAM_SCHEMA = T.StructType(
 )
 
 
-def _gram_partials(k: int):
-    """Per partition: sums and cross products of the centred date vectors."""
+def _gram_partials():
+    """Per partition: sums and cross products of the centred date vectors.
+    Every vector has one value per selected commodity, so k is its length."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = 0
-        s = np.zeros(k)
-        g = np.zeros((k, k))
+        s = g = None
         for batch in batches:
             if batch.empty:
                 continue
             x = np.stack(batch["v"].to_numpy()).astype(float, copy=False)
+            if g is None:
+                s = np.zeros(x.shape[1])
+                g = np.zeros((x.shape[1], x.shape[1]))
             n += x.shape[0]
             s += x.sum(axis=0)
             g += x.T @ x
         if n == 0:
             return
+        k = g.shape[0]
         a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         a, b = a.ravel(), b.ravel()
         d = np.diag(g)
         yield pd.DataFrame(
             {"a": a, "b": b, "n": n, "sa": s[a], "sb": s[b], "saa": d[a], "sbb": d[b], "sab": g.ravel()}
         )
-
     return run
 
 
@@ -363,10 +366,7 @@ def price_correlation(selection: DataFrame, grain: str = "day") -> DataFrame:
     names = selection.where(F.col("commodity").isNotNull()).select("commodity").distinct()
     # One row per selected commodity: numbering them in one task is bounded by k.
     idx = names.select("commodity", (F.row_number().over(Window.orderBy("commodity")) - 1).cast("long").alias("i"))
-    k = idx.count()
-    spark = selection.sparkSession
-    if k == 0:
-        return spark.createDataFrame([], "commodity_a string, commodity_b string, corr double")
+    k = names.agg(F.count(F.lit(1)).cast("long")).scalar()
     stats = matrix.groupBy("commodity").agg(
         F.avg("price_mean").alias("_shift"),
         F.min("price_mean").alias("_lo"),
@@ -377,9 +377,9 @@ def price_correlation(selection: DataFrame, grain: str = "day") -> DataFrame:
     vectors = cells.groupBy("date").agg(
         F.array_sort(F.collect_list(F.struct(F.col("i"), (F.col("price_mean") - F.col("_shift")).alias("x")))).alias("_c")
     ).select(F.transform("_c", lambda c: c["x"]).alias("v"))
-    partial = vectors.mapInPandas(_gram_partials(int(k)), _GRAM_SCHEMA)
+    partial = vectors.mapInPandas(_gram_partials(), _GRAM_SCHEMA)
     tot = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
-    pairs = idx.select(F.col("i").alias("a"), F.explode(F.sequence(F.lit(0), F.lit(int(k) - 1)).cast("array<long>")).alias("b"))
+    pairs = idx.select(F.col("i").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), k - 1)).alias("b"))
     const = idx.join(stats, "commodity", "left").select(
         "i", F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True)).alias("_const")
     )
