@@ -32,6 +32,7 @@ from pricelab.sources.files import (
     write_stats_csv,
 )
 from pricelab.sources.store import publish_table, replace_prices
+from pricelab.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     write_clean_json(clean, f"{out_folder}/clean_json", presorted=True)
     write_stats_csv(A.series_stats(clean), f"{out_folder}/stats")
     summary = A.category_summary(clean).orderBy("category")
-    write_csv(summary, f"{out_folder}/category_summary")
+    publish(spark, f"{out_folder}/category_summary", lambda target: write_csv(summary, target))
     for row in summary.toLocalIterator():
         log.info("category %s: %s commodities, %s rows", row["category"], row["n_commodities"], row["n_rows"])
     return clean
@@ -106,7 +107,8 @@ def run_ingest(
         coverage = cov.sources
         totals = cov.totals.first()
         log.info("sources: %s", totals.asDict() if totals else {})
-        write_csv(cov.sources.orderBy("position"), f"{out_folder}/coverage")
+        coverage_rows = cov.sources.orderBy("position")
+        publish(spark, f"{out_folder}/coverage", lambda target: write_csv(coverage_rows, target))
         raw = as_raw_records(tagged, run_id)
         write_raw_json(raw, f"{out_folder}/raw")
         clean = run_cleaning(spark, raw, out_folder, run_time)

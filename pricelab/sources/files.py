@@ -28,6 +28,7 @@ from pricelab.schema import (
     RAW_SCHEMA,
     STATS_SCHEMA,
 )
+from pricelab.sources.versions import publish, resolve
 
 # Marks a quoted empty field while reading, so that it stays an empty
 # string and only an unquoted empty field becomes null.
@@ -55,8 +56,9 @@ def _file_text(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_csv(df: DataFrame, path: str, crlf: bool = False, bom: bool = False, mode: str = "overwrite") -> None:
-    """Write a CSV folder. ``bom`` puts U+FEFF before the first header name."""
+def write_csv(df: DataFrame, path: str, crlf: bool = False, bom: bool = False, mode: str = "errorifexists") -> None:
+    """Write a CSV folder (a new one by default). ``bom`` puts U+FEFF before
+    the first header name."""
     out = _file_text(df)
     if bom:
         first = out.columns[0]
@@ -94,7 +96,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .option("emptyValue", _EMPTY_MARK)
-        .csv(path)
+        .csv(resolve(spark, path))
     )
     return normalize_columns(raw)
 
@@ -125,14 +127,15 @@ def write_clean_csv(clean: DataFrame, folder: str, run_time: datetime, presorted
     rows = select_clean_columns(_in_file_order(clean, presorted))
     stamped = f"{folder}/{run_time.strftime('%Y%m%d_%H%M%S')}"
     latest = f"{folder}/latest"
-    write_csv(rows, stamped, bom=True, mode="errorifexists")
-    write_csv(rows, latest, bom=True)
+    write_csv(rows, stamped, bom=True)
+    publish(rows.sparkSession, latest, lambda target: write_csv(rows, target, bom=True))
     return {"stamped": stamped, "latest": latest}
 
 
 def write_stats_csv(stats: DataFrame, path: str) -> None:
-    """Write series statistics as CSV with a header, replacing earlier output."""
-    write_csv(stats.orderBy(*asc_last("category", "commodity", "unit")), path, bom=True)
+    """Publish series statistics as CSV with a header as the folder's newest version."""
+    rows = stats.orderBy(*asc_last("category", "commodity", "unit"))
+    publish(stats.sparkSession, path, lambda target: write_csv(rows, target, bom=True))
 
 
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -143,9 +146,9 @@ _JSON_WRITE = {"ignoreNullFields": "false"}
 
 
 def write_clean_json(clean: DataFrame, path: str, presorted: bool = False) -> None:
-    """Clean rows as JSON Lines: dates as text, nulls written as null."""
+    """Publish clean rows as JSON Lines (dates as text, nulls written as null)."""
     rows = _file_text(select_clean_columns(_in_file_order(clean, presorted)))
-    rows.write.mode("overwrite").options(**_JSON_WRITE).json(path)
+    publish(clean.sparkSession, path, lambda target: rows.write.options(**_JSON_WRITE).json(target))
 
 
 def read_clean_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -156,7 +159,7 @@ def read_clean_json_lines(spark: SparkSession, path: str) -> DataFrame:
             for f in CLEAN_SCHEMA.fields
         ]
     )
-    return _typed(spark.read.schema(text).json(path), CLEAN_SCHEMA)
+    return _typed(spark.read.schema(text).json(resolve(spark, path)), CLEAN_SCHEMA)
 
 
 def read_clean_json(spark: SparkSession, path: str, load_time: datetime) -> DataFrame:
@@ -183,14 +186,16 @@ def read_clean_json(spark: SparkSession, path: str, load_time: datetime) -> Data
 
 
 def write_raw_json(raw: DataFrame, path: str) -> None:
-    """Replace the raw snapshot at ``path`` with JSON Lines, nulls kept."""
+    """Publish the raw records as the newest snapshot at ``path`` (JSON Lines,
+    nulls kept); readers of ``path`` see this snapshot from then on."""
     cols = [f.name for f in RAW_SCHEMA.fields if f.name in raw.columns]
-    raw.select(cols).write.mode("overwrite").options(**_JSON_WRITE).json(path)
+    rows = raw.select(cols)
+    publish(raw.sparkSession, path, lambda target: rows.write.options(**_JSON_WRITE).json(target))
 
 
 def read_raw_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw snapshot JSON Lines with the declared all-text schema."""
-    return spark.read.schema(RAW_SCHEMA).json(path)
+    """The newest raw snapshot at ``path``, with the declared all-text schema."""
+    return spark.read.schema(RAW_SCHEMA).json(resolve(spark, path))
 
 
 _ARRAY_KEYS = ["date", "matiere", "prix", "unite", "categorie", "source", "scraped_at"]

@@ -1,42 +1,63 @@
 """Versioned outputs for micro-batch jobs.
 
-Each micro-batch writes its result to a folder named by its batch id
-(overwritten if the batch is replayed after a failure) and then appends a
-line to a small commit log. Readers take the highest committed batch, so a
-replayed or half-written batch is never seen and restarts repeat nothing.
+Each attempt at a micro-batch writes its result to a fresh folder and then
+appends a line (batch id, folder) to a small commit log. Nothing is
+overwritten or deleted: a batch replayed after a failure commits a newer
+attempt, and readers take the last committed attempt of each batch, so a
+half-written attempt is never seen and restarts repeat nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
-_LOG_SCHEMA = "batch_id long, path string"
+_LOG_SCHEMA = "batch_id long, path string, committed_at timestamp_ntz"
 
 
 def _log_path(folder: str) -> str:
     return f"{folder}/_commits"
 
 
-def latest_committed(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Path of the highest committed batch (below ``before`` when given)."""
+def committed_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, folder) of the last committed attempt of each batch, ascending."""
     try:
         log = spark.read.schema(_LOG_SCHEMA).json(_log_path(folder))
     except AnalysisException:
-        return None
+        return []
     if before is not None:
         log = log.where(F.col("batch_id") < before)
-    row = log.orderBy(F.desc("batch_id")).select("path").limit(1).collect()
-    return row[0]["path"] if row else None
+    last = Window.partitionBy("batch_id").orderBy(F.desc("committed_at"), F.desc("path"))
+    rows = (
+        log.withColumn("_r", F.row_number().over(last))
+        .where(F.col("_r") == 1)
+        .orderBy("batch_id")
+        .select("batch_id", "path")
+        .collect()
+    )
+    return [(r["batch_id"], r["path"]) for r in rows]
+
+
+def latest_committed(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Folder of the highest committed batch (below ``before`` when given)."""
+    batches = committed_batches(spark, folder, before)
+    return batches[-1][1] if batches else None
 
 
 def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write one batch's result and commit it."""
-    path = f"{folder}/batch={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    """Write one batch's result to a fresh folder and commit it."""
+    path = f"{folder}/b{int(batch_id):08d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
     spark = df.sparkSession
-    spark.createDataFrame([(int(batch_id), path)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(folder))
+    spark.createDataFrame([(int(batch_id), path, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
+        _log_path(folder)
+    )
     return path
 
 
@@ -45,3 +66,11 @@ def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def read_all(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame | None:
+    """The union of every committed batch's rows (below ``before`` when given)."""
+    paths = [p for _, p in committed_batches(spark, folder, before)]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)

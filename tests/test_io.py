@@ -9,6 +9,7 @@ from pricelab.operators.clean import clean_prices
 from pricelab.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, PRICE_SCHEMA, RAW_SCHEMA
 from pricelab.session import read_table
 from pricelab.sources import files as IO
+from pricelab.sources.versions import committed, resolve
 from tests.helpers import rows_of, same_multiset
 
 T0 = dt.datetime(2026, 4, 15, 6, 0, 0)
@@ -31,7 +32,9 @@ def test_clean_csv_round_trip(spark, tmp_path):
     back = IO.read_clean_csv(spark, paths["latest"])
     assert back.columns == CLEAN_COLUMNS
     assert same_multiset(rows_of(back.toPandas(), CLEAN_COLUMNS), rows_of(df.toPandas(), CLEAN_COLUMNS))
-    first = open(sorted(glob.glob(paths["latest"] + "/part-*.csv"))[0], encoding="utf-8").read()
+    latest = resolve(spark, paths["latest"])
+    assert latest != paths["latest"]  # a committed version inside the latest folder
+    first = open(sorted(glob.glob(latest + "/part-*.csv"))[0], encoding="utf-8").read()
     assert first.startswith("\ufeffdate,")
     assert IO.read_clean_csv(spark, paths["stamped"]).count() == 3
 
@@ -39,7 +42,7 @@ def test_clean_csv_round_trip(spark, tmp_path):
 def test_clean_json_round_trip_keeps_nulls_and_micros(spark, tmp_path):
     df = tricky_clean(spark)
     IO.write_clean_json(df, str(tmp_path / "j"))
-    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(str(tmp_path / "j" / "part-*")))
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(resolve(spark, str(tmp_path / "j")) + "/part-*"))
     assert '"unit":null' in text and "2024-01-05 10:00:00.000123" in text and "café" in text
     back = IO.read_clean_json_lines(spark, str(tmp_path / "j"))
     assert same_multiset(rows_of(back.toPandas(), CLEAN_COLUMNS), rows_of(df.toPandas(), CLEAN_COLUMNS))
@@ -77,7 +80,8 @@ def test_raw_json_lines_round_trip(spark, odd, tmp_path):
     raw = read_table(spark, odd, "raw_prices")
     IO.write_raw_json(raw, str(tmp_path / "r"))
     IO.write_raw_json(raw.limit(3), str(tmp_path / "r2"))
-    IO.write_raw_json(raw, str(tmp_path / "r2"))  # replaces the earlier snapshot
+    IO.write_raw_json(raw, str(tmp_path / "r2"))  # replaces the earlier snapshot for readers
+    assert committed(spark, str(tmp_path / "r2")).count() == 2  # both versions kept, nothing deleted
     for p in ("r", "r2"):
         back = IO.read_raw_json_lines(spark, str(tmp_path / p))
         assert same_multiset(rows_of(back.toPandas(), RAW_SCHEMA.fieldNames()), rows_of(raw.toPandas(), RAW_SCHEMA.fieldNames()))

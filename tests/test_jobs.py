@@ -9,6 +9,7 @@ from pricelab.schema import PRICE_SCHEMA, RAW_SCHEMA
 from pricelab.session import read_table
 from pricelab.sources import files as IO
 from pricelab.sources import store as ST
+from pricelab.sources.versions import resolve
 from tests.helpers import rows_of, same_multiset
 
 T = dt.datetime(2026, 4, 15, 6, 0, 0)
@@ -20,8 +21,9 @@ def test_run_cleaning_writes_files(spark, odd, tmp_path):
     clean = J.run_cleaning(spark, raw, out, T)
     want = clean_prices(raw)
     assert same_multiset(rows_of(clean.toPandas(), want.columns), rows_of(want.toPandas(), want.columns))
-    for sub in ("clean_csv/20260415_060000", "clean_csv/latest", "clean_json", "stats", "category_summary"):
-        assert glob.glob(f"{out}/{sub}/part-*"), sub
+    assert glob.glob(f"{out}/clean_csv/20260415_060000/part-*")
+    for sub in ("clean_csv/latest", "clean_json", "stats", "category_summary"):
+        assert glob.glob(resolve(spark, f"{out}/{sub}") + "/part-*"), sub
     back = IO.read_clean_csv(spark, f"{out}/clean_csv/latest")
     cols = back.columns
     assert same_multiset(rows_of(back.toPandas(), cols), rows_of(want.select(cols).toPandas(), cols))
