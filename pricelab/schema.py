@@ -101,8 +101,8 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
-# Native (French) column names found in files written by the original scraper
-# and cleaner, mapped to the names used here.
+# Native (French) column names found in raw and clean price files, mapped to
+# the names used here.
 NATIVE_NAMES = {
     "matiere": "commodity",
     "prix": "price",
@@ -112,7 +112,7 @@ NATIVE_NAMES = {
     "mois": "month",
 }
 
-# URL path prefixes the original scraper refuses to fetch (its robots rules).
+# URL path prefixes that are never fetched (the sites' robots rules).
 DEFAULT_DENY_PREFIXES = [
     "/stock-comparison",
     "/search/",

@@ -26,7 +26,7 @@ def day(n):
     return dt.date(2024, 1, 1) + dt.timedelta(days=n)
 
 
-def test_series_stats_reference_case(spark):
+def test_series_stats_small_case(spark):
     rows = [(i, day(i), "gold", p, "metals", "USD/oz") for i, p in enumerate([100.0, 110.0, 120.0])]
     rows += [(10 + i, day(i), "silver", p, "metals", "USD/oz") for i, p in enumerate([50.0, 60.0])]
     rows += [(20, day(0), "copper", 3.0, "metals", "USD/lb"), (21, day(1), "tin", 1.0, "metals", None)]

@@ -88,7 +88,7 @@ def test_raw_json_lines_round_trip(spark, odd, tmp_path):
 
 
 def test_raw_json_array(spark, tmp_path):
-    # A snapshot as the original scraper saves it; values made up for the test.
+    # A raw snapshot saved as one JSON array with native keys; values made up for the test.
     path = tmp_path / "snap.json"
     path.write_text(
         '[{"date": "2024-01-05", "matiere": "Gold", "prix": 1234.5, "unite": "USD/oz", "categorie": "metals", "source": "s", "scraped_at": null},'
