@@ -115,20 +115,16 @@ def _value_bucket(v: Column) -> Column:
     return F.when(v > 0, lg).when(v < 0, -lg).otherwise(F.lit(0).cast("long"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values when
-    the count is even). Groups with a null key are not supported; nulls in
-    ``value`` are ignored.
+def _bucketed(df: DataFrame, keys: Sequence[str], value: str, extra: Sequence[str] = ()) -> DataFrame:
+    data = df.select(*keys, F.col(value).alias("_v"), *extra).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    return data.withColumn("_b", _value_bucket(F.col("_v")))
 
-    Pass 1 counts rows per (group, bucket); a window over that small table
-    finds the bucket(s) holding the middle ranks. Pass 2 counts distinct
-    values only inside those buckets, whose width bounds their size, and
-    reads the middle values off a running count.
-    """
+
+def _median_from_buckets(data: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Middle values from bucket counts (``_c`` per key and ``_b``) and the
+    bucketed rows: only the one or two buckets holding the middle ranks are
+    read again, as distinct-value counts."""
     keys = list(keys)
-    data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    data = data.withColumn("_b", _value_bucket(F.col("_v")))
-    per_bucket = data.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     run = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     per_bucket = per_bucket.withColumn("_hi", F.sum("_c").over(run)).withColumn("_n", F.sum("_c").over(whole))
@@ -138,7 +134,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     targets = per_bucket.where(((lo < k1) & (k1 <= F.col("_hi"))) | ((lo < k2) & (k2 <= F.col("_hi")))).select(
         *keys, "_b", lo.alias("_lo"), "_n"
     )
-    inside = data.join(targets, [*keys, "_b"])
+    inside = data.select(*keys, "_b", "_v").join(targets, [*keys, "_b"])
     counts = inside.groupBy(*keys, "_b", "_v", "_lo", "_n").agg(F.count(F.lit(1)).alias("_vc"))
     run2 = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_rhi", F.col("_lo") + F.sum("_vc").over(run2))
@@ -151,22 +147,65 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return picked.groupBy(*keys).agg(((F.max("_v1") + F.max("_v2")) / 2.0).alias("median"))
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values when
+    the count is even). Groups with a null key are not supported; nulls in
+    ``value`` are ignored.
+
+    Pass 1 counts rows per (group, bucket); a window over that small table
+    finds the bucket(s) holding the middle ranks. Pass 2 counts distinct
+    values only inside those buckets, whose width bounds their size, and
+    reads the middle values off a running count.
+    """
+    keys = list(keys)
+    data = _bucketed(df, keys, value)
+    per_bucket = data.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    return _median_from_buckets(data, per_bucket, keys)
+
+
 def series_stats(clean: DataFrame) -> DataFrame:
     """Per (category, commodity, unit) with no null key: count, min, max, mean,
-    exact median, sample deviation (4 decimals, ties to even) and date range."""
+    exact median, sample deviation (4 decimals, ties to even) and date range.
+
+    One pass aggregates per (series, value bucket): count, min, max, exact
+    sum, mean, variance and dates. The small bucket table gives the series
+    figures (deviations merged from bucket moments) and the buckets holding
+    the middle ranks; a second pass reads only those buckets for the median.
+    """
     keys = list(SERIES_KEYS)
     base = clean.where(F.col("category").isNotNull() & F.col("commodity").isNotNull() & F.col("unit").isNotNull())
-    agg = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.min("price").alias("price_min"),
-        F.max("price").alias("price_max"),
-        exact_mean("price").alias("_mean"),
-        F.stddev_samp("price").alias("_sd"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    data = _bucketed(base, keys, "price", extra=("date",))
+    per_bucket = data.groupBy(*keys, "_b").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.sum(F.col("_v").cast(T.DecimalType(38, 10))).alias("_sum"),
+        F.avg("_v").alias("_mean"),
+        F.var_pop("_v").alias("_var"),
+        F.min("date").alias("_d0"),
+        F.max("date").alias("_d1"),
+    )
+    whole = Window.partitionBy(*keys)
+    n = F.sum("_c").over(whole)
+    mean = F.sum("_sum").over(whole).cast("double") / n
+    # Chan et al.: M2 = sum of bucket M2 + sum of n_b * (mean_b - mean)^2.
+    m2 = F.col("_var") * F.col("_c") + F.col("_c") * F.pow(F.col("_mean") - mean, 2)
+    series = (
+        per_bucket.select(*keys, n.alias("_n"), mean.alias("_gmean"), m2.alias("_m2"), "_min", "_max", "_d0", "_d1")
+        .groupBy(*keys)
+        .agg(
+            F.first("_n").alias("n_obs"),
+            F.min("_min").alias("price_min"),
+            F.max("_max").alias("price_max"),
+            F.first("_gmean").alias("_mean"),
+            F.sum("_m2").alias("_m2"),
+            F.min("_d0").alias("first_date"),
+            F.max("_d1").alias("last_date"),
+        )
     )
-    med = exact_median(base, keys, "price")
-    out = agg.join(med, keys, "left")
+    sd = F.when(F.col("n_obs") > 1, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("n_obs") - 1)))
+    med = _median_from_buckets(data, per_bucket.select(*keys, "_b", "_c"), keys)
+    out = series.join(med, keys, "left")
     return out.select(
         *keys,
         F.col("n_obs").cast("long"),
@@ -174,7 +213,7 @@ def series_stats(clean: DataFrame) -> DataFrame:
         "price_max",
         round4("_mean").alias("price_mean"),
         round4("median").alias("price_median"),
-        round4("_sd").alias("price_stddev"),
+        round4(sd).alias("price_stddev"),
         "first_date",
         "last_date",
     ).orderBy(*keys)
