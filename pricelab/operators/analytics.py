@@ -496,3 +496,49 @@ def headline_metrics(prices: DataFrame, runs: DataFrame, commodity: str = "gold"
     return merge_one_row(total, first, last).select(
         F.coalesce("n_obs", F.lit(0).cast("long")).alias("n_obs"), "gold_price_mean", "last_run_started_at"
     )
+
+
+# Reference SQL (DuckDB) for the change from the previous observation.
+PRICE_CHANGES_SQL = """
+SELECT id, commodity, date, price,
+  lag(date) OVER w AS prev_date, lag(price) OVER w AS prev_price,
+  price - lag(price) OVER w AS change,
+  (price - lag(price) OVER w) * 100.0 / lag(price) OVER w AS change_pct
+FROM price_history WHERE commodity IS NOT NULL AND date IS NOT NULL
+WINDOW w AS (PARTITION BY commodity ORDER BY date, id)
+"""
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Each observation with the previous one of the same commodity (order:
+    date, then id) and the change from it, absolute and in percent.
+
+    Rows are ranked within (commodity, year), a bounded group; the previous
+    row of a year's first observation is the last row of the commodity's
+    latest earlier year, found in the small table of per-year last rows.
+    """
+    base = prices.where(F.col("commodity").isNotNull() & F.col("date").isNotNull()).select(
+        "id", "commodity", "date", "price", F.year("date").alias("_y")
+    )
+    in_year = Window.partitionBy("commodity", "_y").orderBy("date", "id")
+    ranked = base.withColumn("_r", F.row_number().over(in_year)).withColumn(
+        "_prev", F.lag(F.struct("date", "price")).over(in_year)
+    )
+    last = base.groupBy("commodity", "_y").agg(F.max(F.struct("date", "id", "price")).alias("_last"))
+    years = Window.partitionBy("commodity").orderBy("_y")
+    bridge = last.select(
+        "commodity",
+        "_y",
+        F.lag(F.struct(F.col("_last.date").alias("date"), F.col("_last.price").alias("price"))).over(years).alias("_carry"),
+    )
+    joined = ranked.join(bridge, ["commodity", "_y"], "left")
+    prev = F.when(F.col("_r") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    out = joined.select(
+        "id", "commodity", "date", "price", prev["date"].alias("prev_date"), prev["price"].alias("prev_price")
+    )
+    change = F.col("price") - F.col("prev_price")
+    return out.select(
+        "*",
+        change.alias("change"),
+        F.try_divide(change * 100.0, F.col("prev_price")).alias("change_pct"),
+    )

@@ -170,6 +170,10 @@ def dashboard_refresh(spark: SparkSession, d: str) -> DataFrame:
     return J.dashboard_refresh(_prices(spark, d)).panel()
 
 
+def price_changes(spark: SparkSession, d: str) -> DataFrame:
+    return A.price_changes(_prices(spark, d))
+
+
 def last_points(spark: SparkSession, d: str) -> DataFrame:
     return A.last_points(_prices(spark, d))
 

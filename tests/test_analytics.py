@@ -145,3 +145,19 @@ def test_filter_options_and_headline(spark, sf01):
     assert h.n_obs == ph.count()
     gold = [r for r in A.series_summary(ph).collect() if r.commodity == "gold"][0]
     assert abs(h.gold_price_mean - gold.price_mean) <= 0.005 + 1e-9
+
+
+def test_price_changes_against_brute_force(spark, odd):
+    ph = read_table(spark, odd, "price_history")
+    got = {r.id: (r.prev_date, r.prev_price, r.change) for r in A.price_changes(ph).collect()}
+    pdf = ph.toPandas()
+    pdf = pdf[pdf.commodity.notna() & pdf.date.notna()].sort_values(["commodity", "date", "id"])
+    pdf["prev_date"] = pdf.groupby("commodity")["date"].shift(1)
+    pdf["prev_price"] = pdf.groupby("commodity")["price"].shift(1)
+    assert len(got) == len(pdf)
+    for rec in pdf.itertuples():
+        pd_, pp, ch = got[rec.id]
+        if pd.isna(rec.prev_price):
+            assert pp is None and pd_ is None and ch is None
+        else:
+            assert pd_ == rec.prev_date and pp == rec.prev_price and abs(ch - (rec.price - rec.prev_price)) < 1e-9

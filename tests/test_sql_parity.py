@@ -30,6 +30,7 @@ CASES = {
     "price_matrix": A.PRICE_MATRIX_SQL,
     "detail_rows": A.DETAIL_ROWS_SQL,
     "last_points": A.LAST_POINTS_SQL,
+    "price_changes": A.PRICE_CHANGES_SQL,
 }
 
 
