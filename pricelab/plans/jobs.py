@@ -55,16 +55,18 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     clean = rows.orderBy(*order).checkpoint(eager=True)
     report = report_df.first()
     log.info("cleaning: %s", report.asDict() if report else {})
-    if clean.isEmpty():
+    if report is None or report["rows_out"] == 0:
         log.warning("cleaning left no rows; no files written")
         return clean
     write_clean_csv(clean, f"{out_folder}/clean_csv", run_time, presorted=True)
     write_clean_json(clean, f"{out_folder}/clean_json", presorted=True)
     write_stats_csv(A.series_stats(clean), f"{out_folder}/stats")
-    summary = A.category_summary(clean).orderBy("category")
-    publish(spark, f"{out_folder}/category_summary", lambda target: write_csv(summary, target))
-    for row in summary.toLocalIterator():
+    # One row per category: small enough to hold and log, then write.
+    summary_rows = A.category_summary(clean).orderBy("category").collect()
+    for row in summary_rows:
         log.info("category %s: %s commodities, %s rows", row["category"], row["n_commodities"], row["n_rows"])
+    summary = spark.createDataFrame(summary_rows, "category string, n_commodities long, n_rows long")
+    publish(spark, f"{out_folder}/category_summary", lambda target: write_csv(summary.coalesce(1), target))
     return clean
 
 
