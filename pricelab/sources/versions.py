@@ -28,14 +28,14 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None], tag:
     target = f"{folder}/v-{uuid.uuid4().hex}"
     write(target)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(target, now, tag)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{folder}/{_LOG}")
+    spark.createDataFrame([(target, now, tag)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/{_LOG}")
     return target
 
 
 def committed(spark: SparkSession, folder: str):
     """The commit log of ``folder`` (path, committed_at, tag), or None."""
     try:
-        return spark.read.schema(_LOG_SCHEMA).json(f"{folder.rstrip('/')}/{_LOG}")
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/{_LOG}")
     except AnalysisException:
         return None
 

@@ -27,7 +27,7 @@ def _log_path(folder: str) -> str:
 def committed_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[tuple[int, str]]:
     """(batch id, folder) of the last committed attempt of each batch, ascending."""
     try:
-        log = spark.read.schema(_LOG_SCHEMA).json(_log_path(folder))
+        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(folder))
     except AnalysisException:
         return []
     if before is not None:
@@ -55,7 +55,7 @@ def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
     df.write.parquet(path)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     spark = df.sparkSession
-    spark.createDataFrame([(int(batch_id), path, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
+    spark.createDataFrame([(int(batch_id), path, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         _log_path(folder)
     )
     return path
