@@ -262,6 +262,11 @@ def run_records(runs: DataFrame) -> DataFrame:
     )
 
 
+def to_records(prices: DataFrame, run_states: DataFrame) -> DataFrame:
+    """Price rows and run states as (kind, id, record) with JSON records."""
+    return price_records(prices).unionByName(run_records(run_states))
+
+
 def iso_text(prices: DataFrame) -> DataFrame:
     """Dates and times as ISO text; record form with T, file form with a space."""
     return prices.select(

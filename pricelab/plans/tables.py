@@ -111,8 +111,7 @@ def display_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def to_records(spark: SparkSession, d: str) -> DataFrame:
-    runs = R.record_run(read_table(spark, d, "scrape_runs"))
-    return Q.price_records(_prices(spark, d)).unionByName(Q.run_records(runs))
+    return Q.to_records(_prices(spark, d), R.record_run(read_table(spark, d, "scrape_runs")))
 
 
 def select_clean_columns(spark: SparkSession, d: str) -> DataFrame:
