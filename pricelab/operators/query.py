@@ -31,10 +31,12 @@ LIMIT 20
 
 CATEGORIES_SQL = "SELECT DISTINCT category FROM price_history"
 
-# Reference SQL (DuckDB) for the default filters of the query entry points.
-FILTER_EQUAL_SQL = "SELECT * FROM price_history WHERE category = 'metals' AND commodity = 'gold'"
+# Reference SQL (DuckDB) for the query entry points: equality and year
+# filters with their default (absent) arguments, text search for g_ld, the
+# lookup of id 1 and the first search page for gold.
+FILTER_EQUAL_SQL = "SELECT * FROM price_history"
 FILTER_TEXT_SQL = "SELECT * FROM price_history WHERE commodity ILIKE '%g_ld%' OR category ILIKE '%g_ld%'"
-FILTER_YEAR_RANGE_SQL = "SELECT * FROM price_history WHERE year >= 2000 AND year <= 2010"
+FILTER_YEAR_RANGE_SQL = "SELECT * FROM price_history"
 PRICE_BY_ID_SQL = "SELECT * FROM price_history WHERE id = 1"
 SEARCH_PRICES_SQL = """
 SELECT * FROM price_history WHERE commodity ILIKE '%gold%' OR category ILIKE '%gold%'

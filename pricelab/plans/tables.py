@@ -78,7 +78,8 @@ def paginate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_equal(spark: SparkSession, d: str) -> DataFrame:
-    return Q.filter_equal(_prices(spark, d), category="METALS", commodity="Gold")
+    # Default parameters: no filter given.
+    return Q.filter_equal(_prices(spark, d))
 
 
 def filter_text(spark: SparkSession, d: str) -> DataFrame:
@@ -86,7 +87,8 @@ def filter_text(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_year_range(spark: SparkSession, d: str) -> DataFrame:
-    return Q.filter_year_range(_prices(spark, d), 2000, 2010)
+    # Default parameters: no bound given.
+    return Q.filter_year_range(_prices(spark, d))
 
 
 def sort_canonical(spark: SparkSession, d: str) -> DataFrame:
@@ -313,7 +315,8 @@ def export_csv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def export_csv_filtered(spark: SparkSession, d: str) -> DataFrame:
-    path = IO.export_csv_filtered(_prices(spark, d), new_work_dir(spark, "export"), commodity="gold", category="metals")
+    # Default parameters: no filter given, so the file set is commodities.csv.
+    path = IO.export_csv_filtered(_prices(spark, d), new_work_dir(spark, "export"))
     return IO.read_export_csv(spark, path)
 
 

@@ -30,7 +30,10 @@ def test_python_only_in_extraction_and_cross_products(spark, sf01):
 
 
 def test_filters_pushed_and_columns_pruned(spark, sf01):
-    text = plan(tables.filter_year_range(spark, sf01))
+    from pricelab.operators.query import filter_year_range
+    from pricelab.session import read_table
+
+    text = plan(filter_year_range(read_table(spark, sf01, "price_history"), 2000, 2010))
     assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,2000), LessThanOrEqual(year,2010)]" in text
     text = plan(tables.headline_metrics(spark, sf01))
     assert "EqualTo(commodity,gold)" in text
