@@ -123,3 +123,14 @@ def test_distinct_lists_match_sql(spark, odd):
     for sql, df in ((Q.CATEGORIES_SQL, Q.categories(ph)), (Q.SERIES_CATALOG_SQL, Q.series_catalog(ph))):
         expected = con.execute(sql).df()
         assert same_multiset(rows_of(df.toPandas(), expected.columns), rows_of(expected, expected.columns))
+
+
+def test_deep_page_matches_full_order(spark, sf01):
+    ph = read_table(spark, sf01, "price_history")
+    limit = 20
+    page = Q.TOP_K_ROWS // limit + 3  # past the top-k threshold
+    got = [r.id for r in Q.list_prices(ph, page=page, limit=limit).rows.collect()]
+    pdf = ph.select("id", "category", "commodity", "date").toPandas()
+    pdf = pdf.sort_values(["category", "commodity", "date", "id"], na_position="last", kind="mergesort")
+    want = list(pdf["id"])[(page - 1) * limit : page * limit]
+    assert got == want and len(got) == limit
