@@ -148,43 +148,29 @@ def clean_prices(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS)
     """Raw records to clean rows: seq, date, year, month, commodity, category,
     unit, price, source, scraped_at. Optional columns absent from the input
     stay absent; extra columns are dropped."""
-    raw = normalize_columns(raw)
-    require_columns(raw)
-    has_seq = "seq" in raw.columns
-    if not has_seq:
-        # Without an arrival order, ties break on the remaining columns.
-        raw = raw.withColumn("seq", F.lit(None).cast("long"))
-    keep = ["seq", "date", "commodity", "price", "category"] + [
-        c for c in ("unit", "source", "scraped_at") if c in raw.columns
-    ]
-    out = finish_clean(first_valid_rows(raw.select(keep), formats))
-    return out if has_seq else out.drop("seq")
+    grouped, rest, has_seq = _grouped_rows(raw, formats, counts=False)
+    clean = finish_clean(_kept(grouped, rest))
+    return clean if has_seq else clean.drop("seq")
 
 
-def first_valid_rows(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
-    """Typed date and price, then the lowest-seq valid row per (date, commodity).
+def _grouped_rows(
+    raw: DataFrame, formats: Sequence[str], counts: bool = True
+) -> tuple[DataFrame, list[str], bool]:
+    """One row per (parsed date, commodity as written) with its best row:
+    valid rows first, then the lowest seq. With ``counts``, also the group's
+    numbers of rows failing each rule.
 
     Date and price are parsed once, in one projection. Validity rides in the
-    grouped minimum as its leading field (valid rows sort first) instead of
-    a filter, which would evaluate the parsers a second time; a key whose
-    best row is invalid has no valid row and is dropped afterwards.
+    grouped minimum as its leading field instead of a filter, which would
+    evaluate the parsers a second time; a group whose best row is invalid has
+    no valid row. Partial aggregation collapses hot keys and repeated lines
+    before the shuffle.
     """
-    typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
-    bad = F.coalesce(~(F.col("date").isNotNull() & (F.col("price") > 0)), F.lit(True))
-    rest = [c for c in typed.columns if c not in ("date", "commodity", "seq")]
-    best = F.min(F.struct(bad.alias("_bad"), F.col("seq"), *[F.col(c) for c in rest])).alias("_best")
-    kept = typed.groupBy("date", "commodity").agg(best).where(~F.col("_best._bad"))
-    return kept.select("date", "commodity", F.col("_best.seq").alias("seq"), *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
-def _grouped_rows(raw: DataFrame, formats: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
-    """One row per (parsed date, commodity as written): the best row (valid
-    rows first, then lowest seq) and the group's counts of rows failing each
-    rule. Date and price are parsed once, in one projection."""
     raw = normalize_columns(raw)
     require_columns(raw)
     has_seq = "seq" in raw.columns
     if not has_seq:
+        # Without an arrival order, ties break on the remaining columns.
         raw = raw.withColumn("seq", F.lit(None).cast("long"))
     keep = ["seq", "date", "commodity", "price", "category"] + [
         c for c in ("unit", "source", "scraped_at") if c in raw.columns
@@ -194,14 +180,22 @@ def _grouped_rows(raw: DataFrame, formats: Sequence[str]) -> tuple[DataFrame, li
     p_ok = F.col("price").isNotNull()
     bad = F.coalesce(~(d_ok & (F.col("price") > 0)), F.lit(True))
     rest = [c for c in typed.columns if c not in ("date", "commodity", "seq")]
-    grouped = typed.groupBy("date", "commodity").agg(
-        F.min(F.struct(bad.alias("_bad"), F.col("seq"), *[F.col(c) for c in rest])).alias("_best"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(~d_ok).alias("_bd"),
-        F.count_if(d_ok & ~p_ok).alias("_bp"),
-        F.count_if(d_ok & p_ok & (F.col("price") <= 0)).alias("_np"),
+    aggs = [F.min(F.struct(bad.alias("_bad"), F.col("seq"), *[F.col(c) for c in rest])).alias("_best")]
+    if counts:
+        aggs += [
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(~d_ok).alias("_bd"),
+            F.count_if(d_ok & ~p_ok).alias("_bp"),
+            F.count_if(d_ok & p_ok & (F.col("price") <= 0)).alias("_np"),
+        ]
+    return typed.groupBy("date", "commodity").agg(*aggs), rest, has_seq
+
+
+def _kept(grouped: DataFrame, rest: Sequence[str]) -> DataFrame:
+    """The valid best row of each group, as flat columns."""
+    return grouped.where(~F.col("_best._bad")).select(
+        "date", "commodity", F.col("_best.seq").alias("seq"), *[F.col(f"_best.{c}").alias(c) for c in rest]
     )
-    return grouped, rest, has_seq
 
 
 def _report_from(grouped: DataFrame) -> DataFrame:
@@ -228,10 +222,7 @@ def clean_with_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORM
     """
     grouped, rest, has_seq = _grouped_rows(raw, formats)
     grouped = grouped.checkpoint(eager=True)
-    kept = grouped.where(~F.col("_best._bad")).select(
-        "date", "commodity", F.col("_best.seq").alias("seq"), *[F.col(f"_best.{c}").alias(c) for c in rest]
-    )
-    clean = finish_clean(kept)
+    clean = finish_clean(_kept(grouped, rest))
     return (clean if has_seq else clean.drop("seq")), _report_from(grouped)
 
 
