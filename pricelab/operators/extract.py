@@ -82,7 +82,9 @@ def extract_price_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     page, plus the page columns named in ``keep``."""
     extra = [pages.schema[c] for c in keep]
     cols = ["page_id", "url", "html", *keep]
-    return spread(pages.select(cols)).mapInPandas(_extract_batches(list(keep)), _extract_schema(extra))
+    # Pages without any table (challenge pages, empty html) never reach Python.
+    with_table = pages.select(cols).where(F.col("html").rlike("(?i)<table"))
+    return spread(with_table).mapInPandas(_extract_batches(list(keep)), _extract_schema(extra))
 
 
 def attach_catalog(extracted: DataFrame, catalog: DataFrame) -> DataFrame:
