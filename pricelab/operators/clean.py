@@ -198,13 +198,18 @@ def _kept(grouped: DataFrame, rest: Sequence[str]) -> DataFrame:
     )
 
 
-def _report_from(grouped: DataFrame) -> DataFrame:
-    totals = grouped.agg(
+_COUNTS = ("_bad", "_n", "_bd", "_bp", "_np")
+
+
+def _report_from(groups: DataFrame) -> DataFrame:
+    """The report from per-group counts (columns ``_n``, ``_bd``, ``_bp``,
+    ``_np`` and the best row's ``_bad`` flag)."""
+    totals = groups.agg(
         F.sum("_n").alias("rows_in"),
         F.sum("_bd").alias("bad_date"),
         F.sum("_bp").alias("bad_price"),
         F.sum("_np").alias("nonpositive"),
-        F.count_if(~F.col("_best._bad")).alias("rows_out"),
+        F.count_if(~F.col("_bad")).alias("rows_out"),
     )
     dup = F.col("rows_in") - F.col("bad_date") - F.col("bad_price") - F.col("nonpositive") - F.col("rows_out")
     return totals.select(
@@ -214,16 +219,34 @@ def _report_from(grouped: DataFrame) -> DataFrame:
     )
 
 
-def clean_with_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> tuple[DataFrame, DataFrame]:
+def clean_with_report(
+    raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS, order: Sequence[Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Clean rows and the cleaning report from one grouped pass over raw.
 
-    The grouped table is checkpointed, and both the clean rows and the
-    report (sums of the group counts) are read from it, so raw is scanned once.
+    Every (date, commodity) group is finished (names normalised, parts
+    added), optionally sorted by ``order``, and checkpointed once with its
+    counts. The clean rows are the groups with a valid best row, read in the
+    stored order; the report sums the counts. Raw is scanned once.
     """
     grouped, rest, has_seq = _grouped_rows(raw, formats)
-    grouped = grouped.checkpoint(eager=True)
-    clean = finish_clean(_kept(grouped, rest))
-    return (clean if has_seq else clean.drop("seq")), _report_from(grouped)
+    flat = grouped.select(
+        "date",
+        "commodity",
+        F.col("_best.seq").alias("seq"),
+        *[F.col(f"_best.{c}").alias(c) for c in rest],
+        F.col("_best._bad").alias("_bad"),
+        "_n",
+        "_bd",
+        "_bp",
+        "_np",
+    )
+    groups = finish_clean(flat, extra=_COUNTS)
+    if order:
+        groups = groups.orderBy(*order)
+    groups = groups.checkpoint(eager=True)
+    clean = groups.where(~F.col("_bad")).drop(*_COUNTS)
+    return (clean if has_seq else clean.drop("seq")), _report_from(groups)
 
 
 def finish_clean(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -247,7 +270,7 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
     rows and whether it keeps a row; the report sums the groups.
     """
     grouped, _, _ = _grouped_rows(raw, formats)
-    return _report_from(grouped)
+    return _report_from(grouped.withColumn("_bad", F.col("_best._bad")))
 
 
 def sort_canonical(df: DataFrame, tie_break: str = "id") -> DataFrame:

@@ -51,8 +51,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     checkpoint_root(spark)
     # Sorted once into file order and written once; every output reads this copy.
     order = asc_last("category", "commodity", "date", "seq")
-    rows, report_df = clean_with_report(raw)
-    clean = rows.orderBy(*order).checkpoint(eager=True)
+    clean, report_df = clean_with_report(raw, order=order)
     report = report_df.first()
     log.info("cleaning: %s", report.asDict() if report else {})
     if report is None or report["rows_out"] == 0:
@@ -149,8 +148,7 @@ def cleaning_quality_gate(
     """Clean, run the dataset checks and publish the clean rows as ``table``
     only when every check passes; otherwise the previous table stays."""
     checkpoint_root(spark)
-    rows, report_df = clean_with_report(raw)
-    clean = rows.checkpoint(eager=True)
+    clean, report_df = clean_with_report(raw)
     stats = A.series_stats(clean)
     checks_rows = dataset_checks(raw, clean, stats, min_rows=min_rows, min_commodities=min_commodities).collect()
     checks = spark.createDataFrame(checks_rows, "check string, observed string, passed boolean")
