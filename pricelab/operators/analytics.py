@@ -542,3 +542,55 @@ def price_changes(prices: DataFrame) -> DataFrame:
         change.alias("change"),
         F.try_divide(change * 100.0, F.col("prev_price")).alias("change_pct"),
     )
+
+
+# Reference SQL (DuckDB) for commodities stored under several units or categories.
+UNIT_CONFLICTS_SQL = """
+SELECT commodity, count(DISTINCT unit) AS n_units, count(DISTINCT category) AS n_categories,
+  count(*) FILTER (WHERE unit IS NULL) AS null_units, count(*) AS n_rows
+FROM price_history WHERE commodity IS NOT NULL GROUP BY commodity
+HAVING count(DISTINCT unit) > 1 OR count(DISTINCT category) > 1 OR count(*) FILTER (WHERE unit IS NULL) > 0
+"""
+
+
+def unit_conflicts(prices: DataFrame) -> DataFrame:
+    """Commodities stored under more than one unit or category, or with rows
+    lacking a unit: each breaks the one-statistics-row-per-commodity rule."""
+    base = prices.where(F.col("commodity").isNotNull())
+    per = base.groupBy("commodity").agg(
+        F.count_distinct("unit").alias("n_units"),
+        F.count_distinct("category").alias("n_categories"),
+        F.count_if(F.col("unit").isNull()).alias("null_units"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    return per.where((F.col("n_units") > 1) | (F.col("n_categories") > 1) | (F.col("null_units") > 0)).select(
+        "commodity",
+        F.col("n_units").cast("long"),
+        F.col("n_categories").cast("long"),
+        F.col("null_units").cast("long"),
+        F.col("n_rows").cast("long"),
+    )
+
+
+# Reference SQL (DuckDB) for catalog sources lagging the newest stored date by
+# more than 30 days (sources without stored rows included).
+STALE_SOURCES_SQL = """
+WITH last AS (SELECT source, max(date) AS last_date FROM price_history WHERE source IS NOT NULL GROUP BY source),
+newest AS (SELECT max(date) AS d FROM price_history)
+SELECT s.source_id, s.commodity, s.url, l.last_date,
+  CAST(date_diff('day', l.last_date, (SELECT d FROM newest)) AS INTEGER) AS days_behind
+FROM price_sources s LEFT JOIN last l ON l.source = s.url
+WHERE l.last_date IS NULL OR date_diff('day', l.last_date, (SELECT d FROM newest)) > 30
+"""
+
+
+def stale_sources(prices: DataFrame, catalog: DataFrame, max_days: int = 30) -> DataFrame:
+    """Catalog sources whose newest stored observation is more than
+    ``max_days`` before the newest date in the table, or that have none."""
+    last = prices.where(F.col("source").isNotNull()).groupBy("source").agg(F.max("date").alias("last_date"))
+    newest = prices.agg(F.max("date")).scalar()
+    joined = catalog.join(last, catalog["url"] == last["source"], "left")
+    behind = F.datediff(newest, F.col("last_date"))
+    return joined.where(F.col("last_date").isNull() | (behind > max_days)).select(
+        "source_id", "commodity", "url", "last_date", behind.cast("int").alias("days_behind")
+    )

@@ -175,6 +175,14 @@ def price_changes(spark: SparkSession, d: str) -> DataFrame:
     return A.price_changes(_prices(spark, d))
 
 
+def unit_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    return A.unit_conflicts(_prices(spark, d))
+
+
+def stale_sources(spark: SparkSession, d: str) -> DataFrame:
+    return A.stale_sources(_prices(spark, d), read_table(spark, d, "price_sources"))
+
+
 def last_points(spark: SparkSession, d: str) -> DataFrame:
     return A.last_points(_prices(spark, d))
 

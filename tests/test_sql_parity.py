@@ -31,6 +31,8 @@ CASES = {
     "detail_rows": A.DETAIL_ROWS_SQL,
     "last_points": A.LAST_POINTS_SQL,
     "price_changes": A.PRICE_CHANGES_SQL,
+    "unit_conflicts": A.UNIT_CONFLICTS_SQL,
+    "stale_sources": A.STALE_SOURCES_SQL,
 }
 
 
