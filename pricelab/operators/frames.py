@@ -20,10 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores (a few large files); inputs already split wider pass unchanged,
     so large scans never pay for this shuffle. Worth it only ahead of heavy
     per-row work such as Python; cheap JVM expressions are faster unshuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # A remote session exposes no partition count; leave the input as is.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def asc_last(*cols: str) -> list[Column]:
