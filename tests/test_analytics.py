@@ -161,3 +161,16 @@ def test_price_changes_against_brute_force(spark, odd):
             assert pp is None and pd_ is None and ch is None
         else:
             assert pd_ == rec.prev_date and pp == rec.prev_price and abs(ch - (rec.price - rec.prev_price)) < 1e-9
+
+
+def test_approx_median_rank_within_bound(spark, sf01):
+    ph = read_table(spark, sf01, "price_history")
+    got = {(r.category, r.commodity, r.unit): (r.n_obs, r.price_median_approx) for r in A.approx_series_median(ph).collect()}
+    pdf = ph.toPandas().dropna(subset=["category", "commodity", "unit"])
+    assert len(got) == pdf.groupby(["category", "commodity", "unit"]).ngroups
+    for key, grp in pdf.groupby(["category", "commodity", "unit"]):
+        n, value = got[key]
+        prices = sorted(grp["price"])
+        assert n == len(prices)
+        ranks = [i + 1 for i, p in enumerate(prices) if p == value]
+        assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1
