@@ -96,20 +96,20 @@ def replace_prices(
     """
     accepted, rejects = split_rejects(batch)
     old = spark.table(table)
-    if accepted.isEmpty():
-        log.warning("replace %s: nothing to store, table kept", table)
-        return LoadResult(False, old, rejects, {}, "no accepted rows")
     target = f"{versions_folder.rstrip('/')}/v-{uuid.uuid4().hex}"
-    rows = stored_rows(assign_ids(accepted, 1, load_time))
     try:
-        rows.write.mode("errorifexists").parquet(target)
+        stored_rows(assign_ids(accepted, 1, load_time)).write.mode("errorifexists").parquet(target)
+        new = spark.read.schema(PRICE_SCHEMA).parquet(target)
+        n = new.count()
+        if n == 0:
+            log.warning("replace %s: nothing to store, table kept", table)
+            return LoadResult(False, old, rejects, {}, "no accepted rows")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
         spark.catalog.refreshTable(table)
     except Exception as exc:  # the old table stays in place
         log.error("replace %s failed: %s", table, exc)
         return LoadResult(False, old, rejects, {}, str(exc))
-    new = spark.read.schema(PRICE_SCHEMA).parquet(target)
-    return LoadResult(True, new, rejects, {"stored": new.count()})
+    return LoadResult(True, new, rejects, {"stored": n})
 
 
 def publish_table(spark: SparkSession, df: DataFrame, table: str, versions_folder: str) -> str:
