@@ -273,6 +273,14 @@ def cleaning_report(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMAT
     return _report_from(grouped.withColumn("_bad", F.col("_best._bad")))
 
 
+# Reference SQL (DuckDB) for each stored row's rank in canonical order.
+SORT_CANONICAL_SQL = """
+SELECT id, row_number() OVER (
+  ORDER BY category NULLS LAST, commodity NULLS LAST, date NULLS LAST, id NULLS LAST) AS rank
+FROM price_history
+"""
+
+
 def sort_canonical(df: DataFrame, tie_break: str = "id") -> DataFrame:
     """Order by category, commodity, date, then a unique tie-break; nulls last."""
     return df.orderBy(*asc_last("category", "commodity", "date", tie_break))

@@ -13,6 +13,16 @@ from pricelab.schema import LENGTH_LIMITS, PRICE_COLUMNS, PRICE_SCHEMA
 
 LOAD_ORDER = ("category", "commodity", "date", "seq")
 
+# Reference SQL (DuckDB) for ids of clean rows after the stored table's
+# largest id, with load time 2026-04-15 06:00; {clean} is the clean-rows query.
+ASSIGN_IDS_SQL = """
+SELECT seq,
+  (SELECT coalesce(max(id), 0) FROM price_history)
+    + row_number() OVER (ORDER BY category NULLS LAST, commodity NULLS LAST, date NULLS LAST, seq NULLS LAST) AS id,
+  TIMESTAMP '2026-04-15 06:00:00' AS created_at
+FROM ({clean}) c
+"""
+
 
 def reject_reason() -> Column:
     """Why a clean row cannot be stored, or null when it can."""

@@ -7,6 +7,7 @@ import pytest
 from pricelab.operators import analytics as A
 from pricelab.operators import clean as C
 from pricelab.operators import query as Q
+from pricelab.operators import loading as L
 from pricelab.operators import runs as R
 from pricelab.plans import tables
 from tests.conftest import duck
@@ -32,6 +33,8 @@ CASES = {
     "last_points": A.LAST_POINTS_SQL,
     "price_changes": A.PRICE_CHANGES_SQL,
     "unit_conflicts": A.UNIT_CONFLICTS_SQL,
+    "sort_canonical": C.SORT_CANONICAL_SQL,
+    "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
 }
 
