@@ -21,6 +21,45 @@ from pricelab.schema import (
 
 DEFAULT_DATE_FORMATS = ("yyyy-M-d",)
 
+# Unicode White_Space as an RE2 character class, for the reference SQL below.
+_WS_RE2 = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NUMBER_RE2 = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def _number_sql(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{_NUMBER_RE2}') AND isfinite(TRY_CAST({text} AS DOUBLE)) "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+_STRIP_PRICE = f"regexp_replace(replace(replace(price, '$', ''), ',', ''), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')"
+
+# Reference SQL (DuckDB) for the column functions applied to raw_prices,
+# one row per distinct seq.
+PARSE_DATE_SQL = r"""
+SELECT DISTINCT seq, date,
+  CASE WHEN regexp_full_match(date, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(date, '%Y-%m-%d')::DATE END AS parsed
+FROM raw_prices
+"""
+PARSE_PRICE_SQL = f"SELECT DISTINCT seq, price, {_number_sql(_STRIP_PRICE)} AS parsed FROM raw_prices"
+PARSE_CELL_PRICE_SQL = (
+    "SELECT DISTINCT seq, price, "
+    + _number_sql(_STRIP_PRICE.replace("replace(price, '$', '')", "replace(replace(price, ' ', ''), '$', '')"))
+    + " AS parsed FROM raw_prices"
+)
+NORMALIZE_COMMODITY_SQL = "SELECT DISTINCT seq, commodity, replace(lower(commodity), ' ', '_') AS normalized FROM raw_prices"
+NORMALIZE_CATEGORY_SQL = (
+    f"SELECT DISTINCT seq, category, regexp_replace(lower(category), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS normalized "
+    "FROM raw_prices"
+)
+PARSE_SCRAPED_AT_SQL = r"""
+SELECT DISTINCT seq, scraped_at,
+  CASE WHEN regexp_full_match(scraped_at, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+       THEN TRY_CAST(replace(regexp_replace(scraped_at, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END AS parsed
+FROM raw_prices
+"""
+
 # The Unicode White_Space characters: tab to carriage return, space, next
 # line, no-break space, ogham space mark, en quad to hair space, line and
 # paragraph separators, narrow no-break space, medium mathematical space,

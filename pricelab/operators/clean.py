@@ -58,6 +58,38 @@ FROM ranked WHERE rn = 1
 """.replace("WS", _WS)
 
 
+# Reference SQL (DuckDB) for the single cleaning steps over raw_prices.
+_TYPED_SQL = """
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(date, '\\d{4}-\\d{1,2}-\\d{1,2}')
+         THEN try_strptime(date, '%Y-%m-%d')::DATE END AS d,
+    regexp_replace(replace(replace(price, '$', ''), ',', ''), '^WS+|WS+$', '', 'g') AS ptxt
+  FROM raw_prices
+), typed AS (
+  SELECT *, CASE WHEN regexp_full_match(ptxt, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                 AND isfinite(TRY_CAST(ptxt AS DOUBLE)) THEN TRY_CAST(ptxt AS DOUBLE) END AS p
+  FROM parsed
+)
+""".replace("WS", _WS)
+DROP_INVALID_DATES_SQL = (
+    _TYPED_SQL + "SELECT seq, run_id, d AS date, commodity, price, unit, category, source, scraped_at "
+    "FROM typed WHERE d IS NOT NULL"
+)
+DROP_INVALID_PRICES_SQL = (
+    _TYPED_SQL + "SELECT seq, run_id, date, commodity, p AS price, unit, category, source, scraped_at "
+    "FROM typed WHERE p IS NOT NULL"
+)
+DROP_NONPOSITIVE_PRICES_SQL = (
+    _TYPED_SQL + "SELECT seq, run_id, date, commodity, p AS price, unit, category, source, scraped_at "
+    "FROM typed WHERE p > 0"
+)
+DEDUPE_FIRST_SQL = (
+    _TYPED_SQL + "SELECT DISTINCT seq, d AS date, commodity, p AS price FROM ("
+    "SELECT *, min(seq) OVER (PARTITION BY d, commodity) AS first_seq FROM typed WHERE d IS NOT NULL AND p > 0"
+    ") WHERE seq = first_seq"
+)
+
 # Reference SQL (DuckDB) for the drop counts of the cleaning chain.
 CLEANING_REPORT_SQL = (
     """

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from pricelab.functions import scalar as S
 from pricelab.operators import analytics as A
 from pricelab.operators import clean as C
 from pricelab.operators import query as Q
@@ -34,6 +35,16 @@ CASES = {
     "price_changes": A.PRICE_CHANGES_SQL,
     "unit_conflicts": A.UNIT_CONFLICTS_SQL,
     "sort_canonical": C.SORT_CANONICAL_SQL,
+    "drop_invalid_dates": C.DROP_INVALID_DATES_SQL,
+    "drop_invalid_prices": C.DROP_INVALID_PRICES_SQL,
+    "drop_nonpositive_prices": C.DROP_NONPOSITIVE_PRICES_SQL,
+    "dedupe_first": C.DEDUPE_FIRST_SQL,
+    "parse_date": S.PARSE_DATE_SQL,
+    "parse_price": S.PARSE_PRICE_SQL,
+    "parse_cell_price": S.PARSE_CELL_PRICE_SQL,
+    "normalize_commodity": S.NORMALIZE_COMMODITY_SQL,
+    "normalize_category": S.NORMALIZE_CATEGORY_SQL,
+    "parse_scraped_at": S.PARSE_SCRAPED_AT_SQL,
     "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
 }
