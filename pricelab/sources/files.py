@@ -30,6 +30,12 @@ from pricelab.schema import (
 )
 from pricelab.sources.versions import publish, resolve
 
+# Reference SQL (DuckDB): what the writers' read-backs must equal exactly.
+EXPORT_CSV_SQL = "SELECT id, date, year, month, commodity, category, unit, price, source, scraped_at FROM price_history"
+WRITE_RAW_JSON_SQL = "SELECT seq, run_id, date, commodity, price, unit, category, source, scraped_at FROM raw_prices"
+# {clean} is the clean-rows query.
+CLEAN_FILE_ROWS_SQL = "SELECT date, year, month, commodity, category, unit, price, source, scraped_at FROM ({clean}) c"
+
 # Marks a quoted empty field while reading, so that it stays an empty
 # string and only an unquoted empty field becomes null.
 _EMPTY_MARK = "\u0000empty\u0000"

@@ -22,6 +22,21 @@ from pricelab.schema import PRICE_SCHEMA, RUN_SCHEMA
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB) for the table after replacing it with the clean
+# batch at load time 2026-04-15 06:00; {clean} is the clean-rows query.
+REPLACE_PRICES_SQL = """
+SELECT row_number() OVER (ORDER BY category NULLS LAST, commodity NULLS LAST, date NULLS LAST, seq NULLS LAST) AS id,
+  date, year, month, commodity, category, unit, price, source, scraped_at,
+  TIMESTAMP '2026-04-15 06:00:00' AS created_at
+FROM ({clean}) c
+WHERE date IS NOT NULL AND commodity IS NOT NULL AND category IS NOT NULL AND price IS NOT NULL
+  AND length(commodity) <= 50 AND length(category) <= 50 AND coalesce(length(unit), 0) <= 20
+  AND coalesce(length(source), 0) <= 500
+"""
+
+# Reference SQL (DuckDB) for the stored price table as registered and scanned.
+PRICE_TABLE_SQL = "SELECT * FROM price_history"
+
 
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -11,6 +11,8 @@ from pricelab.operators import query as Q
 from pricelab.operators import loading as L
 from pricelab.operators import runs as R
 from pricelab.plans import tables
+from pricelab.sources import files as IO
+from pricelab.sources import store as ST
 from tests.conftest import duck
 
 CASES = {
@@ -45,6 +47,15 @@ CASES = {
     "normalize_commodity": S.NORMALIZE_COMMODITY_SQL,
     "normalize_category": S.NORMALIZE_CATEGORY_SQL,
     "parse_scraped_at": S.PARSE_SCRAPED_AT_SQL,
+    "export_csv": IO.EXPORT_CSV_SQL,
+    "export_csv_filtered": IO.EXPORT_CSV_SQL,
+    "write_raw_json": IO.WRITE_RAW_JSON_SQL,
+    "write_clean_csv": IO.CLEAN_FILE_ROWS_SQL.format(clean=C.CLEAN_PRICES_SQL),
+    "write_clean_json": IO.CLEAN_FILE_ROWS_SQL.format(clean=C.CLEAN_PRICES_SQL),
+    "write_stats_csv": A.SERIES_STATS_SQL.format(clean=C.CLEAN_PRICES_SQL),
+    "run_cleaning": C.CLEAN_PRICES_SQL,
+    "price_table": ST.PRICE_TABLE_SQL,
+    "replace_prices": ST.REPLACE_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
 }
