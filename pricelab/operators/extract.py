@@ -24,6 +24,16 @@ from pricelab.schema import DEFAULT_DENY_PREFIXES, URL_PATH_PATTERN
 
 ARRIVAL_ORDER = ("position", "scraped_at", "page_id", "row_no")
 
+# Reference SQL (DuckDB) for pages outside the default denied path prefixes.
+ALLOWED_URLS_SQL = """
+SELECT page_id, url FROM (
+  SELECT page_id, url, regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)', 1) AS path
+  FROM price_pages)
+WHERE NOT (starts_with(path, '/stock-comparison') OR starts_with(path, '/search/') OR starts_with(path, '/series/')
+  OR starts_with(path, '/test/') OR starts_with(path, '/dev/') OR starts_with(path, '/sandbox/')
+  OR starts_with(path, '/pma/') OR starts_with(path, '/stats/') OR starts_with(path, '/Secure_Server/'))
+"""
+
 # The page reader travels with the task (standard library only), so the
 # executors need no copy of this package.
 cloudpickle.register_pickle_by_value(html_table)

@@ -49,6 +49,16 @@ FROM price_history ORDER BY date NULLS LAST, id NULLS LAST LIMIT 20
 """
 CALENDAR_PARTS_SQL = "SELECT id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month FROM price_history"
 ROUND4_SQL = "SELECT id, price, round_even(price * 10000, 0) / 10000 AS rounded FROM price_history"
+ISO_TEXT_SQL = """
+SELECT id, strftime(date, '%Y-%m-%d') AS date_text,
+  CASE WHEN microsecond(scraped_at) % 1000000 = 0 THEN strftime(scraped_at, '%Y-%m-%dT%H:%M:%S')
+       ELSE strftime(scraped_at, '%Y-%m-%dT%H:%M:%S.%f') END AS scraped_at_record,
+  CASE WHEN microsecond(created_at) % 1000000 = 0 THEN strftime(created_at, '%Y-%m-%dT%H:%M:%S')
+       ELSE strftime(created_at, '%Y-%m-%dT%H:%M:%S.%f') END AS created_at_record,
+  CASE WHEN microsecond(scraped_at) % 1000000 = 0 THEN strftime(scraped_at, '%Y-%m-%d %H:%M:%S')
+       ELSE strftime(scraped_at, '%Y-%m-%d %H:%M:%S.%f') END AS scraped_at_file
+FROM price_history
+"""
 SELECT_CLEAN_COLUMNS_SQL = (
     "SELECT date, year, month, commodity, category, unit, price, source, scraped_at FROM price_history"
 )

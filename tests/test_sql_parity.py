@@ -7,6 +7,7 @@ import pytest
 from pricelab.functions import scalar as S
 from pricelab.operators import analytics as A
 from pricelab.operators import clean as C
+from pricelab.operators import extract as X
 from pricelab.operators import query as Q
 from pricelab.operators import loading as L
 from pricelab.operators import runs as R
@@ -56,6 +57,8 @@ CASES = {
     "run_cleaning": C.CLEAN_PRICES_SQL,
     "price_table": ST.PRICE_TABLE_SQL,
     "replace_prices": ST.REPLACE_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
+    "allowed_urls": X.ALLOWED_URLS_SQL,
+    "iso_text": Q.ISO_TEXT_SQL,
     "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
 }
