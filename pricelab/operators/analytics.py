@@ -85,6 +85,34 @@ full_dates AS (SELECT date FROM cells GROUP BY date
 SELECT date, commodity, price_mean FROM cells WHERE date IN (SELECT date FROM full_dates)
 """
 
+FILTER_OPTIONS_SQL = """
+SELECT
+  (SELECT coalesce(list(commodity ORDER BY commodity), []) FROM (SELECT DISTINCT commodity FROM price_history WHERE commodity IS NOT NULL)) AS commodities,
+  (SELECT coalesce(list(CAST(year AS INTEGER) ORDER BY year DESC), []) FROM (SELECT DISTINCT year FROM price_history WHERE year IS NOT NULL)) AS years
+"""
+
+
+def _correlation_sql(date_expr: str) -> str:
+    return f"""
+WITH s AS (SELECT *, {date_expr} AS d FROM ({SELECTION_SQL}) WHERE commodity IS NOT NULL),
+cells AS (SELECT d, commodity, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS v FROM s GROUP BY d, commodity),
+names AS (SELECT DISTINCT commodity FROM s),
+full_dates AS (SELECT d FROM cells GROUP BY d HAVING count(*) = (SELECT count(*) FROM names)),
+m AS (SELECT * FROM cells WHERE d IN (SELECT d FROM full_dates)),
+pairs AS (
+  SELECT x.commodity AS ca, y.commodity AS cb, count(*) AS n, corr(x.v, y.v) AS c,
+         stddev_samp(x.v) AS sa, stddev_samp(y.v) AS sb
+  FROM m x JOIN m y ON x.d = y.d GROUP BY 1, 2)
+SELECT a.commodity AS commodity_a, b.commodity AS commodity_b,
+  CASE WHEN p.n >= 2 AND p.sa > 0 AND p.sb > 0
+       THEN CASE WHEN a.commodity = b.commodity THEN 1.0 ELSE greatest(-1.0, least(1.0, p.c)) END END AS corr
+FROM names a CROSS JOIN names b LEFT JOIN pairs p ON p.ca = a.commodity AND p.cb = b.commodity
+"""
+
+
+PRICE_CORRELATION_SQL = _correlation_sql("date")
+MONTHLY_PRICE_CORRELATION_SQL = _correlation_sql("date_trunc('month', date)")
+
 DETAIL_ROWS_SQL = f"""
 SELECT date, commodity, category, price, unit, source FROM ({SELECTION_SQL}) ORDER BY date DESC
 """

@@ -59,6 +59,9 @@ CASES = {
     "replace_prices": ST.REPLACE_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "allowed_urls": X.ALLOWED_URLS_SQL,
     "iso_text": Q.ISO_TEXT_SQL,
+    "filter_options": A.FILTER_OPTIONS_SQL,
+    "price_correlation": A.PRICE_CORRELATION_SQL,
+    "monthly_price_correlation": A.MONTHLY_PRICE_CORRELATION_SQL,
     "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
 }
