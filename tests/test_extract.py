@@ -1,5 +1,8 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pricelab.operators import extract as X
 from pricelab.operators.html_table import price_rows, table_rows
 from pricelab.schema import CATALOG_SCHEMA
@@ -86,3 +89,41 @@ def test_extract_over_stored_pages(spark, sf01):
     got = sorted((r.page_id, r.row_no, r.date_text, r.price) for r in X.extract_price_rows(pages).collect())
     want = sorted((r.page_id, no, d, p) for r in pages.collect() for no, d, p in price_rows(r.html))
     assert got == want and len(got) > 0
+
+
+def _render(rows, layout):
+    """A page in one of the four layouts the price pages use; made up for the test."""
+    def fmt(p):
+        return f"${p:,.2f}"
+
+    body = "".join(f"<tr><td>{d}</td><td>{fmt(p)}</td><td>+0.1%</td></tr>" for d, p in rows)
+    if layout == "container":
+        return (
+            '<table class="decoy"><tbody><tr><td>1999-01-01</td><td>1</td></tr></tbody></table>'
+            f'<div id="tableContainer1"><table><thead><tr><th>Date</th><th>Price</th></tr></thead><tbody>{body}</tbody></table></div>'
+        )
+    if layout == "plain":
+        return f'<table class="dataTable"><thead><tr><th>Date</th></tr></thead><tbody>{body}</tbody></table>'
+    if layout == "no_tbody":
+        return f"<table><thead><tr><th>Date</th><th>Price</th></tr></thead>{body}</table>"
+    return (
+        '<div class="modal"><table><tbody><tr><td>Subscribe</td><td>$9.99</td></tr></tbody></table></div>'
+        f"<table><tbody>{body}</tbody></table>"
+    )
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.dates(min_value=dt.date(1984, 1, 1), max_value=dt.date(2030, 1, 1)).map(lambda d: d.isoformat()),
+            st.decimals(min_value="0.01", max_value="99999", places=2).map(float),
+        ),
+        min_size=1,
+        max_size=30,
+    ),
+    st.sampled_from(["container", "plain", "no_tbody", "modal"]),
+)
+def test_rendered_rows_extract_back(rows, layout):
+    got = [(d, p) for _, d, p in price_rows(_render(rows, layout))]
+    assert got == [(d, round(p, 2)) for d, p in rows]
