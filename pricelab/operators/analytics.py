@@ -622,3 +622,44 @@ def stale_sources(prices: DataFrame, catalog: DataFrame, max_days: int = 30) ->
     return joined.where(F.col("last_date").isNull() | (behind > max_days)).select(
         "source_id", "commodity", "url", "last_date", behind.cast("int").alias("days_behind")
     )
+
+
+# Reference SQL (DuckDB) for month-over-month change of monthly mean prices.
+MONTHLY_RETURNS_SQL = """
+WITH m AS (
+  SELECT commodity, CAST(date_trunc('month', date) AS DATE) AS month,
+    CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS price_mean
+  FROM price_history WHERE commodity IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
+SELECT commodity, month, price_mean,
+  lag(month) OVER w AS prev_month, lag(price_mean) OVER w AS prev_mean,
+  price_mean - lag(price_mean) OVER w AS change,
+  (price_mean - lag(price_mean) OVER w) * 100.0 / lag(price_mean) OVER w AS change_pct
+FROM m WINDOW w AS (PARTITION BY commodity ORDER BY month)
+"""
+
+
+def monthly_returns(prices: DataFrame) -> DataFrame:
+    """Monthly mean price per commodity and its change from the previous
+    month that has data, absolute and in percent.
+
+    Rows are first reduced to one per (commodity, month) by a partial
+    aggregation, so the window runs over at most one row per month of a
+    commodity, whatever the number of observations.
+    """
+    monthly = (
+        prices.where(F.col("commodity").isNotNull() & F.col("date").isNotNull())
+        .groupBy("commodity", F.trunc("date", "month").alias("month"))
+        .agg(exact_mean("price").alias("price_mean"))
+    )
+    w = Window.partitionBy("commodity").orderBy("month")
+    prev_mean = F.lag("price_mean").over(w)
+    change = F.col("price_mean") - prev_mean
+    return monthly.select(
+        "commodity",
+        "month",
+        "price_mean",
+        F.lag("month").over(w).alias("prev_month"),
+        prev_mean.alias("prev_mean"),
+        change.alias("change"),
+        F.try_divide(change * 100.0, prev_mean).alias("change_pct"),
+    )

@@ -175,6 +175,10 @@ def price_changes(spark: SparkSession, d: str) -> DataFrame:
     return A.price_changes(_prices(spark, d))
 
 
+def monthly_returns(spark: SparkSession, d: str) -> DataFrame:
+    return A.monthly_returns(_prices(spark, d))
+
+
 def unit_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return A.unit_conflicts(_prices(spark, d))
 

@@ -64,6 +64,7 @@ CASES = {
     "monthly_price_correlation": A.MONTHLY_PRICE_CORRELATION_SQL,
     "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
+    "monthly_returns": A.MONTHLY_RETURNS_SQL,
 }
 
 
