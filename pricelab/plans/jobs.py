@@ -167,6 +167,7 @@ def cleaning_quality_gate(
 class Dashboard:
     """Every figure of the analysis page for one selection."""
 
+    selection: DataFrame
     options: DataFrame
     kpis: DataFrame
     latest_year_means: DataFrame
@@ -175,6 +176,10 @@ class Dashboard:
     detail: DataFrame
     series: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached selection once the page is rendered."""
+        self.selection.unpersist()
+
     def panel(self) -> DataFrame:
         """All sections in one frame: (section, record) with JSON records."""
         parts = []
@@ -191,11 +196,19 @@ def dashboard_refresh(
     prices: DataFrame,
     commodities: Sequence[str] | None = tuple(DEFAULT_SELECTION),
     years: Sequence[int] | None = None,
+    cache: bool = True,
 ) -> Dashboard:
     """Recompute options, figures, yearly means, matrix, correlation, detail
-    rows and chart series for one selection of the stored table."""
+    rows and chart series for one selection of the stored table.
+
+    Six of the sections read the selection; with ``cache`` it is kept in
+    executor memory (recomputed if an executor is lost) until ``release``.
+    """
     selection = A.filter_selection(prices, commodities, years)
+    if cache:
+        selection = selection.persist()
     return Dashboard(
+        selection=selection,
         options=A.filter_options(prices),
         kpis=A.selection_kpis(selection),
         latest_year_means=A.latest_year_means(selection),
