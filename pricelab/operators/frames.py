@@ -11,6 +11,10 @@ from pyspark.sql.window import Window
 # A side is broadcast only when a count proves it is at most this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Up to this many rows (proven by a count) are numbered by one ordered window
+# in a single task; larger inputs take the distributed path.
+SINGLE_TASK_ROWS = 1_000_000
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -70,8 +74,13 @@ def running_total(
     weight: Column | str,
     name: str = "offset",
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Exclusive running sum of ``weight`` over a total ``order``, in parallel.
+    """Exclusive running sum of ``weight`` over a total ``order``.
+
+    Inputs proven (by a bounded count) to hold at most ``single_task_rows``
+    rows are summed by one ordered window. Larger inputs are summed in
+    parallel, as follows.
 
     The rows are range-partitioned and sorted by ``order`` and tagged with
     their partition and position in it. That tagged copy is checkpointed
@@ -84,9 +93,12 @@ def running_total(
     from pricelab.session import checkpoint_root
 
     spark = df.sparkSession
+    w = F.col(weight) if isinstance(weight, str) else weight
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        before_all = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum(w.cast("long")).over(before_all), F.lit(0)).cast("long"))
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = F.col(weight) if isinstance(weight, str) else weight
     ordered = (
         df.withColumn("_w", w.cast("long"))
         .repartitionByRange(n, *order)
@@ -116,9 +128,10 @@ def consecutive_index(
     name: str = "index",
     start: int = 1,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Number rows start, start+1, ... in a total order, without a single-task window."""
-    out = running_total(df, order, F.lit(1), name="_off", partitions=partitions)
+    """Number rows start, start+1, ... in a total order (see running_total)."""
+    out = running_total(df, order, F.lit(1), name="_off", partitions=partitions, single_task_rows=single_task_rows)
     return out.withColumn(name, (F.col("_off") + F.lit(start)).cast("long")).drop("_off")
 
 

@@ -5,7 +5,10 @@ from pricelab.operators.frames import asc_last, broadcast_if_small, consecutive_
 
 def test_consecutive_index_is_a_permutation_in_order(spark):
     df = spark.range(0, 20000).select((F.col("id") * 7919 % 20011).alias("k"), F.col("id").alias("v")).repartition(7)
-    out = consecutive_index(df, [F.col("k").asc(), F.col("v").asc()], name="i", partitions=5)
+    # Both paths: one ordered window, and the distributed one.
+    small = consecutive_index(df, [F.col("k").asc(), F.col("v").asc()], name="i")
+    assert sorted(r.i for r in small.collect()) == list(range(1, 20001))
+    out = consecutive_index(df, [F.col("k").asc(), F.col("v").asc()], name="i", partitions=5, single_task_rows=100)
     rows = out.orderBy("i").collect()
     assert [r.i for r in rows] == list(range(1, 20001))
     keys = [(r.k, r.v) for r in rows]
@@ -36,5 +39,5 @@ def test_grouped_index_matches_global_numbering(spark):
     rows = [(None if i % 17 == 0 else f"g{i % 5}", (i * 31) % 7, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, d int, v long").repartition(6)
     a = {r.v: r.i for r in grouped_index(df, ["g", "d"], [F.col("v").asc()], name="i").collect()}
-    b = {r.v: r.i for r in consecutive_index(df, asc_last("g", "d", "v"), name="i").collect()}
+    b = {r.v: r.i for r in consecutive_index(df, asc_last("g", "d", "v"), name="i", single_task_rows=10).collect()}
     assert a == b and sorted(a.values()) == list(range(1, 3001))
