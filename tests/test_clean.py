@@ -3,7 +3,6 @@ import datetime as dt
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pricelab.operators.clean import (
     CLEAN_PRICES_SQL,
@@ -145,7 +144,6 @@ def test_partitioning_does_not_change_result(spark, rows, parts):
             seen.add((v.date, v.commodity))
             kept.append(v.seq)
     assert sorted(x.seq for x in dedupe_first(valid_rows(raw, ("yyyy-M-d",))).collect()) == sorted(kept)
-    assert F is not None
 
 
 def test_clean_with_report_matches_separate_passes(spark, odd):

@@ -6,7 +6,7 @@ import pytest
 
 from pricelab.operators.analytics import series_stats
 from pricelab.operators.clean import clean_prices
-from pricelab.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, PRICE_SCHEMA, RAW_SCHEMA
+from pricelab.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA
 from pricelab.session import read_table
 from pricelab.sources import files as IO
 from pricelab.sources.versions import committed, resolve
@@ -109,4 +109,3 @@ def test_read_clean_json_fills_load_time(spark, tmp_path):
     assert rows[1].scraped_at == dt.datetime(2024, 1, 6, 1, 2, 3) and rows[1].price == 2.0
     with pytest.raises(Exception):
         IO.read_clean_json(spark, str(tmp_path / "missing"), T0).count()
-    assert PRICE_SCHEMA is not None
