@@ -134,3 +134,20 @@ def test_deep_page_matches_full_order(spark, sf01):
     pdf = pdf.sort_values(["category", "commodity", "date", "id"], na_position="last", kind="mergesort")
     want = list(pdf["id"])[(page - 1) * limit : page * limit]
     assert got == want and len(got) == limit
+
+
+def test_display_and_headline_rounding_against_exact_decimals(spark, odd):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pricelab.operators import analytics as A
+
+    ph = read_table(spark, odd, "price_history")
+    shown = {r.id: r.price_text for r in Q.display_rows(ph).select("id", "price_text").collect()}
+    for r in ph.select("id", "price").collect():
+        want = "" if r.price is None else str(Decimal(r.price).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+        assert shown[r.id] == want
+    gold = [s for s in A.series_summary(ph).collect() if s.commodity == "gold"]
+    gold.sort(key=lambda s: (s.category is None, s.category or "", s.unit is None, s.unit or ""))
+    h = A.headline_metrics(ph, read_table(spark, odd, "scrape_runs")).first()
+    want = float(Decimal(gold[0].price_mean).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if gold else None
+    assert h.gold_price_mean == want
