@@ -174,3 +174,17 @@ def test_approx_median_rank_within_bound(spark, sf01):
         assert n == len(prices)
         ranks = [i + 1 for i, p in enumerate(prices) if p == value]
         assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1
+
+
+def test_price_series_and_options_against_brute_force(spark, sf01):
+    ph = read_table(spark, sf01, "price_history")
+    sel = A.filter_selection(ph)
+    pdf = sel.toPandas()
+    got = {r.commodity: [(p.date, p.price) for p in r.points] for r in A.price_series(sel).collect()}
+    for name, grp in pdf[pdf.commodity.notna()].groupby("commodity"):
+        assert got[name] == sorted(zip(grp["date"], grp["price"]))
+    assert set(got) == set(pdf.commodity.dropna())
+    o = A.filter_options(ph).first()
+    full = ph.toPandas()
+    assert o.commodities == sorted(full.commodity.dropna().unique())
+    assert o.years == sorted({int(y) for y in full.year.dropna()}, reverse=True)

@@ -151,3 +151,17 @@ def test_display_and_headline_rounding_against_exact_decimals(spark, odd):
     h = A.headline_metrics(ph, read_table(spark, odd, "scrape_runs")).first()
     want = float(Decimal(gold[0].price_mean).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if gold else None
     assert h.gold_price_mean == want
+
+
+def test_price_records_read_back_to_row_values(spark, odd):
+    import json
+
+    ph = read_table(spark, odd, "price_history")
+    recs = {r.id: json.loads(r.record) for r in Q.price_records(ph).collect()}
+    for r in ph.collect():
+        rec = recs[r.id]
+        assert set(rec) == set(ph.columns)
+        assert rec["price"] == r.price and rec["year"] == r.year and rec["commodity"] == r.commodity
+        assert rec["date"] == (r.date.isoformat() if r.date else None)
+        for c in ("scraped_at", "created_at"):
+            assert rec[c] == (r[c].isoformat() if r[c] else None)
