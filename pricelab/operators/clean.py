@@ -382,3 +382,38 @@ def dataset_checks(
         *[F.struct(F.lit(n).alias("check"), o.alias("observed"), F.coalesce(p, F.lit(False)).alias("passed")) for n, o, p in rows]
     )
     return m.select(F.inline(checks))
+
+
+# Reference SQL (DuckDB) for valid raw rows whose price differs from the kept
+# first row of their date and commodity.
+PRICE_REVISIONS_SQL = (
+    _TYPED_SQL
+    + """, valid AS (SELECT * FROM typed WHERE d IS NOT NULL AND p > 0),
+kept AS (SELECT DISTINCT ON (d, commodity) d, commodity, seq AS kept_seq, p AS kept_price
+         FROM valid ORDER BY d, commodity, seq)
+SELECT DISTINCT v.seq, v.run_id, v.d AS date, v.commodity, v.p AS price, k.kept_seq, k.kept_price
+FROM valid v JOIN kept k ON v.d = k.d AND v.commodity IS NOT DISTINCT FROM k.commodity
+WHERE v.p <> k.kept_price
+"""
+)
+
+
+def price_revisions(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    """Valid raw rows whose price differs from the kept (first valid) row of
+    the same date and commodity as written: values revised by later scrapes.
+    Repeated lines with one seq count once.
+
+    The kept rows come from the same grouped minimum as cleaning; the join
+    back to the valid rows is an equi-join on the key (adaptive execution
+    splits a hot key).
+    """
+    raw = normalize_columns(raw)
+    require_columns(raw)
+    cols = ["seq", "run_id", "date", "commodity", "price"] if "run_id" in raw.columns else ["seq", "date", "commodity", "price"]
+    valid = valid_rows(raw.select(cols), formats).dropDuplicates(["seq"])
+    kept = dedupe_first(valid.select("seq", "date", "commodity", "price")).select(
+        F.col("date").alias("_d"), F.col("commodity").alias("_c"), F.col("seq").alias("kept_seq"), F.col("price").alias("kept_price")
+    )
+    cond = (valid["date"] == kept["_d"]) & valid["commodity"].eqNullSafe(kept["_c"])
+    out = valid.join(kept, cond).where(F.col("price") != F.col("kept_price"))
+    return out.select(*cols, "kept_seq", "kept_price")

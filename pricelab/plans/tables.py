@@ -230,6 +230,10 @@ def dedupe_first(spark: SparkSession, d: str) -> DataFrame:
     return C.dedupe_first(valid).select("seq", "date", "commodity", "price")
 
 
+def price_revisions(spark: SparkSession, d: str) -> DataFrame:
+    return C.price_revisions(_raw(spark, d))
+
+
 def series_stats(spark: SparkSession, d: str) -> DataFrame:
     return A.series_stats(_clean(spark, d))
 

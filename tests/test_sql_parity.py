@@ -65,6 +65,7 @@ CASES = {
     "assign_ids": L.ASSIGN_IDS_SQL.format(clean=C.CLEAN_PRICES_SQL),
     "stale_sources": A.STALE_SOURCES_SQL,
     "monthly_returns": A.MONTHLY_RETURNS_SQL,
+    "price_revisions": C.PRICE_REVISIONS_SQL,
 }
 
 
