@@ -11,7 +11,7 @@ _BASE = 0x9E3779B97F4A7C15
 _ROLLED: dict[str, np.ndarray] = {}
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``column`` holds about ``limit``
     bytes, so that the arrays made from a run stay small. A longer text comes alone."""
     for batch in batches:

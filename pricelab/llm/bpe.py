@@ -37,7 +37,7 @@ END, SPACE, LETTER, DIGIT, OTHER, SPECIAL = range(6)
 # Code points with the Unicode property White_Space.
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _KINDS: list[np.ndarray] = []
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 200_000
 _NO_RANK = np.int64(1 << 40)
 
 
@@ -397,7 +397,7 @@ def decode_documents(tokens: DataFrame, vocabulary_path: str | None = None) -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared()
-        for batch in slices(batches, "_ids", 1_000_000):
+        for batch in slices(batches, "_ids", 500_000):
             column = batch.column("_ids")
             texts = codec.decode(column.flatten().to_numpy(), np.diff(offsets_of(column)))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "decoded"])

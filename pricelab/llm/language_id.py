@@ -131,7 +131,7 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, reference_c
     names = kept.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text", 4_000_000):
+        for batch in slices(batches, "_text", 1_500_000):
             found, score = model.value.predict(batch.column("_text").to_pylist())
             letters = batch.column("_letters").to_pylist()
             columns = [pa.array([x if ok else UNKNOWN for x, ok in zip(found, letters)], pa.string()), pa.array(score * np.array(letters))]

@@ -125,7 +125,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     network = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels, ~held_out))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1_000_000):
+        for batch in slices(batches, "text", 500_000):
             scores = network.value.score(batch.column("text").cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "held_out")), pa.array(scores)], ["doc_id", "held_out", "score"])
 
