@@ -6,7 +6,8 @@ from pricelab.functions.scalar import (
     iso_timestamp,
     normalize_category,
     normalize_commodity,
-    number_text,
+    shortest_number,
+    time_literal,
     parse_cell_price,
     parse_date,
     parse_price,
@@ -22,7 +23,8 @@ __all__ = [
     "iso_timestamp",
     "normalize_category",
     "normalize_commodity",
-    "number_text",
+    "shortest_number",
+    "time_literal",
     "parse_cell_price",
     "parse_date",
     "parse_price",

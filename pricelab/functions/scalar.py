@@ -8,6 +8,7 @@ raises on bad input: invalid text becomes null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,11 +90,11 @@ def parse_date(c: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -
     line breaks slip through the datetime parser.
     """
     c = _col(c)
-    parsed = [F.try_to_date(c, fmt) for fmt in formats]
-    out = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    if tuple(formats) == DEFAULT_DATE_FORMATS:
-        out = F.when(c.rlike(YMD_PATTERN), out)
-    return out
+    parsed = [
+        F.when(c.rlike(YMD_PATTERN), F.try_to_date(c, fmt)) if fmt in DEFAULT_DATE_FORMATS else F.try_to_date(c, fmt)
+        for fmt in formats
+    ]
+    return F.coalesce(*parsed)
 
 
 def _finite_number(text: Column) -> Column:
@@ -141,6 +142,11 @@ def parse_scraped_at(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATETIME_PATTERN), wall.try_cast("timestamp_ntz"))
 
 
+def time_literal(moment: datetime) -> Column:
+    """A time without zone, as given, whatever zone the process runs in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def calendar_parts(date: Column | str) -> tuple[Column, Column]:
     """Year and month of a date column."""
     d = _col(date)
@@ -170,7 +176,9 @@ def round_half_up(c: Column | str, places: int) -> Column:
     frac = p - base
     up = (frac > 0.5) | ((frac == 0.5) & (err >= 0.0))
     k = F.when(up, base + 1.0).otherwise(base)
-    return F.when(x.isNotNull() & ~F.isnan(x), k / scale)
+    # From 2**52 on, a scaled double has no fraction left to round; a value rounded to zero keeps its sign.
+    rounded = F.when(F.abs(p) >= F.lit(2.0**52), x).when((x < 0) & (k == 0), F.lit(-0.0)).otherwise(k / scale)
+    return F.when(x.isNotNull() & ~F.isnan(x), rounded)
 
 
 def iso_date(c: Column | str) -> Column:
@@ -187,10 +195,24 @@ def iso_timestamp(c: Column | str, sep: str = "T") -> Column:
     ).otherwise(F.date_format(t, base + ".SSSSSS"))
 
 
-def number_text(c: Column | str) -> Column:
-    """A double as short decimal text: Java's shortest digits, no trailing .0."""
-    s = _col(c).cast("string")
-    return F.when(s.rlike(r"^-?\d+\.0$"), F.regexp_replace(s, r"\.0$", "")).otherwise(s)
+def shortest_number(c: Column | str) -> Column:
+    """Number text as the shortest decimal text of the same double, without exponent.
+
+    Text that is no JSON number, or too large for a double, stays as it is."""
+    c = _col(c)
+    value = F.when(c.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"), c.try_cast("double"))
+    text = F.abs(value).cast("string")
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    parts = F.split(F.regexp_replace(text, r"E.*$", ""), r"\.")
+    whole, fraction = parts[0], F.regexp_replace(parts[1], "0+$", "")
+    moved = F.greatest(exponent, F.lit(0))  # digits that cross the point to the left
+    left = F.concat(whole, F.rpad(F.substring(fraction, F.lit(1), moved), moved, F.lit("0")))
+    right = F.when(exponent < 0, F.concat(F.repeat(F.lit("0"), -exponent - 1), whole, fraction)).otherwise(
+        F.substring(fraction, moved + 1, F.length(fraction))
+    )
+    left = F.when(exponent < 0, F.lit("0")).otherwise(left)
+    plain = F.concat(F.when(value < 0, F.lit("-")).otherwise(F.lit("")), left, F.when(right != "", F.concat(F.lit("."), right)).otherwise(F.lit("")))
+    return F.when(F.abs(value) < F.lit(float("inf")), plain).otherwise(c)
 
 
 def is_numeric_type(dtype) -> bool:

@@ -130,11 +130,22 @@ _BUCKETS_PER_OCTAVE = 1024
 _BUCKET_OFFSET = 1 << 40
 
 
+_EXACT = T.DecimalType(38, 10)
+
+
+def _lossless(price: Column) -> Column:
+    """The price as a decimal where that keeps its double value, else null."""
+    exact = price.try_cast(_EXACT)
+    return F.when(exact.cast("double") == price, exact)
+
+
 def exact_mean(price: Column | str) -> Column:
-    """Mean as an exact decimal sum over the count: independent of partitioning."""
+    """Mean as an exact decimal sum over the count, independent of partitioning.
+
+    A group with a price too large or too fine for the decimal takes the mean of doubles."""
     p = F.col(price) if isinstance(price, str) else price
-    total = F.sum(p.cast(T.DecimalType(38, 10))).cast("double")
-    return total / F.count(p)
+    exact = F.when(F.count(_lossless(p)) == F.count(p), F.try_sum(_lossless(p)))
+    return F.coalesce(exact.cast("double") / F.count(p), F.avg(p))
 
 
 def _value_bucket(v: Column) -> Column:
@@ -207,7 +218,8 @@ def series_stats(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_c"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
-        F.sum(F.col("_v").cast(T.DecimalType(38, 10))).alias("_sum"),
+        F.try_sum(_lossless(F.col("_v"))).alias("_sum"),
+        F.count(_lossless(F.col("_v"))).alias("_exact"),
         F.avg("_v").alias("_mean"),
         F.var_pop("_v").alias("_var"),
         F.min("date").alias("_d0"),
@@ -215,7 +227,8 @@ def series_stats(clean: DataFrame) -> DataFrame:
     )
     whole = Window.partitionBy(*keys)
     n = F.sum("_c").over(whole)
-    mean = F.sum("_sum").over(whole).cast("double") / n
+    exact = F.when(F.sum("_exact").over(whole) == n, F.try_sum("_sum").over(whole))
+    mean = F.coalesce(exact.cast("double") / n, F.sum(F.col("_mean") * (F.col("_c") / n)).over(whole))
     # Chan et al.: M2 = sum of bucket M2 + sum of n_b * (mean_b - mean)^2.
     m2 = F.col("_var") * F.col("_c") + F.col("_c") * F.pow(F.col("_mean") - mean, 2)
     series = (

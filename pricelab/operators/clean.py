@@ -23,8 +23,9 @@ from pricelab.functions.scalar import (
     parse_price,
     parse_scraped_at,
 )
-from pricelab.operators.frames import asc_last, grouped_index, merge_one_row
-from pricelab.schema import CLEAN_COLUMNS, EXPECTED_CATEGORIES, NATIVE_NAMES
+from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row
+from pricelab.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPECTED_CATEGORIES, NATIVE_NAMES
+from pricelab.session import checkpointed
 
 REQUIRED_RAW_COLUMNS = ("date", "price", "commodity", "category")
 
@@ -276,7 +277,7 @@ def clean_with_report(
     groups = finish_clean(flat, extra=_COUNTS)
     if order:
         groups = groups.orderBy(*order)
-    groups = groups.checkpoint(eager=True)
+    groups = checkpointed(groups)
     clean = groups.where(~F.col("_bad")).drop(*_COUNTS)
     return (clean if has_seq else clean.drop("seq")), _report_from(groups)
 
@@ -320,9 +321,7 @@ def sort_canonical(df: DataFrame, tie_break: str = "id") -> DataFrame:
 
 def canonical_rank(df: DataFrame, tie_break: str = "id") -> DataFrame:
     """Each row's 1-based rank in canonical order, numbered without a single-task window."""
-    keyed = df.withColumn("_year", F.year("date"))
-    ranked = grouped_index(keyed, ["category", "commodity", "_year"], asc_last("date", tie_break), name="rank")
-    return ranked.drop("_year")
+    return consecutive_index(df, asc_last("category", "commodity", "date", tie_break), name="rank")
 
 
 def dataset_checks(
@@ -336,6 +335,8 @@ def dataset_checks(
     """Eight checks of a cleaned dataset: (check, observed, passed)."""
     required = ["date", "commodity", "category", "price"]
     missing = [c for c in required if c not in clean.columns]
+    # The other checks still run, on nulls.
+    clean = clean.withColumns({c: F.lit(None).cast(CLEAN_SCHEMA[c].dataType) for c in missing})
     raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
     clean_m = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelab.operators.frames import broadcast_if_small, grouped_index, spread
+from pricelab.operators.frames import asc_last, consecutive_index
 from pricelab.operators import html_table
 from pricelab.operators.html_table import price_rows
 from pricelab.schema import DEFAULT_DENY_PREFIXES, URL_PATH_PATTERN
@@ -94,7 +94,9 @@ def extract_price_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     cols = ["page_id", "url", "html", *keep]
     # Pages without any table (challenge pages, empty html) never reach Python.
     with_table = pages.select(cols).where(F.col("html").rlike("(?i)<table"))
-    return spread(with_table).mapInPandas(_extract_batches(list(keep)), _extract_schema(extra))
+    # Parsing is slow next to moving a page, and a few large files would keep most tasks idle.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_table.repartition(tasks).mapInPandas(_extract_batches(list(keep)), _extract_schema(extra))
 
 
 def attach_catalog(extracted: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def attach_catalog(extracted: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select(
         F.col("url").alias("_url"), "source_id", "position", "commodity", "category", "unit"
     )
-    joined = extracted.join(broadcast_if_small(cat), extracted["url"] == F.col("_url"))
+    joined = extracted.join(cat, extracted["url"] == F.col("_url"))
     return joined.select(
         "page_id",
         "row_no",
@@ -121,11 +123,8 @@ def attach_catalog(extracted: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def union_batches(tagged: DataFrame) -> DataFrame:
-    """Number all tagged rows 1, 2, ... by position, fetch time, page, row.
-
-    Each page (one batch) is a group: pages are numbered globally, rows
-    within their page."""
-    return grouped_index(tagged, ["position", "scraped_at", "page_id"], [F.col("row_no").asc_nulls_last()], name="seq")
+    """Number all tagged rows 1, 2, ... by position, fetch time, page, row."""
+    return consecutive_index(tagged, asc_last("position", "scraped_at", "page_id", "row_no"), name="seq")
 
 
 def tagged_rows(pages: DataFrame, catalog: DataFrame, deny_prefixes: Sequence[str] = tuple(DEFAULT_DENY_PREFIXES)) -> DataFrame:

@@ -8,42 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# A side is broadcast only when a count proves it is at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-# Up to this many rows (proven by a count) are numbered by one ordered window
-# in a single task; larger inputs take the distributed path.
-SINGLE_TASK_ROWS = 1_000_000
+from pricelab.session import checkpoint_root
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than
-    cores (a few large files); inputs already split wider pass unchanged,
-    so large scans never pay for this shuffle. Worth it only ahead of heavy
-    per-row work such as Python; cheap JVM expressions are faster unshuffled."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # A remote session exposes no partition count; leave the input as is.
-        return df
-    return df.repartition(cores) if narrow else df
-
-
 def asc_last(*cols: str) -> list[Column]:
     """Ascending sort keys with nulls last (pandas and PostgreSQL order)."""
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the side; otherwise leave it to the planner."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def merge_one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row frames side by side, without a join.
 
@@ -68,96 +43,25 @@ def merge_one_row(*frames: DataFrame) -> DataFrame:
     return union.agg(*[F.first(n, ignorenulls=True).alias(n) for n, _ in columns])
 
 
-def running_total(
-    df: DataFrame,
-    order: Sequence[Column],
-    weight: Column | str,
-    name: str = "offset",
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+def consecutive_index(
+    df: DataFrame, order: Sequence[Column], name: str = "index", start: int = 1, partitions: int | None = None
 ) -> DataFrame:
-    """Exclusive running sum of ``weight`` over a total ``order``.
-
-    Inputs proven (by a bounded count) to hold at most ``single_task_rows``
-    rows are summed by one ordered window. Larger inputs are summed in
-    parallel, as follows.
+    """Number rows start, start + 1, ... in a total order.
 
-    The rows are range-partitioned and sorted by ``order`` and tagged with
-    their partition and position in it. That tagged copy is checkpointed
-    once: range bounds come from sampling, so two evaluations could split
-    the rows differently, and the partition totals must describe exactly the
-    partitions they are added to. Each partition's offset comes from the
-    small table of partition totals, broadcast back (its size is the
-    partition count).
+    The rows are range-partitioned and sorted, so a frequent key spreads over
+    tasks by the columns behind it. They are checkpointed with their place in
+    their task: range bounds come from sampling, and a second evaluation could
+    split the rows differently. What the tasks before a row hold is added from
+    one count for each task.
     """
-    from pricelab.session import checkpoint_root
-
     spark = df.sparkSession
-    w = F.col(weight) if isinstance(weight, str) else weight
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        before_all = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.coalesce(F.sum(w.cast("long")).over(before_all), F.lit(0)).cast("long"))
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.withColumn("_w", w.cast("long"))
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-    )
-    before = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = ordered.withColumn("_within", F.coalesce(F.sum("_w").over(before), F.lit(0)))
-    totals = ordered.groupBy("_part").agg(F.sum("_w").alias("_t"))
-    offsets = totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_poff"),
-    )
-    out = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_poff") + F.col("_within")).cast("long")
-    )
-    return out.drop("_w", "_mid", "_part", "_within", "_poff")
-
-
-def consecutive_index(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str = "index",
-    start: int = 1,
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """Number rows start, start+1, ... in a total order (see running_total)."""
-    out = running_total(df, order, F.lit(1), name="_off", partitions=partitions, single_task_rows=single_task_rows)
-    return out.withColumn(name, (F.col("_off") + F.lit(start)).cast("long")).drop("_off")
-
-
-def grouped_index(
-    df: DataFrame,
-    groups: Sequence[str],
-    within: Sequence[Column],
-    name: str = "index",
-    start: int = 1,
-) -> DataFrame:
-    """Number rows in the order (groups ascending, nulls last; then ``within``).
-
-    Only the table of group sizes is numbered globally; rows are ranked
-    inside their group by a window partitioned by the group, so groups must
-    be of bounded size (a page, a series-year). The full rows are never
-    range-sorted or checkpointed.
-    """
-    groups = list(groups)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = running_total(sizes, asc_last(*groups), "_n", name="_goff")
-    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy(*groups).orderBy(*within)))
-    off = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_goff")
-    cond = None
-    for g in groups:
-        c = ranked[g].eqNullSafe(off[f"_g_{g}"])
-        cond = c if cond is None else cond & c
-    joined = ranked.join(off, cond)
-    out = joined.withColumn(name, (F.col("_goff") + F.col("_r") - 1 + F.lit(start)).cast("long"))
-    return out.drop("_r", "_goff", *[f"_g_{g}" for g in groups])
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(start)
+    return ordered.join(F.broadcast(offsets), "_part").withColumn(name, place.cast("long")).drop("_mid", "_part", "_before")

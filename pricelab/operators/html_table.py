@@ -20,6 +20,17 @@ _RAW_TEXT = {"script", "style"}
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
+# The open elements that each start tag ends, up to the table around it.
+_ENDS = {
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+    "tbody": ("td", "th", "tr", "tbody", "thead", "tfoot"),
+    "thead": ("td", "th", "tr", "tbody", "thead", "tfoot"),
+    "tfoot": ("td", "th", "tr", "tbody", "thead", "tfoot"),
+}
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -41,15 +52,27 @@ class _Reader(HTMLParser):
 
     def _close_row(self, table: dict) -> None:
         self._close_cell(table)
-        row = table.get("row")
-        if row is not None:
-            self.rows.append(row)
-            table["row"] = None
+        table["row"] = None
+
+    def _end_implied(self, tag: str) -> None:
+        """Close what a new cell, row or section of the same table ends without a tag."""
+        ends = _ENDS.get(tag, ())
+        while self.stack and self.stack[-1]["tag"] != "table" and any(e["tag"] in ends for e in self._in_table()):
+            self.stack.pop()
+
+    def _in_table(self) -> list[dict]:
+        inner = max((i for i, e in enumerate(self.stack) if e["tag"] == "table"), default=-1)
+        return self.stack[inner + 1 :]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Markup such as <![if x]> is a comment, as in browsers."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs) -> None:
         tag = tag.lower()
         if tag in _VOID:
             return
+        self._end_implied(tag)
         attr = {k.lower(): (v or "") for k, v in attrs}
         modal, container = self._flags()
         modal = modal or "modal" in attr.get("class", "").split()
@@ -59,7 +82,8 @@ class _Reader(HTMLParser):
         table = self.tables[-1] if self.tables else None
         if tag in ("td", "th") and table is not None and table.get("row") is not None:
             self._close_cell(table)
-            table["row"]["cell"] = {"tag": tag, "text": []}
+            if not modal:
+                table["row"]["cell"] = {"tag": tag, "text": []}
         elif tag == "tr" and table is not None:
             self._close_row(table)
             table["row"] = {
@@ -68,6 +92,7 @@ class _Reader(HTMLParser):
                 "modal": modal,
                 "container": container,
             }
+            self.rows.append(table["row"])  # rows count in the order they open
         elif tag in ("tbody", "thead", "tfoot") and table is not None:
             self._close_row(table)
             table["section"] = tag
@@ -103,7 +128,7 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.raw_depth or not self.tables:
+        if self.raw_depth or not self.tables or self._flags()[0]:
             return
         row = self.tables[-1].get("row")
         if row is not None and row.get("cell") is not None:
@@ -135,11 +160,8 @@ def table_rows(html: str | None) -> list[list[str]]:
     if not html:
         return []
     reader = _Reader()
-    try:
-        reader.feed(html)
-        rows = reader.finish()
-    except Exception:
-        return []
+    reader.feed(html)
+    rows = reader.finish()
     body = [r for r in rows if r["tbody"] and not r["modal"]]
     inside = [r for r in body if r["container"]]
     chosen = inside if inside else body

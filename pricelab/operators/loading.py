@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelab.operators.frames import asc_last, grouped_index
+from pricelab.functions.scalar import time_literal
+from pricelab.operators.frames import asc_last, consecutive_index
 from pricelab.schema import LENGTH_LIMITS, PRICE_COLUMNS, PRICE_SCHEMA
 
 LOAD_ORDER = ("category", "commodity", "date", "seq")
@@ -50,13 +51,11 @@ def assign_ids(clean: DataFrame, first_id: Column | int, load_time: datetime) ->
     """Consecutive ids from ``first_id`` in order category, commodity, date,
     seq (nulls last), plus the load time. ``first_id`` may be a scalar
     subquery column such as the stored table's max id plus one."""
-    # Series-years are the groups: bounded by the days of a year.
-    within = asc_last(*[c for c in ("date", "seq") if c in clean.columns])
-    keyed = clean.withColumn("_year", F.year("date"))
-    numbered = grouped_index(keyed, ["category", "commodity", "_year"], within, name="_k", start=0).drop("_year")
+    order = asc_last(*[c for c in ("category", "commodity", "date", "seq") if c in clean.columns])
+    numbered = consecutive_index(clean, order, name="_k", start=0)
     start = first_id if isinstance(first_id, Column) else F.lit(int(first_id))
     return numbered.withColumn("id", (F.col("_k") + start).cast("long")).withColumn(
-        "created_at", F.lit(load_time).cast("timestamp_ntz")
+        "created_at", time_literal(load_time)
     ).drop("_k")
 
 

@@ -23,7 +23,7 @@ from pricelab.operators.extract import as_raw_records, source_coverage, tagged_r
 from pricelab.operators.frames import asc_last
 from pricelab.operators.runs import log_run_error, log_run_start, log_run_success
 from pricelab.schema import DEFAULT_DENY_PREFIXES, DEFAULT_SELECTION, PRICE_SCHEMA
-from pricelab.session import checkpoint_root
+from pricelab.session import checkpoint_root, checkpointed
 from pricelab.sources.files import (
     write_clean_csv,
     write_clean_json,
@@ -102,7 +102,7 @@ def run_ingest(
     coverage = None
     try:
         # The HTML step runs once; numbering and every later step read its output.
-        extracted = tagged_rows(pages, catalog, deny_prefixes).checkpoint(eager=True)
+        extracted = checkpointed(tagged_rows(pages, catalog, deny_prefixes))
         tagged = union_batches(extracted).persist()
         cov = source_coverage(catalog, tagged)
         coverage = cov.sources

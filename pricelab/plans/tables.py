@@ -19,7 +19,7 @@ from pricelab.operators import runs as R
 from pricelab.operators.loading import assign_ids as _assign_ids
 from pricelab.operators.loading import next_id
 from pricelab.plans import jobs as J
-from pricelab.session import new_work_dir, read_table, table_path
+from pricelab.session import checkpointed, new_work_dir, read_table, table_path
 from pricelab.sources import files as IO
 from pricelab.sources import store as ST
 
@@ -38,7 +38,7 @@ def _raw(spark: SparkSession, d: str) -> DataFrame:
 def _clean(spark: SparkSession, d: str) -> DataFrame:
     """Clean rows of raw_prices, written once to the checkpoint folder: the
     queries below read them in several passes."""
-    return C.clean_prices(_raw(spark, d)).checkpoint(eager=True)
+    return checkpointed(C.clean_prices(_raw(spark, d)))
 
 
 def _distinct_seq(spark: SparkSession, d: str, cols: list[str]) -> DataFrame:
@@ -312,7 +312,7 @@ def attach_catalog(spark: SparkSession, d: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, d: str) -> DataFrame:
     extracted = X.extract_price_rows(_pages(spark, d), keep=("fetched_at",))
-    tagged = X.attach_catalog(extracted, _catalog(spark, d)).checkpoint(eager=True)
+    tagged = checkpointed(X.attach_catalog(extracted, _catalog(spark, d)))
     return X.union_batches(tagged).select("page_id", "row_no", "seq")
 
 

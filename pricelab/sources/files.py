@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelab.functions.scalar import iso_date, iso_timestamp
+from pricelab.functions.scalar import iso_date, iso_timestamp, shortest_number, time_literal
 from pricelab.operators.clean import normalize_columns, select_clean_columns
 from pricelab.operators.frames import asc_last, consecutive_index
 from pricelab.schema import (
-    CLEAN_COLUMNS,
     CLEAN_SCHEMA,
     EXPORT_COLUMNS,
     NATIVE_NAMES,
@@ -187,7 +186,7 @@ def read_clean_json(spark: SparkSession, path: str, load_time: datetime) -> Data
         merged.append(c.alias(f.name))
     typed = _typed(raw.select(merged), CLEAN_SCHEMA)
     return typed.withColumn(
-        "scraped_at", F.coalesce(F.col("scraped_at"), F.lit(load_time).cast("timestamp_ntz"))
+        "scraped_at", F.coalesce(F.col("scraped_at"), time_literal(load_time))
     )
 
 
@@ -211,38 +210,18 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     """A raw snapshot saved as one UTF-8 JSON array per file, to all-text
     rows numbered by array position (1-based; across files, in file order).
 
-    Keys may be native or English. A price written as a JSON number becomes
-    its short decimal text. A JSON array cannot be split, so each file is
-    read by one task; snapshots are written one file per batch.
+    Keys may be native or English. A price that spells a JSON number becomes its
+    shortest decimal text. A malformed file is an error. The reader streams a
+    file's records in one task; snapshots are written one file per batch.
     """
     english = {k: NATIVE_NAMES.get(k, k) for k in _ARRAY_KEYS}
-    keys = list(dict.fromkeys(list(english) + list(english.values())))
-    text_schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
-    num_schema = T.ArrayType(T.StructType([T.StructField(k, T.DoubleType()) for k in ("prix", "price")]))
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("_file"), "value")
-    parsed = files.select(
-        "_file",
-        F.posexplode(
-            F.arrays_zip(
-                F.from_json("value", text_schema).alias("t"),
-                F.from_json("value", num_schema).alias("n"),
-            )
-        ).alias("_pos", "_e"),
-    )
-    out = []
-    for native, name in english.items():
-        if native == name:
-            out.append(F.col(f"_e.t.{name}").alias(name))
-        else:
-            out.append(F.coalesce(F.col(f"_e.t.{name}"), F.col(f"_e.t.{native}")).alias(name))
-    rows = parsed.select("_file", "_pos", *out, F.coalesce(F.col("_e.n.price"), F.col("_e.n.prix")).alias("_num"))
-    # A JSON number comes back from the text schema in Java's double form;
-    # give it its short decimal text.
-    java_form = F.col("price").rlike(r"^-?\d+\.\d+(E-?\d+)?$")
-    is_number = F.col("_num").isNotNull() & java_form
-    short = F.regexp_replace(F.col("price"), r"\.0$", "")
-    rows = rows.withColumn("price", F.when(is_number & ~F.col("price").contains("E"), short).otherwise(F.col("price")))
-    numbered = consecutive_index(rows, [F.col("_file").asc(), F.col("_pos").asc()], name="seq")
+    keys = list(dict.fromkeys([*english, *english.values()]))
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    records = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    columns = [(F.coalesce(name, native) if native != name else F.col(name)).alias(name) for native, name in english.items()]
+    rows = records.select(F.monotonically_increasing_id().alias("_at"), *columns)
+    rows = rows.withColumn("price", shortest_number("price"))
+    numbered = consecutive_index(rows, [F.col("_at").asc()], name="seq")
     return numbered.select("seq", "date", "commodity", "price", "unit", "category", "source", "scraped_at")
 
 
@@ -273,7 +252,3 @@ def export_csv_filtered(prices: DataFrame, folder: str, commodity=None, category
     path = f"{folder}/{export_name(commodity, category, year)}"
     export_csv(rows, path)
     return path
-
-
-def clean_columns_present(df: DataFrame) -> list[str]:
-    return [c for c in CLEAN_COLUMNS if c in df.columns]

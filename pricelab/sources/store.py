@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricelab.operators.loading import assign_ids, next_id, split_rejects, stored_rows
 from pricelab.schema import PRICE_SCHEMA, RUN_SCHEMA
+from pricelab.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +90,7 @@ def append_prices(spark: SparkSession, batch: DataFrame, table: str, load_time:
     stored = spark.table(table)
     accepted, rejects = split_rejects(batch)
     first = spark.range(1).select(next_id(stored).alias("v")).first()["v"]
-    rows = stored_rows(assign_ids(accepted, int(first), load_time)).checkpoint(eager=True)
+    rows = checkpointed(stored_rows(assign_ids(accepted, int(first), load_time)))
     before = stored.count()
     inserted = rows.count()
     rows.write.insertInto(table)

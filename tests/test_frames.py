@@ -1,14 +1,11 @@
 from pyspark.sql import functions as F
 
-from pricelab.operators.frames import asc_last, broadcast_if_small, consecutive_index, merge_one_row
+from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row
 
 
 def test_consecutive_index_is_a_permutation_in_order(spark):
     df = spark.range(0, 20000).select((F.col("id") * 7919 % 20011).alias("k"), F.col("id").alias("v")).repartition(7)
-    # Both paths: one ordered window, and the distributed one.
-    small = consecutive_index(df, [F.col("k").asc(), F.col("v").asc()], name="i")
-    assert sorted(r.i for r in small.collect()) == list(range(1, 20001))
-    out = consecutive_index(df, [F.col("k").asc(), F.col("v").asc()], name="i", partitions=5, single_task_rows=100)
+    out = consecutive_index(df, [F.col("k").asc(), F.col("v").asc()], name="i", partitions=5)
     rows = out.orderBy("i").collect()
     assert [r.i for r in rows] == list(range(1, 20001))
     keys = [(r.k, r.v) for r in rows]
@@ -24,20 +21,15 @@ def test_consecutive_index_nulls_last_and_start(spark):
     assert [(r.s, r.i) for r in out.orderBy("i").collect()] == [("a", 0), ("b", 1), (None, 2)]
 
 
-def test_merge_one_row_and_broadcast_check(spark):
+def test_merge_one_row(spark):
     a = spark.range(3).agg(F.count(F.lit(1)).alias("n"))
     b = spark.range(3).agg(F.max("id").alias("m"))
     assert merge_one_row(a, b).first().asDict() == {"n": 3, "m": 2}
-    small = spark.range(5)
-    assert broadcast_if_small(small, limit=10).count() == 5
-    assert broadcast_if_small(small, limit=2).count() == 5
 
 
-def test_grouped_index_matches_global_numbering(spark):
-    from pricelab.operators.frames import grouped_index
-
-    rows = [(None if i % 17 == 0 else f"g{i % 5}", (i * 31) % 7, i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, d int, v long").repartition(6)
-    a = {r.v: r.i for r in grouped_index(df, ["g", "d"], [F.col("v").asc()], name="i").collect()}
-    b = {r.v: r.i for r in consecutive_index(df, asc_last("g", "d", "v"), name="i", single_task_rows=10).collect()}
-    assert a == b and sorted(a.values()) == list(range(1, 3001))
+def test_a_frequent_key_spreads_over_tasks(spark):
+    rows = spark.range(20000).select(F.when(F.col("id") % 10 < 8, "gold").otherwise("corn").alias("s"), "id")
+    out = consecutive_index(rows, asc_last("s", "id"), name="i", partitions=8)
+    most = out.where("s = 'gold'").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most < 6000
+    assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]

@@ -128,7 +128,7 @@ def test_distinct_lists_match_sql(spark, odd):
 def test_deep_page_matches_full_order(spark, sf01):
     ph = read_table(spark, sf01, "price_history")
     limit = 20
-    page = Q.TOP_K_ROWS // limit + 3  # past the top-k threshold
+    page = 503  # deeper than a top-k keeps in memory
     got = [r.id for r in Q.list_prices(ph, page=page, limit=limit).rows.collect()]
     pdf = ph.select("id", "category", "commodity", "date").toPandas()
     pdf = pdf.sort_values(["category", "commodity", "date", "id"], na_position="last", kind="mergesort")
