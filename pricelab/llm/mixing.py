@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pricelab.llm.common import materialize, word_count
 
 MAX_REPEATS = 3
-GROUP_ROWS = 20_000  # documents settled together
+GROUP_ROWS = 2_000  # documents settled together
 
 
 def fill_targets(sizes: np.ndarray, weights: np.ndarray, most: float = MAX_REPEATS) -> np.ndarray:
