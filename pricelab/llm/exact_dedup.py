@@ -51,6 +51,8 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     names = names.groupBy("digest").agg(F.max("name").alias("name"), F.count("*").alias("n"))
     names = names.select("digest", F.when(F.col("n") == 1, F.col("name")).otherwise(
         F.raise_error(F.lit("two blocks share a digest")).cast("long")).alias("name"))
+    # Read back as a table, so that the join below can split a block that fills the corpus.
+    names = materialize(names, "names")
 
     row = F.monotonically_increasing_id()
     digests = F.transform(cut, lambda b: F.sha2(b, 256))
