@@ -23,9 +23,10 @@ from pricelab.llm.samples import labelled
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # What the trees see, and whether a document may only get worse (-1) as it grows.
+# All are shares, so that a long text is judged like its parts.
 FEATURES = {
-    "log_words": 0, "word_length": 0, "symbols_per_word": -1, "dup_line_share": -1,
-    "repeat_share": -1, "exclamations_per_word": -1, "capital_share": 0, "distinct_word_share": 0,
+    "word_length": 0, "symbols_per_word": -1, "dup_line_share": -1,
+    "repeat_share": -1, "exclamations_per_word": -1, "capital_share": 0,
 }
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 SAMPLE_DOCS, SAMPLE_CHARS = 8_000, 20_000
@@ -59,8 +60,8 @@ def statistics(text: str) -> tuple[list[int], list[float]]:
     per = 1 / max(1, n)
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     features = [
-        np.log1p(n), chars * per, symbols * per, copies / max(1, len(lines)),
-        repeats * per, text.count("!") * per, capitals / max(1, chars), len(set(words)) * per,
+        chars * per, symbols * per, copies / max(1, len(lines)),
+        repeats * per, text.count("!") * per, capitals / max(1, chars),
     ]
     return [n, chars, symbols, copies, repeats], features
 
