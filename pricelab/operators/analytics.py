@@ -676,3 +676,26 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
         change.alias("change"),
         F.try_divide(change * 100.0, prev_mean).alias("change_pct"),
     )
+
+
+SERIES_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT commodity, date FROM price_history WHERE commodity IS NOT NULL AND isodow(date) < 6),
+spans AS (SELECT commodity, min(date) AS a, max(date) AS b, count(*) AS n FROM d GROUP BY commodity),
+due AS (SELECT commodity, n, CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS missing_date FROM spans),
+days AS (SELECT *, count(*) OVER (PARTITION BY commodity) AS total FROM due WHERE isodow(missing_date) < 6)
+SELECT commodity, missing_date FROM days
+WHERE 2 * n >= total AND NOT EXISTS (SELECT 1 FROM d WHERE d.commodity = days.commodity AND d.date = days.missing_date)
+"""
+
+
+def series_gaps(prices: DataFrame) -> DataFrame:
+    """Business days (Monday to Friday) without a row in daily series.
+
+    A series is daily if it has rows on at least half of the business days from
+    its first to its last. Weekend dates and repeated rows don't count."""
+    days = prices.where(F.col("commodity").isNotNull() & (F.weekday("date") < 5)).select("commodity", "date").distinct()
+    spans = days.groupBy("commodity").agg(F.min("date").alias("_a"), F.max("date").alias("_b"), F.count(F.lit(1)).alias("_n"))
+    due = F.filter(F.sequence("_a", "_b"), lambda d: F.weekday(d) < 5)
+    daily = spans.withColumn("_due", due).where(2 * F.col("_n") >= F.size("_due"))
+    expected = daily.select("commodity", F.explode("_due").alias("missing_date"))
+    return expected.join(days.withColumnRenamed("date", "missing_date"), ["commodity", "missing_date"], "left_anti")

@@ -183,6 +183,10 @@ def unit_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return A.unit_conflicts(_prices(spark, d))
 
 
+def series_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return A.series_gaps(_prices(spark, d))
+
+
 def stale_sources(spark: SparkSession, d: str) -> DataFrame:
     return A.stale_sources(_prices(spark, d), read_table(spark, d, "price_sources"))
 
