@@ -11,7 +11,6 @@ their remainders meet in ever fewer groups.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.llm.arrays import WindowHash, covered, mixed
-from pricelab.llm.common import body, materialize, tasks_for
+from pricelab.llm.common import body, tasks_for
 
 MIN_BYTES = 400
 CHUNK_BYTES = 4_000_000
