@@ -4,7 +4,6 @@ Parquet scan as pushed predicates and paging plans as a top-k."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
