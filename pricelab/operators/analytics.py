@@ -699,3 +699,83 @@ def series_gaps(prices: DataFrame) -> DataFrame:
     daily = spans.withColumn("_due", due).where(2 * F.col("_n") >= F.size("_due"))
     expected = daily.select("commodity", F.explode("_due").alias("missing_date"))
     return expected.join(days.withColumnRenamed("date", "missing_date"), ["commodity", "missing_date"], "left_anti")
+
+
+# Reference SQL (DuckDB) for the chained monthly index of each category.
+CATEGORY_INDEX_SQL = """
+WITH m AS (
+  SELECT category, commodity, CAST(date_trunc('month', date) AS DATE) AS month, avg(price) AS p
+  FROM price_history WHERE category IS NOT NULL GROUP BY 1, 2, 3),
+months AS (
+  SELECT category, month, lag(month) OVER (PARTITION BY category ORDER BY month) AS prev
+  FROM (SELECT DISTINCT category, month FROM m)),
+links AS (
+  SELECT k.category, k.month, count(b.p) AS n, coalesce(avg(ln(a.p / b.p)), 0) AS change
+  FROM months k
+  LEFT JOIN m a ON a.category = k.category AND a.month = k.month
+  LEFT JOIN m b ON b.category = k.category AND b.month = k.prev AND b.commodity = a.commodity
+  GROUP BY 1, 2)
+SELECT category, month, 100 * exp(sum(change) OVER (PARTITION BY category ORDER BY month)) AS index_value, n AS n_commodities
+FROM links
+"""
+
+
+def category_index(prices: DataFrame) -> DataFrame:
+    """Monthly price index per category, 100 in its first month.
+
+    Each month moves the index by the geometric mean of the price changes of
+    the commodities that also have prices in the category's previous month, so
+    units never mix. Without such commodities the index stays. Rows without a
+    category, commodity or date are left out.
+
+    Observations shrink to one row per commodity and month first, then to one
+    per pair of months; the windows see no more than that.
+    """
+    monthly = (
+        prices.where(F.col("category").isNotNull() & F.col("commodity").isNotNull() & F.col("date").isNotNull())
+        .groupBy("category", "commodity", F.trunc("date", "month").alias("month"))
+        .agg(F.ln(exact_mean("price")).alias("_log"))
+    )
+    own = Window.partitionBy("category", "commodity").orderBy("month")
+    pairs = (
+        monthly.withColumns({"_since": F.lag("month").over(own), "_change": F.col("_log") - F.lag("_log").over(own)})
+        .groupBy("category", "month", "_since")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_change").alias("_change"))
+    )
+    number = F.year("month") * 12 + F.month("month")
+    earlier = Window.partitionBy("category").orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+    linked = F.col("_since") == F.col("_prev")
+    months = (
+        pairs.withColumn("_prev", F.max("month").over(earlier))
+        .groupBy("category", "month")
+        .agg(
+            F.coalesce(F.sum(F.when(linked, F.col("_n"))), F.lit(0)).cast("long").alias("n_commodities"),
+            F.sum(F.when(linked, F.col("_change"))).alias("_change"),
+        )
+    )
+    so_far = Window.partitionBy("category").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.coalesce(F.try_divide("_change", "n_commodities"), F.lit(0.0))
+    return months.select("category", "month", (100 * F.exp(F.sum(change).over(so_far))).alias("index_value"), "n_commodities")
+
+
+# Reference SQL (DuckDB) for clean rows judged against their yearly median;
+# {clean} is the clean-rows query.
+SCREEN_PRICES_SQL = """
+WITH c AS (SELECT * FROM ({clean})),
+m AS (SELECT commodity, year, median(price) AS year_median FROM c WHERE commodity IS NOT NULL GROUP BY 1, 2)
+SELECT seq, date, commodity, price, year_median,
+  coalesce(price > year_median * 10 OR price < year_median / 10, false) AS suspect
+FROM c LEFT JOIN m USING (commodity, year)
+"""
+
+
+def screen_prices(clean: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Clean rows with ``year_median``, the exact median of their commodity and
+    year, and ``suspect``: the price is over ``factor`` times that or under its
+    ``factor``-th part. Rows without a commodity have no median and pass."""
+    keys = ["commodity", "year"]
+    medians = exact_median(clean.where(F.col("commodity").isNotNull()), keys, "price")
+    median = F.col("year_median")
+    off = (F.col("price") > median * factor) | (F.col("price") < median / factor)
+    judged = clean.join(medians.withColumnRenamed("median", "year_median"), keys, "left")
+    return judged.select(*clean.columns, "year_median", F.coalesce(off, F.lit(False)).alias("suspect"))

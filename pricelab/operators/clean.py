@@ -156,6 +156,12 @@ def drop_nonpositive_prices(raw: DataFrame) -> DataFrame:
     return drop_invalid_prices(raw).where(F.col("price") > 0)
 
 
+def with_validity(raw: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    """All rows with typed date and price, and whether both pass the checks."""
+    typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))
+    return typed.withColumn("valid", F.coalesce(F.col("date").isNotNull() & (F.col("price") > 0), F.lit(False)))
+
+
 def valid_rows(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Rows passing the date and price checks, with typed date and price."""
     typed = raw.withColumn("date", parse_date("date", formats)).withColumn("price", _price_value(raw))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelab.functions.scalar import time_literal
 from pricelab.operators.frames import asc_last, consecutive_index
 from pricelab.schema import LENGTH_LIMITS, PRICE_COLUMNS, PRICE_SCHEMA
+from pricelab.session import checkpointed
 
 LOAD_ORDER = ("category", "commodity", "date", "seq")
 
@@ -59,6 +60,61 @@ def assign_ids(clean: DataFrame, first_id: Column | int, load_time: datetime) ->
     ).drop("_k")
 
 
+# Reference SQL (DuckDB) for the stored table after merging the clean batch at
+# load time 2026-04-15 06:00; {clean} is the clean-rows query.
+MERGE_PRICES_SQL = """
+WITH batch AS (
+  SELECT DISTINCT ON (date, commodity) * FROM ({clean}) c
+  WHERE commodity IS NOT NULL AND category IS NOT NULL AND length(commodity) <= 50 AND length(category) <= 50
+    AND coalesce(length(unit), 0) <= 20 AND coalesce(length(source), 0) <= 500
+  ORDER BY date, commodity, seq),
+stored AS (SELECT DISTINCT ON (date, commodity) * FROM price_history ORDER BY date, commodity, id DESC),
+fresh AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM price_history) + row_number() OVER (ORDER BY category, commodity, date) AS id, b.*
+  FROM batch b ANTI JOIN stored s ON s.date = b.date AND s.commodity = b.commodity)
+SELECT s.* FROM stored s ANTI JOIN batch b ON s.date = b.date AND s.commodity = b.commodity
+UNION ALL
+SELECT n.id, n.date, n.year, n.month, n.commodity, n.category, n.unit, n.price, n.source, n.scraped_at,
+  TIMESTAMP '2026-04-15 06:00:00'
+FROM (SELECT s.id, b.* FROM batch b JOIN stored s ON s.date = b.date AND s.commodity = b.commodity
+      UNION ALL SELECT * FROM fresh) n
+"""
+
+
+def merge_rows(stored: DataFrame, accepted: DataFrame, load_time: datetime) -> tuple[DataFrame, dict[str, int]]:
+    """One row per date and commodity of the stored rows and an accepted batch,
+    and the numbers of new, updated and removed (repeated) rows.
+
+    The batch's row with the lowest ``seq`` wins and takes the id of the stored
+    one, or the next free id. Of repeated stored rows the highest id counts.
+    Both sides meet in one grouped pass, which shrinks hot keys before the
+    shuffle; its result is checkpointed, as it is read several times.
+    """
+    keys, values = ["date", "commodity"], [c for c in PRICE_COLUMNS if c not in ("id", "date", "commodity", "created_at")]
+    old = F.struct("id", *values, "created_at")
+    new = F.struct("seq", *values)
+    old_type, new_type = stored.select(old.alias("s")).schema["s"].dataType, accepted.select(new.alias("s")).schema["s"].dataType
+    both = stored.select(*keys, old.alias("_old"), F.lit(None).cast(new_type).alias("_new")).unionByName(
+        accepted.select(*keys, F.lit(None).cast(old_type).alias("_old"), new.alias("_new"))
+    )
+    merged = checkpointed(
+        both.groupBy(*keys).agg(F.max("_old").alias("_old"), F.min("_new").alias("_new"), F.count("_old").alias("_n"))
+    )
+    is_old, is_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    figures = merged.agg(
+        F.count_if(~is_old).alias("new"),
+        F.count_if(is_old & is_new).alias("updated"),
+        F.coalesce(F.sum(F.greatest(F.col("_n") - 1, F.lit(0))), F.lit(0)).alias("removed"),
+        F.coalesce(F.max("_old.id"), F.lit(0)).alias("last_id"),
+    ).first().asDict()
+    last_id = figures.pop("last_id")
+    picked = [F.when(is_new, F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c) for c in values]
+    loaded = F.when(is_new, time_literal(load_time)).otherwise(F.col("_old.created_at")).alias("created_at")
+    known = merged.where(is_old).select(F.col("_old.id").alias("id"), *keys, *picked, loaded)
+    fresh = assign_ids(merged.where(~is_old).select(*keys, "_new.*").drop("seq"), last_id + 1, load_time)
+    return stored_rows(known).unionByName(stored_rows(fresh)), figures
+
+
 def next_id(stored: DataFrame) -> Column:
     """The stored table's greatest id plus one (1 when empty), as a scalar subquery."""
     return stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long") + 1).scalar()

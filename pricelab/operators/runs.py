@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelab.operators.clean import dedupe_first, with_validity
 from pricelab.schema import RUN_ERROR_LIMIT, RUN_SCHEMA
 
 FINAL_STATUSES = ("success", "error")
@@ -75,6 +76,47 @@ def recent_runs(log: DataFrame, n: int = 50) -> DataFrame:
     return record_run(log).orderBy(F.desc_nulls_last("started_at"), F.desc("run_id")).limit(int(n))
 
 
+# Reference SQL (DuckDB) for what each run reported, delivered and added;
+# {valid} gives the valid raw rows, {clean} the clean rows.
+AUDIT_RUNS_SQL = """
+WITH log AS (
+  SELECT run_id, max(n_rows) AS rows_reported,
+    CASE WHEN bool_or(status = 'success') THEN 'success' WHEN bool_or(status = 'error') THEN 'error' ELSE 'running' END AS status
+  FROM scrape_runs GROUP BY run_id),
+landed AS (
+  SELECT run_id, count(*) AS delivered, count(v.seq) AS valid, count(c.seq) AS new
+  FROM (SELECT DISTINCT run_id, seq FROM raw_prices) r
+  LEFT JOIN (SELECT DISTINCT seq FROM ({valid})) v ON v.seq = r.seq
+  LEFT JOIN ({clean}) c ON c.seq = r.seq GROUP BY run_id)
+SELECT run_id, status, rows_reported, coalesce(delivered, 0) AS rows_delivered, coalesce(valid, 0) AS rows_valid,
+  coalesce(new, 0) AS rows_new
+FROM log FULL JOIN landed USING (run_id)
+"""
+
+
+def audit_runs(log: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per run: its logged status and row count, the raw rows it delivered, how
+    many of them are valid, and how many brought an observation that no earlier
+    row had. Lines repeated with one ``seq`` count once; a run that is only in
+    the log delivered nothing, one that is only in ``raw`` has no status."""
+    state = F.when(F.bool_or(F.col("status") == "success"), "success").when(F.bool_or(F.col("status") == "error"), "error")
+    logged = log.groupBy("run_id").agg(
+        state.otherwise("running").alias("status"), F.max("n_rows").cast("int").alias("rows_reported")
+    )
+    typed = with_validity(raw.select("run_id", "seq", "date", "commodity", "price"))
+    landed = (
+        typed.groupBy("run_id", "seq")
+        .agg(F.bool_or("valid").alias("valid"))
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("rows_delivered"), F.count_if("valid").alias("rows_valid"))
+    )
+    first = dedupe_first(typed.where("valid").select("run_id", "seq", "date", "commodity"))
+    new = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_new"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_delivered", "rows_valid", "rows_new")]
+    joined = logged.join(landed, "run_id", "full").join(new, "run_id", "left")
+    return joined.select("run_id", "status", "rows_reported", *counts)
+
+
 def _append(spark: SparkSession, log_path: str, row: tuple) -> None:
     spark.createDataFrame([row], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 

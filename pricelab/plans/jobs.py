@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelab.operators import analytics as A
 from pricelab.operators.clean import (
+    clean_prices,
     clean_with_report,
     dataset_checks,
     normalize_columns,
@@ -25,13 +26,14 @@ from pricelab.operators.runs import log_run_error, log_run_start, log_run_succes
 from pricelab.schema import DEFAULT_DENY_PREFIXES, DEFAULT_SELECTION, PRICE_SCHEMA
 from pricelab.session import checkpoint_root, checkpointed
 from pricelab.sources.files import (
+    read_raw_json,
     write_clean_csv,
     write_clean_json,
     write_csv,
     write_raw_json,
     write_stats_csv,
 )
-from pricelab.sources.store import publish_table, replace_prices
+from pricelab.sources.store import LoadResult, open_prices, publish_table, replace_prices
 from pricelab.sources.versions import publish
 
 log = logging.getLogger(__name__)
@@ -130,6 +132,39 @@ def run_ingest(
         return IngestResult(False, empty, coverage, str(exc))
 
 
+def load_snapshot(spark: SparkSession, path: str, table: str, versions_folder: str, load_time: datetime) -> LoadResult:
+    """Clean a raw JSON snapshot and replace the lasting price table with it.
+
+    ``versions_folder`` keeps the table: a later process finds it there with
+    ``open_prices``. A malformed snapshot, or one without an accepted row, is an
+    error and leaves the earlier table as it was."""
+    open_prices(spark, table, versions_folder)
+    result = replace_prices(spark, clean_prices(read_raw_json(spark, path)), table, load_time, versions_folder)
+    if not result.ok:
+        raise RuntimeError(f"snapshot {path} not loaded: {result.message}")
+    return result
+
+
+@dataclass
+class ScreenResult:
+    rows: DataFrame
+    counts: dict
+
+
+def screen_prices(
+    spark: SparkSession, clean: DataFrame, table: str, quarantine: str, out_folder: str, factor: float = 10.0
+) -> ScreenResult:
+    """Publish clean rows as ``table``, but those far from their yearly median
+    as ``quarantine``. Returns all rows with their verdict, and both counts."""
+    judged = checkpointed(A.screen_prices(clean, factor))
+    suspect = F.col("suspect")
+    publish_table(spark, judged.where(suspect).drop("suspect"), quarantine, f"{out_folder}/quarantine")
+    publish_table(spark, judged.where(~suspect).select(clean.columns), table, f"{out_folder}/clean")
+    counts = judged.agg(F.count_if(~suspect).alias("published"), F.count_if(suspect).alias("quarantined")).first().asDict()
+    log.info("screening: %s", counts)
+    return ScreenResult(judged, counts)
+
+
 @dataclass
 class GateResult:
     passed: bool

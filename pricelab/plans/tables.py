@@ -183,6 +183,10 @@ def unit_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return A.unit_conflicts(_prices(spark, d))
 
 
+def category_index(spark: SparkSession, d: str) -> DataFrame:
+    return A.category_index(_prices(spark, d))
+
+
 def series_gaps(spark: SparkSession, d: str) -> DataFrame:
     return A.series_gaps(_prices(spark, d))
 
@@ -210,6 +214,10 @@ def recent_runs(spark: SparkSession, d: str) -> DataFrame:
     return R.recent_runs(read_table(spark, d, "scrape_runs"))
 
 
+def audit_runs(spark: SparkSession, d: str) -> DataFrame:
+    return R.audit_runs(read_table(spark, d, "scrape_runs"), _raw(spark, d))
+
+
 # Cleaning -------------------------------------------------------------------
 
 
@@ -388,6 +396,21 @@ def replace_prices(spark: SparkSession, d: str) -> DataFrame:
     return result.rows
 
 
+def merge_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Point a table at price_history, then merge the cleaned batch into it."""
+    work = new_work_dir(spark, "merge")
+    name = "prices_" + work.rsplit("-", 1)[-1]
+    ST.create_table(spark, name, table_path(d, "price_history"), ST.PRICE_SCHEMA)
+    return ST.merge_prices(spark, C.clean_prices(_raw(spark, d)), name, RUN_TIME, f"{work}/versions").rows
+
+
+def screen_prices(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "screen")
+    suffix = work.rsplit("-", 1)[-1]
+    result = J.screen_prices(spark, _clean(spark, d), f"clean_{suffix}", f"quarantine_{suffix}", work)
+    return result.rows.select("seq", "date", "commodity", "price", "year_median", "suspect")
+
+
 def run_cleaning(spark: SparkSession, d: str) -> DataFrame:
     return J.run_cleaning(spark, _raw(spark, d), new_work_dir(spark, "cleaning"), RUN_TIME)
 

@@ -10,16 +10,16 @@ Dropping a table removes its catalog entry only; data folders are kept.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.operators.loading import assign_ids, next_id, split_rejects, stored_rows
+from pricelab.operators.loading import assign_ids, merge_rows, next_id, split_rejects, stored_rows
 from pricelab.schema import PRICE_SCHEMA, RUN_SCHEMA
 from pricelab.session import checkpointed
+from pricelab.sources.versions import latest_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +101,19 @@ def append_prices(spark: SparkSession, batch: DataFrame, table: str, load_time:
     return LoadResult(True, rows, rejects, counts)
 
 
+def _replace(spark: SparkSession, rows: DataFrame, table: str, versions_folder: str) -> DataFrame:
+    """Commit ``rows`` as the newest version in the folder, then point the table at it."""
+
+    def write(target: str) -> None:
+        rows.write.parquet(target)
+        if spark.read.schema(PRICE_SCHEMA).parquet(target).isEmpty():
+            raise ValueError("no accepted rows")
+
+    target = publish(spark, versions_folder, write)
+    _point_at(spark, table, target)
+    return spark.read.schema(PRICE_SCHEMA).parquet(target)
+
+
 def replace_prices(
     spark: SparkSession, batch: DataFrame, table: str, load_time: datetime, versions_folder: str
 ) -> LoadResult:
@@ -112,30 +125,56 @@ def replace_prices(
     """
     accepted, rejects = split_rejects(batch)
     old = spark.table(table)
-    target = f"{versions_folder.rstrip('/')}/v-{uuid.uuid4().hex}"
     try:
-        stored_rows(assign_ids(accepted, 1, load_time)).write.mode("errorifexists").parquet(target)
-        new = spark.read.schema(PRICE_SCHEMA).parquet(target)
-        n = new.count()
-        if n == 0:
-            log.warning("replace %s: nothing to store, table kept", table)
-            return LoadResult(False, old, rejects, {}, "no accepted rows")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-        spark.catalog.refreshTable(table)
+        new = _replace(spark, stored_rows(assign_ids(accepted, 1, load_time)), table, versions_folder)
     except Exception as exc:  # the old table stays in place
         log.error("replace %s failed: %s", table, exc)
         return LoadResult(False, old, rejects, {}, str(exc))
-    return LoadResult(True, new, rejects, {"stored": n})
+    return LoadResult(True, new, rejects, {"stored": new.count()})
+
+
+def merge_prices(
+    spark: SparkSession, batch: DataFrame, table: str, load_time: datetime, versions_folder: str
+) -> LoadResult:
+    """Merge accepted clean rows into the table: revised dates update, new ones
+    join, the rest stays, repeated rows go (see ``merge_rows``). The table is
+    replaced in one step, or left as it was if anything fails."""
+    accepted, rejects = split_rejects(batch)
+    old = spark.table(table)
+    try:
+        rows, counts = merge_rows(old, accepted, load_time)
+        new = _replace(spark, rows, table, versions_folder)
+    except Exception as exc:  # the old table stays in place
+        log.error("merge into %s failed: %s", table, exc)
+        return LoadResult(False, old, rejects, {}, str(exc))
+    log.info("merge into %s: %s", table, counts)
+    return LoadResult(True, new, rejects, counts)
+
+
+def open_prices(spark: SparkSession, table: str, versions_folder: str) -> DataFrame:
+    """The price table kept in ``versions_folder``, registered as ``table``.
+
+    A new process finds in it what earlier ones loaded; it is empty before the
+    first load."""
+    location = latest_version(spark, versions_folder) or f"{versions_folder.rstrip('/')}/empty"
+    if spark.catalog.tableExists(table):
+        _point_at(spark, table, location)
+    else:
+        create_table(spark, table, location, PRICE_SCHEMA)
+    return spark.table(table)
+
+
+def _point_at(spark: SparkSession, table: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, table: str, versions_folder: str) -> str:
     """Write ``df`` to a new folder and point ``table`` at it (creating the
     table if absent). Returns the new folder. On failure the table is untouched."""
-    target = f"{versions_folder.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
+    target = publish(spark, versions_folder, lambda path: df.write.parquet(path))
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-        spark.catalog.refreshTable(table)
+        _point_at(spark, table, target)
     else:
         create_table(spark, table, target, df.schema)
     return target

@@ -66,6 +66,11 @@ CASES = {
     "stale_sources": A.STALE_SOURCES_SQL,
     "monthly_returns": A.MONTHLY_RETURNS_SQL,
     "price_revisions": C.PRICE_REVISIONS_SQL,
+    "series_gaps": A.SERIES_GAPS_SQL,
+    "category_index": A.CATEGORY_INDEX_SQL,
+    "audit_runs": R.AUDIT_RUNS_SQL.format(valid=C.DROP_NONPOSITIVE_PRICES_SQL + " AND d IS NOT NULL", clean=C.CLEAN_PRICES_SQL),
+    "merge_prices": L.MERGE_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
+    "screen_prices": A.SCREEN_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
 }
 
 
