@@ -212,7 +212,11 @@ def shortest_number(c: Column | str) -> Column:
     )
     left = F.when(exponent < 0, F.lit("0")).otherwise(left)
     plain = F.concat(F.when(value < 0, F.lit("-")).otherwise(F.lit("")), left, F.when(right != "", F.concat(F.lit("."), right)).otherwise(F.lit("")))
-    return F.when(F.abs(value) < F.lit(float("inf")), plain).otherwise(c)
+    size = F.abs(value)
+    # Between these bounds the double's own text has no exponent; most prices end here.
+    usual = (size >= 1e-3) & (size < 1e7)
+    own = F.regexp_replace(value.cast("string"), r"\.0$", "")
+    return F.when(usual, own).when(size < float("inf"), plain).otherwise(c)
 
 
 def is_numeric_type(dtype) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pricelab.functions.scalar import round4, round_half_up
-from pricelab.operators.frames import asc_last, merge_one_row
+from pricelab.operators.frames import asc_last, merge_one_row, with_previous
 from pricelab.schema import DEFAULT_SELECTION
 
 SERIES_KEYS = ("category", "commodity", "unit")
@@ -554,28 +554,11 @@ def price_changes(prices: DataFrame) -> DataFrame:
     """Each observation with the previous one of the same commodity (order:
     date, then id) and the change from it, absolute and in percent.
 
-    Rows are ranked within (commodity, year), a bounded group; the previous
-    row of a year's first observation is the last row of the commodity's
-    latest earlier year, found in the small table of per-year last rows.
+    A long series spreads over tasks; see ``with_previous``.
     """
-    base = prices.where(F.col("commodity").isNotNull() & F.col("date").isNotNull()).select(
-        "id", "commodity", "date", "price", F.year("date").alias("_y")
-    )
-    in_year = Window.partitionBy("commodity", "_y").orderBy("date", "id")
-    ranked = base.withColumn("_r", F.row_number().over(in_year)).withColumn(
-        "_prev", F.lag(F.struct("date", "price")).over(in_year)
-    )
-    last = base.groupBy("commodity", "_y").agg(F.max(F.struct("date", "id", "price")).alias("_last"))
-    years = Window.partitionBy("commodity").orderBy("_y")
-    bridge = last.select(
-        "commodity",
-        "_y",
-        F.lag(F.struct(F.col("_last.date").alias("date"), F.col("_last.price").alias("price"))).over(years).alias("_carry"),
-    )
-    joined = ranked.join(bridge, ["commodity", "_y"], "left")
-    prev = F.when(F.col("_r") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    out = joined.select(
-        "id", "commodity", "date", "price", prev["date"].alias("prev_date"), prev["price"].alias("prev_price")
+    base = prices.where(F.col("commodity").isNotNull() & F.col("date").isNotNull()).select("id", "commodity", "date", "price")
+    out = with_previous(base, ["commodity"], ["date", "id"], ["date", "price"]).select(
+        "id", "commodity", "date", "price", F.col("_previous.date").alias("prev_date"), F.col("_previous.price").alias("prev_price")
     )
     change = F.col("price") - F.col("prev_price")
     return out.select(

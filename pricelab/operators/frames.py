@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricelab.session import checkpoint_root
+from pricelab.session import checkpointed
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -49,19 +49,52 @@ def consecutive_index(
     """Number rows start, start + 1, ... in a total order.
 
     The rows are range-partitioned and sorted, so a frequent key spreads over
-    tasks by the columns behind it. They are checkpointed with their place in
-    their task: range bounds come from sampling, and a second evaluation could
-    split the rows differently. What the tasks before a row hold is added from
-    one count for each task.
+    tasks by the columns behind it.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return number_in_place(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name, start)
+
+
+def number_in_place(df: DataFrame, name: str = "index", start: int = 1) -> DataFrame:
+    """Number rows start, start + 1, ... in the order in which they lie.
+
+    They are checkpointed with their place in their task: a second evaluation
+    could split them differently. What the tasks before a row hold is added
+    from one count for each task.
+    """
+    ordered = _placed(df)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.col("_before") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(start)
-    return ordered.join(F.broadcast(offsets), "_part").withColumn(name, place.cast("long")).drop("_mid", "_part", "_before")
+    place = F.col("_before") + F.col("_place") + F.lit(start)
+    return ordered.join(F.broadcast(offsets), "_part").withColumn(name, place.cast("long")).drop("_place", "_part", "_before")
+
+
+def _placed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, with each row's task (``_part``) and place in it from 0 (``_place``)."""
+    kept = checkpointed(df.withColumn("_mid", F.monotonically_increasing_id()))
+    places = {"_part": F.shiftright("_mid", _LOCAL_BITS), "_place": F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))}
+    return kept.withColumns(places).drop("_mid")
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add ``_previous``, a struct of ``values`` from the row before with the same ``keys``.
+
+    Rows are range-partitioned by keys and order, so a long series spreads over
+    tasks. Windows run within a task's rows; a task's first row takes the last
+    row of the task before it, from a table of one row for each task.
+    """
+    by = [F.col(c) for c in (*keys, *order)]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = _placed(df.repartitionByRange(n, *by).sortWithinPartitions(*by))
+    own = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)], F.struct(*values).alias("value"))
+    ends = rows.groupBy("_part").agg(F.max_by(own, "_place").alias("_end"))
+    carried = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_carry"))
+    before = F.lag(own).over(Window.partitionBy("_part").orderBy("_place"))
+    rows = rows.withColumn("_before", before).join(F.broadcast(carried), "_part")
+    rows = rows.withColumn("_before", F.when(F.col("_place") == 0, F.col("_carry")).otherwise(F.col("_before")))
+    same = F.lit(True)
+    for i, c in enumerate(keys):
+        same = same & F.col(f"_before.k{i}").eqNullSafe(F.col(c))
+    previous = F.when(same, F.col("_before.value")).alias("_previous")
+    return rows.select(*df.columns, previous)

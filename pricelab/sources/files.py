@@ -9,16 +9,18 @@ YYYY-MM-DD and times as ISO text with microseconds only when non-zero.
 
 from __future__ import annotations
 
+import itertools
 import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from pricelab.functions.scalar import iso_date, iso_timestamp, shortest_number, time_literal
 from pricelab.operators.clean import normalize_columns, select_clean_columns
-from pricelab.operators.frames import asc_last, consecutive_index
+from pricelab.operators.frames import asc_last, number_in_place
 from pricelab.schema import (
     CLEAN_SCHEMA,
     EXPORT_COLUMNS,
@@ -125,14 +127,27 @@ def _in_file_order(clean: DataFrame, presorted: bool) -> DataFrame:
     return clean.orderBy(*asc_last(*order))
 
 
+def _write_beside(df: DataFrame, path: str) -> str:
+    """Write CSV to ``path``, or where that exists to path_2, path_3, ...; returns the folder."""
+    target = path
+    for n in itertools.count(2):
+        try:
+            write_csv(df, target, bom=True)
+            return target
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            target = f"{path}_{n}"
+
+
 def write_clean_csv(clean: DataFrame, folder: str, run_time: datetime, presorted: bool = False) -> dict[str, str]:
     """Write clean rows (ordered by category, commodity, date) twice: under a
-    folder stamped yyyyMMdd_HHmmss and under a replaced ``latest`` folder.
+    folder stamped yyyyMMdd_HHmmss and under a replaced ``latest`` folder. A
+    rerun with the same time puts its stamped copy beside the earlier one.
     ``presorted`` says the rows are already range-partitioned in that order."""
     rows = select_clean_columns(_in_file_order(clean, presorted))
-    stamped = f"{folder}/{run_time.strftime('%Y%m%d_%H%M%S')}"
     latest = f"{folder}/latest"
-    write_csv(rows, stamped, bom=True)
+    stamped = _write_beside(rows, f"{folder}/{run_time.strftime('%Y%m%d_%H%M%S')}")
     publish(rows.sparkSession, latest, lambda target: write_csv(rows, target, bom=True))
     return {"stamped": stamped, "latest": latest}
 
@@ -219,9 +234,7 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     records = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
     columns = [(F.coalesce(name, native) if native != name else F.col(name)).alias(name) for native, name in english.items()]
-    rows = records.select(F.monotonically_increasing_id().alias("_at"), *columns)
-    rows = rows.withColumn("price", shortest_number("price"))
-    numbered = consecutive_index(rows, [F.col("_at").asc()], name="seq")
+    numbered = number_in_place(records.select(columns).withColumn("price", shortest_number("price")), name="seq")
     return numbered.select("seq", "date", "commodity", "price", "unit", "category", "source", "scraped_at")
 
 

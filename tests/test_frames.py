@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row
+from pricelab.operators.frames import asc_last, consecutive_index, merge_one_row, with_previous
 
 
 def test_consecutive_index_is_a_permutation_in_order(spark):
@@ -33,3 +33,13 @@ def test_a_frequent_key_spreads_over_tasks(spark):
     most = out.where("s = 'gold'").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert most < 6000
     assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+
+
+def test_previous_rows_across_tasks(spark):
+    rows = [(None if i % 50 == 0 else "many" if i % 3 else str(i % 7), i * 7919 % 4001) for i in range(4001)]
+    found = with_previous(spark.createDataFrame(rows, "k string, v int"), ["k"], ["v"], ["v"]).collect()
+    want, last = {}, {}
+    for k, v in sorted(rows, key=lambda r: r[1]):
+        want[k, v] = last.get(k)
+        last[k] = v
+    assert {(r.k, r.v): r._previous and r._previous.v for r in found} == want

@@ -2,6 +2,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from pricelab.operators.clean import clean_prices
 from pricelab.operators.runs import record_run
 from pricelab.plans import jobs as J
@@ -75,3 +77,34 @@ def test_dashboard_panel_sections(spark, sf01):
     panel = J.dashboard_refresh(read_table(spark, sf01, "price_history")).panel()
     sections = {r.section for r in panel.select("section").distinct().collect()}
     assert sections == {"options", "kpis", "latest_year_means", "matrix", "correlation", "detail", "series"}
+
+
+def test_a_malformed_snapshot_keeps_the_table(spark, tmp_path):
+    # Snapshots made up for the test.
+    good, torn, unusable = (tmp_path / f"{n}.json" for n in ("good", "torn", "unusable"))
+    good.write_text('[{"date": "2024-01-01", "matiere": "gold", "prix": 2, "categorie": "metals"}]')
+    torn.write_text('[{"date": "2024-01-01", "matiere": "gold", "prix": 3, "categorie": "metals"}, {"date": ')
+    unusable.write_text('[{"date": "2024-01-01", "matiere": "gold", "prix": 3}]')
+    store = str(tmp_path / "store")
+    assert J.load_snapshot(spark, str(good), "t_load", store, T).counts == {"stored": 1}
+    for path in (torn, unusable):
+        with pytest.raises(Exception):
+            J.load_snapshot(spark, str(path), "t_load", store, T)
+        assert [r.price for r in ST.open_prices(spark, "t_load", store).collect()] == [2.0]
+    ST.drop_tables(spark, "t_load")
+
+
+def test_screening_splits_all_rows(spark, tmp_path):
+    rows = [(i, 1, f"2024-01-{i:02d}", name, str(p), "u", "metals", "s", None) for i, name, p in [(1, "tin", 5), (2, "tin", 500), (3, "tin", 6), (4, None, 900), (5, "tin", 50), (6, "tin", 5.1)]]
+    clean = clean_prices(spark.createDataFrame(rows, RAW_SCHEMA))
+    result = J.screen_prices(spark, clean, "t_fit", "t_odd", str(tmp_path))
+    assert result.counts == {"published": 5, "quarantined": 1}
+    assert [(r.seq, r.year_median) for r in spark.table("t_odd").collect()] == [(2, 6.0)]
+    assert spark.table("t_fit").columns == clean.columns and spark.table("t_fit").count() == 5
+    ST.drop_tables(spark, "t_fit", "t_odd")
+
+
+def test_cleaning_again_at_the_same_time_keeps_both_copies(spark, odd, tmp_path):
+    clean = clean_prices(read_table(spark, odd, "raw_prices").limit(50))
+    first, second = (IO.write_clean_csv(clean, str(tmp_path), T)["stamped"] for _ in range(2))
+    assert first != second and IO.read_clean_csv(spark, first).count() == IO.read_clean_csv(spark, second).count()

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pricelab.operators.clean import clean_prices
 from pricelab.schema import PRICE_SCHEMA, RAW_SCHEMA
 from pricelab.session import read_table
@@ -49,3 +51,24 @@ def test_create_scan_drop(spark, sf01, tmp_path):
     ST.drop_tables(spark, "t_p", "t_r")
     ST.drop_tables(spark, "t_p", "t_r")
     assert not spark.catalog.tableExists("t_p")
+
+
+def test_merge_updates_adds_and_removes_repeats(spark, tmp_path):
+    day = lambda n: dt.date(2024, 1, n)
+    early = dt.datetime(2025, 1, 1)
+    stored = [
+        (i, day(n), 2024, 1, name, "metals", "USD", price, "s", None, early)
+        for i, n, name, price in [(3, 1, "gold", 5.0), (7, 1, "gold", 6.0), (5, 4, "copper", 9.0), (4, 9, "tin", 8.0)]
+    ]
+    spark.createDataFrame(stored, PRICE_SCHEMA).write.parquet(str(tmp_path / "prices"))
+    ST.create_table(spark, "t_merge", str(tmp_path / "prices"), PRICE_SCHEMA)
+    result = ST.merge_prices(spark, batch(spark), "t_merge", L, str(tmp_path / "v"))
+    assert result.counts == {"new": 0, "updated": 2, "removed": 1} and result.rejects.count() == 2
+    rows = {r.id: (r.commodity, r.price, r.created_at) for r in spark.table("t_merge").collect()}
+    assert rows == {7: ("gold", 1.0, L), 5: ("copper", 4.0, L), 4: ("tin", 8.0, early)}
+    later = batch(spark).withColumn("date", F.date_add("date", 30))
+    assert ST.merge_prices(spark, later, "t_merge", L, str(tmp_path / "v")).counts == {"new": 2, "updated": 0, "removed": 0}
+    assert {r.id for r in spark.table("t_merge").where("date > '2024-01-20'").collect()} == {8, 9}
+    failed = ST.merge_prices(spark, batch(spark).drop("price").withColumn("price", F.expr("double(raise_error('lost'))")), "t_merge", L, str(tmp_path / "v"))
+    assert not failed.ok and spark.table("t_merge").count() == 5
+    ST.drop_tables(spark, "t_merge")
