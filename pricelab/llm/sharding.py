@@ -1,22 +1,24 @@
 """Even shards that keep linked documents together: balanced label propagation.
 
-Every document starts in a shard drawn from its id. In each round, documents
-move to the shard that most of the documents linked to them are in, as far as
-that shard has room. Documents without links fill up what is left, so that
-shards differ by one row at most.
+Every document starts in a shard drawn from its id. Linked documents then move
+to the shard that most of their group is in. All of a group see the same votes,
+so one round unites it. Larger groups choose first; those that their shard has
+no room for go to another one that has. Documents without links fill up what is
+left, so that shards differ by one row at most.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.llm.common import body, materialize
 
-SHARDS, ROUNDS = 8, 8
-# Moves are admitted by bins of whole groups, and of documents within a group.
-GROUP_BINS, ROW_BINS = 256, 16
+SHARDS = 8
+LARGE_SHARE = 1000  # a group with more than this fraction of all rows is large
 
 
 def _numbered(df: DataFrame, name: str, *order: str) -> DataFrame:
@@ -40,56 +42,92 @@ def _pick(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)).cast("bigint") for v in values]), (index + 1).cast("int"))
 
 
-def assign_shards(members: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def _plan(classes: list[tuple[int, int, int, int]], quota: np.ndarray) -> tuple[list, list]:
+    """Where groups go, given (size, wished shard, first place, count) of those that are alike.
+
+    Returns ranges of places with the shard that takes them whole, as (size, first,
+    end, shard), and the groups to split, as (size, place, [(shard, rows), ...])."""
+    room, whole, split, late = quota.copy(), [], [], []
+
+    def tightest(size: int) -> int:
+        return int(np.where(room >= size, room, quota.max() + 1).argmin())
+
+    def parts(size: int, fit: bool) -> list[tuple[int, int]]:
+        found = []
+        while size:
+            shard = tightest(size) if fit and size <= room.max() else int(room.argmax())
+            rows = min(size, int(room[shard]))
+            room[shard] -= rows
+            size -= rows
+            found.append((shard, rows))
+        return found
+
+    for size, alike in groupby(sorted(classes, reverse=True), lambda c: c[0]):
+        refused = []
+        for _, wish, first, count in alike:
+            if size > quota.max():
+                split += [(size, place, parts(size, True)) for place in range(first, first + count)]
+                continue
+            stay = min(count, int(room[wish]) // size)
+            room[wish] -= stay * size
+            whole.append((size, first, first + stay, wish))
+            refused.append((first + stay, count - stay))
+        for first, count in refused:
+            while count and size <= room.max():
+                shard = tightest(size)
+                taken = min(count, int(room[shard]) // size)
+                room[shard] -= taken * size
+                whole.append((size, first, first + taken, shard))
+                first, count = first + taken, count - taken
+            late += [(size, place) for place in range(first, first + count)]
+    split += [(size, place, parts(size, False)) for size, place in late]
+    return [w for w in whole if w[1] < w[2]], split
+
+
+def assign_shards(members: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``members`` with shard (0 to ``shards`` - 1) and slot (0, 1, ... in each shard).
 
     Rows that share ``link`` are linked; null links nothing. ``key`` is an integer
-    that spreads rows evenly. Shards differ by one row at most. Groups that don't
-    fit into one shard are split over as few as the rounds can manage. An empty
-    table gives no rows.
+    that spreads rows evenly. Shards differ by one row at most. A group larger than
+    a shard is split over as few as hold it. Of all others, fewer than ``shards``
+    groups are split: those that no shard has room for once larger ones are placed.
+    An empty table gives no rows.
     """
-    sizes = members.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
-    state = materialize(members.where("link is not null").join(sizes, "link", "left_semi").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")), "linked")
-    rest = members.join(sizes.withColumnRenamed("link", "_link"), F.col("link") == F.col("_link"), "left_anti")
-    total = members.count()
+    spark, total = members.sparkSession, members.count()
     quota = np.array([total // shards + (s < total % shards) for s in range(shards)])
-
-    binned = F.pmod(F.xxhash64("link"), F.lit(GROUP_BINS)) * ROW_BINS + F.pmod(F.xxhash64("key", "link"), F.lit(ROW_BINS))
-    for _ in range(rounds):
-        held = np.zeros(shards, np.int64)
-        for row in state.groupBy("shard").count().collect():
-            held[row.shard] = row["count"]
-        room = quota - held
-        is_open = _pick(room > 0, F.col("shard")) == 1
-        # The linked shard with most of a group, among those that have room.
-        votes = state.where(is_open).groupBy("link", "shard").agg(F.count("*").alias("n"))
-        choice = votes.groupBy("link").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("wish"))
-        asked = materialize(state.where(is_open).join(choice, "link").withColumn("bin", binned), "wishes")
-        moves = asked.where("wish != shard").groupBy("wish", "bin").count().orderBy("wish", "bin").toPandas()
-        if moves.empty:
-            break
-        moves["sum"] = moves.groupby("wish")["count"].cumsum()
-        late = moves[moves["sum"] > room[moves.wish]].groupby("wish").bin.min()
-        limit = [late.get(s, GROUP_BINS * ROW_BINS) for s in range(shards)]
-        moved = F.when(F.col("bin") < _pick(limit, F.col("wish")), F.col("wish")).otherwise(F.col("shard"))
-        state = materialize(state.where(~is_open).unionByName(asked.withColumn("shard", moved).drop("wish", "bin")), "moved")
-
-    placed = _numbered(state, "place", "shard", "link", "key")
-    first, held = np.zeros(shards, np.int64), np.zeros(shards, np.int64)
-    for row in placed.groupBy("shard").agg(F.min("place").alias("first"), F.count("*").alias("n")).collect():
-        first[row.shard], held[row.shard] = row.first, row.n
-    placed = placed.withColumn("slot", F.col("place") - _pick(first, F.col("shard"))).drop("place")
-    fits = F.col("slot") < _pick(quota, F.col("shard"))
-    over = placed.where(~fits).select(*members.columns)
-
-    # What has no links, or no room, goes where there still is some.
-    filler = _numbered(rest.unionByName(over), "place", "link", "key")
-    kept = np.minimum(held, quota)
-    ends = np.cumsum(quota - kept)
-    shard = sum((F.col("place") >= int(e)).cast("int") for e in ends[:-1]) if shards > 1 else F.lit(0)
-    filler = filler.withColumn("shard", shard)
-    filler = filler.withColumn("slot", F.col("place") - _pick(ends - (quota - kept), F.col("shard")) + _pick(kept, F.col("shard"))).drop("place")
-    return placed.where(fits).unionByName(filler)
+    drawn = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+    votes = members.where("link is not null").groupBy("link", drawn.alias("wish")).agg(F.count("*").alias("n"))
+    groups = votes.groupBy("link").agg(F.sum("n").alias("n"), F.max_by("wish", F.struct("n", -F.col("wish"))).alias("wish")).where("n > 1")
+    groups = _numbered(groups, "place", "n", "wish", "link")
+    alike = groups.groupBy("n", "wish").agg(F.min("place").alias("first"), F.count("*").alias("groups")).collect()
+    whole, split = _plan([tuple(r) for r in alike], quota)
+
+    # Groups to split count as shards below 0 for now, rows without links as one above all.
+    ranges = whole + [(n, place, place + 1, i - len(split)) for i, (n, place, _) in enumerate(split)]
+    ranges = spark.createDataFrame(ranges, "n bigint, _first bigint, _end bigint, shard int")
+    inside = (groups.n == ranges.n) & (groups.place >= ranges._first) & (groups.place < ranges._end)
+    chosen = materialize(groups.join(F.broadcast(ranges), inside).select("link", groups.n, "shard"), "groups")
+    # Large groups are few; sent to all tasks, they don't gather their rows in one.
+    is_large = F.col("n") * LARGE_SHARE > total
+    large, small = (F.broadcast(chosen.where(is_large).drop("n")), chosen.where(~is_large).drop("n"))
+    others = members.where("link is not null").join(large, "link", "left_anti").join(small, "link", "left")
+    rows = members.join(large, "link").unionByName(others).unionByName(members.where("link is null").withColumn("shard", F.lit(None).cast("int")))
+    rows = materialize(rows.withColumn("shard", F.coalesce("shard", F.lit(shards))), "wishes")
+
+    # Split groups take their parts in order; rows without links fill up what is left.
+    parts = [part for _, _, own in split for part in own]
+    used = np.zeros(shards, np.int64)
+    for shard, count in [*parts, *((s, n * (end - first)) for n, first, end, s in whole)]:
+        used[shard] += count
+    parts += enumerate((quota - used).tolist())
+    is_placed = F.col("shard").between(0, shards - 1)
+    filler = _numbered(rows.where(~is_placed), "place", "shard", "link", "key")
+    ends = np.cumsum([count for _, count in parts])[:-1]
+    part = sum(((F.col("place") >= int(e)).cast("int") for e in ends), F.lit(0))
+    filler = filler.withColumn("shard", _pick([s for s, _ in parts], part).cast("int")).drop("place")
+
+    placed = _numbered(rows.where(is_placed).unionByName(filler), "place", "shard", "link", "key")
+    return placed.withColumn("slot", F.col("place") - _pick(np.cumsum(quota) - quota, F.col("shard"))).drop("place")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

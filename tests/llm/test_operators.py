@@ -126,6 +126,38 @@ def test_a_group_larger_than_a_shard_is_split_evenly(spark):
     assert set(Counter(r.shard for r in rows).values()) == {10}
 
 
+@pytest.mark.parametrize("sizes, most", [([2] * 40, 1), ([30] + [2] * 20 + [1] * 10, 3), ([10] * 7 + [5, 3, 2], 1), ([15, 15] + [10] * 5, 2)])
+def test_groups_that_fit_stay_whole(spark, sizes, most):
+    rows = sharding.shard_documents(frame(spark, [f"text {i}" for i, n in enumerate(sizes) for _ in range(n)][:-2]), 8).where("doc_id is not null").collect()
+    name = [i for i, n in enumerate(sizes) for _ in range(n)]
+    places = defaultdict(set)
+    for r in rows:
+        places[name[r.doc_id]].add(r.shard)
+    assert all(len(places[i]) <= (most if n > 10 else 1) for i, n in enumerate(sizes) if i in places)
+    assert set(Counter(r.shard for r in rows).values()) <= {8, 9, 10}
+
+
+def test_few_groups_are_split_when_room_is_tight():
+    rnd = random.Random(4)
+    for _ in range(200):
+        classes, place = [], 0
+        for size in sorted(rnd.sample(range(2, 60), 5)):
+            for wish in range(8):
+                classes.append((size, wish, place, count := rnd.randint(1, 9)))
+                place += count
+        total = sum(c[0] * c[3] for c in classes)
+        quota = np.array([total // 8 + (s < total % 8) for s in range(8)])
+        whole, split = sharding._plan(classes, quota)
+        used = Counter()
+        for size, first, end, shard in whole:
+            used[shard] += size * (end - first)
+        for size, _, parts in split:
+            assert sum(n for _, n in parts) == size
+            used.update(dict(parts))
+        assert [used[s] for s in range(8)] == quota.tolist() and len(split) < 8
+        assert sorted([p for _, a, b, _ in whole for p in range(a, b)] + [p for _, p, _ in split]) == list(range(place))
+
+
 def test_mix(spark, docs, no_docs):
     big = frame(spark, ["w " * (i % 40) for i in range(3000)], source=lambda i: None if i % 50 == 0 else f"s{i % 3}")
     rows = mixing.mix_sources(big).collect()
