@@ -26,8 +26,54 @@ SAMPLE_DOCS = 128  # of each language, which this text comes from
 SEGMENT = 1024  # parsed side by side; costs one phrase more at most for each
 
 
-def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
-    """The transitions of a suffix automaton as a table of state by symbol, -1 for none."""
+class Transitions:
+    """A sparse table of state by symbol: ``table[state, symbol]`` is the next state, -1 for none.
+
+    The rows of all states lie over one another in one array, each moved by its
+    ``base`` to where its entries meet free cells; ``owner`` tells whose a cell is.
+    It takes memory for the transitions that exist, however many symbols there are.
+    """
+
+    def __init__(self, base: np.ndarray, owner: np.ndarray, target: np.ndarray):
+        self.base, self.owner, self.target = base, owner, target
+
+    def __getitem__(self, at: tuple) -> np.ndarray:
+        state, symbol = at
+        cell = self.base[state] + symbol
+        return np.where(self.owner[cell] == state, self.target[cell], -1)
+
+    @classmethod
+    def packed(cls, step: list[dict[int, int]], symbols: int) -> Transitions:
+        """The table of each state's transitions, given as {symbol: next state}."""
+        size = 2 * sum(map(len, step)) + symbols
+        base = np.zeros(len(step), np.int32)
+        owner, target = np.full((2, size + symbols), -1, np.int32)
+        rng = np.random.default_rng(0)
+        # States with many transitions are placed while most cells are free.
+        for state in sorted((i for i, out in enumerate(step) if len(out) > 1), key=lambda i: -len(step[i])):
+            own = np.fromiter(step[state], np.int64)
+            while (owner[own + (at := int(rng.integers(size - symbols + 1)))] >= 0).any():
+                pass
+            base[state], owner[own + at], target[own + at] = at, state, list(step[state].values())
+        single = np.array([(i, *next(iter(out.items()))) for i, out in enumerate(step) if len(out) == 1], np.int64).reshape(-1, 3)
+        free = symbols + np.flatnonzero(owner[symbols:size] < 0)[: len(single)]
+        base[single[:, 0]], owner[free], target[free] = free - single[:, 1], single[:, 0], single[:, 2]
+        return cls(base, owner, target)
+
+    @classmethod
+    def joined(cls, tables: list[Transitions], first: np.ndarray) -> Transitions:
+        """One table for all, where the states of each count from its ``first``."""
+        cells = np.cumsum([0, *(len(t.owner) for t in tables)])
+        moved = lambda states, by: np.where(states < 0, -1, states + by).astype(np.int32)
+        return cls(
+            np.concatenate([t.base + c for t, c in zip(tables, cells)]),
+            np.concatenate([moved(t.owner, f) for t, f in zip(tables, first)]),
+            np.concatenate([moved(t.target, f) for t, f in zip(tables, first)]),
+        )
+
+
+def suffix_automaton(text: list[int], symbols: int) -> Transitions:
+    """The transitions of a suffix automaton of a text of symbols below ``symbols``."""
     step, link, length, last = [{}], [-1], [0], 0
     for symbol in text:
         new = len(step)
@@ -52,11 +98,7 @@ def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
                     at = link[at]
                 link[target] = link[new] = copy
         last = new
-    table = np.full((len(step), symbols), -1, np.int32)
-    for state, out in enumerate(step):
-        for symbol, target in out.items():
-            table[state, symbol] = target
-    return table
+    return Transitions.packed(step, symbols)
 
 
 class LanguageModel:
@@ -69,16 +111,14 @@ class LanguageModel:
             own = [" ".join("".join(c if c.isalpha() else " " for c in t.lower()).split()) for t in sample.text[sample.label == language]]
             share = reference_chars // max(1, len(own)) + 1
             texts[language] = " ".join(t[:share] for t in own)[:reference_chars]
-        letters = sorted({c for t in texts.values() for c in t} | {" "})[:250]
-        # Symbol 0 stands for letters that no reference has, 1 and up for those that one has.
-        self.symbol = np.zeros(0x110000, np.uint8)
-        blank = 1 + letters.index(" ")
-        self.symbol[[c for c in range(0x3000) if not chr(c).isalpha()]] = blank
-        for i, c in enumerate(letters):
-            self.symbol[ord(c)] = 1 + i
+        letters = sorted({c for t in texts.values() for c in t} | {" "})
+        # Symbol 0 stands for letters that no reference has; each of the others has its own.
+        self.symbol = np.zeros(0x110000, np.int32)
+        self.symbol[[c for c in range(0x110000) if not chr(c).isalpha()]] = 1 + letters.index(" ")
+        self.symbol[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         tables = [suffix_automaton(self.symbol[[ord(c) for c in texts[x]]].tolist(), len(letters) + 1) for x in self.languages]
-        self.root = np.cumsum([0, *map(len, tables)])[:-1].astype(np.int32)
-        self.table = np.concatenate([np.where(t < 0, -1, t + r) for t, r in zip(tables, self.root)]) if tables else np.zeros((0, 1), np.int32)
+        self.root = np.cumsum([0, *(len(t.base) for t in tables)])[:-1].astype(np.int32)
+        self.table = Transitions.joined(tables, self.root) if tables else None
         # A longer reference explains any text a little better; phrases cost their pointer's length.
         self.cost = np.log2([max(2, len(texts[x])) for x in self.languages])
 

@@ -182,6 +182,16 @@ def test_languages(spark, no_docs):
     assert language_id.held_out_languages(no_docs).count() == 0
 
 
+def test_languages_of_many_letters(spark):
+    rnd = random.Random(6)
+    scripts = {"aa": 0x4E00, "bb": 0xAC00, "cc": 0xAC00}  # bb and cc share their 300 letters
+    words = {x: [chr(first + i) + chr(first + rnd.randrange(300)) for i in range(300)] for x, first in scripts.items()}
+    names = [sorted(words)[i % 3] for i in range(240)]
+    made = [" ".join(rnd.choices(words[x], k=80)) + "。" for x in names]
+    rows = language_id.held_out_languages(frame(spark, made, lang=names.__getitem__)).where("held_out and doc_id is not null").collect()
+    assert len(rows) > 30 and all(r.lang_pred == names[r.doc_id] for r in rows)
+
+
 def test_suffix_automaton_accepts_all_substrings_only():
     text = [1, 2, 1, 1, 2, 3, 1, 2, 1]
     table = language_id.suffix_automaton(text, 4)
