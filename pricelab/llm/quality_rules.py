@@ -12,24 +12,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.llm.arrays import covered, slices
 from pricelab.llm.common import body
-from pricelab.llm.samples import labelled
+from pricelab.llm.samples import known_labels
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # What the trees see, and whether a document may only get worse (-1) as it grows.
-# All are shares, so that a long text is judged like its parts.
+# All are shares, so that length alone hardly counts. Only repeat_share grows with it,
+# as more sequences recur by chance; the trees learn from whole texts to allow for that.
 FEATURES = {
     "word_length": 0, "symbols_per_word": -1, "dup_line_share": -1,
     "repeat_share": -1, "exclamations_per_word": -1, "capital_share": 0,
 }
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-SAMPLE_DOCS, SAMPLE_CHARS = 8_000, 20_000
+SAMPLE_DOCS = 8_000
 DEPTH, TREES, BINS = 3, 60, 32
 
 
@@ -143,20 +145,37 @@ class BoostedTrees:
         return feature, threshold, np.clip(value, low[inner:], high[inner:]), leaf
 
 
+def _measured(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
+    """doc_id, label and FEATURES of the whole texts to learn from; the texts aren't collected."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = np.array([statistics(text)[1] for text in batch.column("text").to_pylist()])
+            columns = [pa.array(np.ascontiguousarray(c)) for c in found.T]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *columns], ["doc_id", "label", *FEATURES])
+
+    chosen = known_labels(docs, labels, "quality", F.lit(True), SAMPLE_DOCS)
+    texts = docs.select("doc_id", body().alias("text")).join(F.broadcast(chosen), "doc_id")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, label double, {', '.join(f'{f} double' for f in FEATURES)}"
+    found = texts.select("doc_id", F.col("label").cast("double"), "text").mapInArrow(measure, schema).toPandas()
+    return found.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Statistics and verdict for every whole text.
 
     ``base_failed`` marks texts of fewer than MIN_WORDS words and those with over
     MAX_REPEAT_PERCENT percent of their words in repeated 3-word sequences. Other
-    documents are ``kept`` if the trees, fitted to ``labels.quality`` on at most
-    SAMPLE_DOCS documents, score them ``threshold`` or more. Without labels only
-    the fixed limits count. A null text has no words. One row for each row of
+    documents are ``kept`` if the trees, fitted to ``labels.quality`` on the
+    whole texts of at most SAMPLE_DOCS documents, score them ``threshold`` or more.
+    Without labels only the fixed limits count. A null text has no words. One row for each row of
     ``docs``: doc_id, the COUNTS, base_failed, kept and score.
     """
-    sample = labelled(docs, labels, "quality", F.lit(True), SAMPLE_DOCS, SAMPLE_CHARS)
+    sample = _measured(docs, labels)
     trees = BoostedTrees(list(FEATURES.values()))
     if len(sample):
-        trees.fit(np.array([statistics(t)[1] for t in sample.text]), sample.label.to_numpy(float))
+        trees.fit(sample[list(FEATURES)].to_numpy(), sample.label.to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 Fitting happens where the job is started, so a sample has fixed bounds: a
 number of documents, chosen by a hash of doc_id and thus the same in every run,
-and a number of characters of each.
+and, where their text is collected, a number of characters of each.
 """
 
 from __future__ import annotations
@@ -24,11 +24,16 @@ def _texts(docs: DataFrame, chosen: DataFrame, chars: int) -> pd.DataFrame:
     return picked.toPandas().drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, chars: int) -> pd.DataFrame:
-    """At most ``rows`` documents with a 0 or 1 in ``label``, where ``learn`` holds."""
+def known_labels(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> DataFrame:
+    """doc_id and label of at most ``rows`` documents with a 0 or 1 in ``label``, where ``learn`` holds."""
     known = labels.where(F.col(label).isin(0, 1) & learn).select("doc_id", F.col(label).alias("label"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    return _texts(docs.select("doc_id", "text"), known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows), chars)
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, chars: int) -> pd.DataFrame:
+    """The documents of ``known_labels`` with the first ``chars`` characters of their text."""
+    return _texts(docs.select("doc_id", "text"), known_labels(docs, labels, label, learn, rows), chars)
 
 
 def by_class(docs: DataFrame, label: str, learn: Column, rows: int, chars: int) -> pd.DataFrame:

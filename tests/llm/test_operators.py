@@ -220,6 +220,15 @@ def test_rule_counts(docs, no_docs):
     assert quality_rules.judge_documents(no_docs, labels).count() == 0
 
 
+def test_rules_learn_from_whole_texts(spark):
+    rnd = random.Random(8)
+    plain = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(n))
+    texts = [plain(3000) + (" " + plain(800) if i % 2 else " $$$ &&&" * 400) for i in range(60)]  # they differ after 20,000 characters
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    rows = quality_rules.judge_documents(frame(spark, texts), labels).where("doc_id is not null").collect()
+    assert all(r.kept == (r.doc_id % 2 == 1) and not r.base_failed for r in rows)
+
+
 def test_trees_obey_their_signs():
     rng = np.random.default_rng(0)
     x = rng.random((2000, 2))
