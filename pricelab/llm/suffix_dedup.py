@@ -1,4 +1,4 @@
-"""Repeated passages by sorting suffixes, with a difference cover.
+"""Repeated passages by hashes of suffixes' first bytes, with a difference cover.
 
 A suffix array finds every repeat, but sorting all suffixes of a corpus moves
 many times its size. Two observations avoid most of it.
@@ -6,17 +6,18 @@ many times its size. Two observations avoid most of it.
 The positions of a difference cover modulo v are a small part of all, yet for
 any two positions i and j some k < v puts both i + k and j + k into the cover. If
 the corpus repeats L bytes from i at j, it thus repeats the L - v + 1 bytes after
-a cover position of both. So the cover's suffixes are ranked first, and only
+a cover position of both. So the cover's suffixes are compared first, and only
 suffixes close before a tied one can be repeated at all.
 
-Where all tied suffixes of a rank also agree on everything around them, every
-passage there is repeated, whatever its exact start: the cover's ranks settle
-such long ties without sorting the suffixes within. Only the suffixes near an
-end of an agreement are left, and these are sorted by their first L bytes.
+Where all suffixes of a tie also agree on everything around them, every passage
+there is repeated, whatever its exact start: the cover settles such long ties
+without a look at the suffixes within. Only the suffixes near an end of an
+agreement are left, and these are compared by their first L bytes.
 
-Suffixes are compared by 64-bit hashes of the bytes in question. They are sorted
-one bucket of hashes at a time; a chunk of documents sends each hash to its bucket
-once, so a passage that fills the corpus still loads no bucket.
+Suffixes are compared by 64-bit hashes of the bytes in question, for equality
+only: a repeat needs no lexicographic order. The hashes are sorted one bucket at
+a time; a chunk of documents sends each hash to its bucket once, so a passage
+that fills the corpus still loads no bucket.
 """
 
 from __future__ import annotations
