@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelab.llm import bpe, exact_dedup, language_id, mixing, near_dedup, quality_model, quality_rules, sharding, suffix_dedup
+from pricelab.llm import bpe, exact_dedup, language_id, mixing, near_dedup, packing, quality_model, quality_rules, sharding, source_audit, suffix_dedup
 from pricelab.session import read_table
 
 
@@ -53,3 +53,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of each document, encoded and decoded again."""
     return bpe.token_digests(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 4096."""
+    pieces = packing.pack_pieces(packing.token_pieces(read_table(spark, tables_dir, "documents"), with_ids=False))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's words depart from the other sources and from its language."""
+    return source_audit.audit_sources(read_table(spark, tables_dir, "documents"))
