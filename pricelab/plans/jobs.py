@@ -34,7 +34,7 @@ from pricelab.sources.files import (
     write_stats_csv,
 )
 from pricelab.sources.store import LoadResult, open_prices, publish_table, replace_prices
-from pricelab.sources.versions import publish
+from pricelab.sources.versions import replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     for row in summary_rows:
         log.info("category %s: %s commodities, %s rows", row["category"], row["n_commodities"], row["n_rows"])
     summary = spark.createDataFrame(summary_rows, "category string, n_commodities long, n_rows long")
-    publish(spark, f"{out_folder}/category_summary", lambda target: write_csv(summary.coalesce(1), target))
+    replace_folder(spark, f"{out_folder}/category_summary", lambda target: write_csv(summary.coalesce(1), target))
     return clean
 
 
@@ -111,7 +111,7 @@ def run_ingest(
         totals = cov.totals.first()
         log.info("sources: %s", totals.asDict() if totals else {})
         coverage_rows = cov.sources.orderBy("position")
-        publish(spark, f"{out_folder}/coverage", lambda target: write_csv(coverage_rows, target))
+        replace_folder(spark, f"{out_folder}/coverage", lambda target: write_csv(coverage_rows, target))
         raw = as_raw_records(tagged, run_id)
         write_raw_json(raw, f"{out_folder}/raw")
         clean = run_cleaning(spark, raw, out_folder, run_time)

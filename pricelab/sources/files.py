@@ -29,7 +29,7 @@ from pricelab.schema import (
     RAW_SCHEMA,
     STATS_SCHEMA,
 )
-from pricelab.sources.versions import publish, resolve
+from pricelab.sources.versions import replace_folder
 
 # Reference SQL (DuckDB): what the writers' read-backs must equal exactly.
 EXPORT_CSV_SQL = "SELECT id, date, year, month, commodity, category, unit, price, source, scraped_at FROM price_history"
@@ -103,7 +103,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .option("emptyValue", _EMPTY_MARK)
-        .csv(resolve(spark, path))
+        .csv(path)
     )
     return normalize_columns(raw)
 
@@ -148,14 +148,14 @@ def write_clean_csv(clean: DataFrame, folder: str, run_time: datetime, presorted
     rows = select_clean_columns(_in_file_order(clean, presorted))
     latest = f"{folder}/latest"
     stamped = _write_beside(rows, f"{folder}/{run_time.strftime('%Y%m%d_%H%M%S')}")
-    publish(rows.sparkSession, latest, lambda target: write_csv(rows, target, bom=True))
+    replace_folder(rows.sparkSession, latest, lambda target: write_csv(rows, target, bom=True))
     return {"stamped": stamped, "latest": latest}
 
 
 def write_stats_csv(stats: DataFrame, path: str) -> None:
-    """Publish series statistics as CSV with a header as the folder's newest version."""
+    """Write series statistics as CSV with a header, in place of those at ``path``."""
     rows = stats.orderBy(*asc_last("category", "commodity", "unit"))
-    publish(stats.sparkSession, path, lambda target: write_csv(rows, target, bom=True))
+    replace_folder(stats.sparkSession, path, lambda target: write_csv(rows, target, bom=True))
 
 
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -166,9 +166,9 @@ _JSON_WRITE = {"ignoreNullFields": "false"}
 
 
 def write_clean_json(clean: DataFrame, path: str, presorted: bool = False) -> None:
-    """Publish clean rows as JSON Lines (dates as text, nulls written as null)."""
+    """Write clean rows as JSON Lines (dates as text, nulls as null), in place of those at ``path``."""
     rows = _file_text(select_clean_columns(_in_file_order(clean, presorted)))
-    publish(clean.sparkSession, path, lambda target: rows.write.options(**_JSON_WRITE).json(target))
+    replace_folder(clean.sparkSession, path, lambda target: rows.write.options(**_JSON_WRITE).json(target))
 
 
 def read_clean_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -179,7 +179,7 @@ def read_clean_json_lines(spark: SparkSession, path: str) -> DataFrame:
             for f in CLEAN_SCHEMA.fields
         ]
     )
-    return _typed(spark.read.schema(text).json(resolve(spark, path)), CLEAN_SCHEMA)
+    return _typed(spark.read.schema(text).json(path), CLEAN_SCHEMA)
 
 
 def read_clean_json(spark: SparkSession, path: str, load_time: datetime) -> DataFrame:
@@ -206,16 +206,15 @@ def read_clean_json(spark: SparkSession, path: str, load_time: datetime) -> Data
 
 
 def write_raw_json(raw: DataFrame, path: str) -> None:
-    """Publish the raw records as the newest snapshot at ``path`` (JSON Lines,
-    nulls kept); readers of ``path`` see this snapshot from then on."""
+    """Write the raw records as JSON Lines, nulls kept, in place of the snapshot at ``path``."""
     cols = [f.name for f in RAW_SCHEMA.fields if f.name in raw.columns]
     rows = raw.select(cols)
-    publish(raw.sparkSession, path, lambda target: rows.write.options(**_JSON_WRITE).json(target))
+    replace_folder(raw.sparkSession, path, lambda target: rows.write.options(**_JSON_WRITE).json(target))
 
 
 def read_raw_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The newest raw snapshot at ``path``, with the declared all-text schema."""
-    return spark.read.schema(RAW_SCHEMA).json(resolve(spark, path))
+    """The raw snapshot at ``path``, with the declared all-text schema."""
+    return spark.read.schema(RAW_SCHEMA).json(path)
 
 
 _ARRAY_KEYS = ["date", "matiere", "prix", "unite", "categorie", "source", "scraped_at"]

@@ -9,7 +9,7 @@ from pricelab.operators.clean import clean_prices
 from pricelab.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA
 from pricelab.session import read_table
 from pricelab.sources import files as IO
-from pricelab.sources.versions import committed, resolve
+from pricelab.sources.versions import replace_folder
 from tests.helpers import rows_of, same_multiset
 
 T0 = dt.datetime(2026, 4, 15, 6, 0, 0)
@@ -32,17 +32,37 @@ def test_clean_csv_round_trip(spark, tmp_path):
     back = IO.read_clean_csv(spark, paths["latest"])
     assert back.columns == CLEAN_COLUMNS
     assert same_multiset(rows_of(back.toPandas(), CLEAN_COLUMNS), rows_of(df.toPandas(), CLEAN_COLUMNS))
-    latest = resolve(spark, paths["latest"])
-    assert latest != paths["latest"]  # a committed version inside the latest folder
-    first = open(sorted(glob.glob(latest + "/part-*.csv"))[0], encoding="utf-8").read()
+    first = open(sorted(glob.glob(paths["latest"] + "/part-*.csv"))[0], encoding="utf-8").read()
     assert first.startswith("\ufeffdate,")
     assert IO.read_clean_csv(spark, paths["stamped"]).count() == 3
 
 
+def test_a_plain_read_finds_the_newest_files(spark, tmp_path):
+    df = tricky_clean(spark)
+    for rows in (df, df.where("date = '2024-01-05'")):
+        IO.write_clean_csv(rows, str(tmp_path / "csv"), T0)
+        IO.write_stats_csv(series_stats(rows), str(tmp_path / "stats"))
+        IO.write_clean_json(rows, str(tmp_path / "json"))
+        IO.write_raw_json(rows, str(tmp_path / "raw"))
+    assert spark.read.option("header", True).csv(str(tmp_path / "csv" / "latest")).count() == 1
+    assert spark.read.option("header", True).csv(str(tmp_path / "stats")).count() == 1
+    assert spark.read.json(str(tmp_path / "json")).count() == spark.read.json(str(tmp_path / "raw")).count() == 1
+
+
+def test_only_own_folders_are_replaced(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("made up for the test")
+    with pytest.raises(FileExistsError):
+        IO.write_raw_json(tricky_clean(spark), str(tmp_path / "mine"))
+    with pytest.raises(ZeroDivisionError):
+        replace_folder(spark, str(tmp_path / "new"), lambda target: 1 / 0)
+    assert os.listdir(tmp_path / "mine") == ["notes.txt"] and not (tmp_path / "new").exists()
+
+
 def test_clean_json_round_trip_keeps_nulls_and_micros(spark, tmp_path):
     df = tricky_clean(spark)
     IO.write_clean_json(df, str(tmp_path / "j"))
-    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(resolve(spark, str(tmp_path / "j")) + "/part-*"))
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(str(tmp_path / "j" / "part-*")))
     assert '"unit":null' in text and "2024-01-05 10:00:00.000123" in text and "café" in text
     back = IO.read_clean_json_lines(spark, str(tmp_path / "j"))
     assert same_multiset(rows_of(back.toPandas(), CLEAN_COLUMNS), rows_of(df.toPandas(), CLEAN_COLUMNS))
@@ -80,8 +100,8 @@ def test_raw_json_lines_round_trip(spark, odd, tmp_path):
     raw = read_table(spark, odd, "raw_prices")
     IO.write_raw_json(raw, str(tmp_path / "r"))
     IO.write_raw_json(raw.limit(3), str(tmp_path / "r2"))
-    IO.write_raw_json(raw, str(tmp_path / "r2"))  # replaces the earlier snapshot for readers
-    assert committed(spark, str(tmp_path / "r2")).count() == 2  # both versions kept, nothing deleted
+    IO.write_raw_json(raw, str(tmp_path / "r2"))  # replaces the earlier snapshot
+    assert len(glob.glob(str(tmp_path / "_r2-*"))) == 1  # which is kept beside it
     for p in ("r", "r2"):
         back = IO.read_raw_json_lines(spark, str(tmp_path / p))
         assert same_multiset(rows_of(back.toPandas(), RAW_SCHEMA.fieldNames()), rows_of(raw.toPandas(), RAW_SCHEMA.fieldNames()))
