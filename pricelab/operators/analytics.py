@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from pricelab.functions.scalar import round4, round_half_up
 from pricelab.operators.frames import asc_last, merge_one_row, with_previous
 from pricelab.schema import DEFAULT_SELECTION
+from pricelab.session import checkpointed
 
 SERIES_KEYS = ("category", "commodity", "unit")
 
@@ -376,19 +377,32 @@ def latest_year_means(selection: DataFrame) -> DataFrame:
     )
 
 
-def price_matrix(selection: DataFrame, grain: str = "day") -> DataFrame:
-    """Long-form date x commodity means, only on dates where every selected
-    commodity has a price. ``grain='month'`` first moves dates to the month."""
+def _prices_by_date(selection: DataFrame, grain: str) -> tuple[DataFrame, Column]:
+    """One row for each date with the mean price of each commodity, as an array
+    sorted by commodity, and the number of commodities in the whole selection.
+
+    Stored once: what follows reads these rows instead of the selection.
+    """
     base = selection.where(F.col("commodity").isNotNull())
     if grain == "month":
         base = base.withColumn("date", F.trunc("date", "month"))
     elif grain != "day":
         raise ValueError(f"unknown grain: {grain}")
-    cells = base.groupBy("date", "commodity").agg(exact_mean("price").alias("price_mean"))
-    k = base.select("commodity").distinct().agg(F.count(F.lit(1)).alias("_k"))
-    per_date = cells.groupBy("date").agg(F.count(F.lit(1)).alias("_c"))
-    complete = per_date.join(F.broadcast(k), F.col("_c") == F.col("_k")).select("date")
-    return cells.join(complete, "date", "left_semi").select("date", "commodity", "price_mean")
+    means = base.groupBy("date", "commodity").agg(exact_mean("price").alias("price_mean"))
+    cells = F.array_sort(F.collect_list(F.struct("commodity", "price_mean"))).alias("cells")
+    dates = checkpointed(means.groupBy("date").agg(cells))
+    return dates, _names(dates).agg(F.count(F.lit(1)).cast("int")).scalar()
+
+
+def _names(dates: DataFrame) -> DataFrame:
+    return dates.select(F.explode("cells.commodity").alias("commodity")).distinct()
+
+
+def price_matrix(selection: DataFrame, grain: str = "day") -> DataFrame:
+    """Long-form date x commodity means, only on dates where every selected
+    commodity has a price. ``grain='month'`` first moves dates to the month."""
+    dates, k = _prices_by_date(selection, grain)
+    return dates.where(F.size("cells") == k).select("date", F.inline("cells"))
 
 
 _GRAM_SCHEMA = T.StructType(
@@ -406,7 +420,7 @@ _GRAM_SCHEMA = T.StructType(
 
 
 def _gram_partials():
-    """Per partition: sums and cross products of the centred date vectors.
+    """Per partition: sums and cross products of the date vectors less ``origin``.
     Every vector has one value per selected commodity, so k is its length."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -415,7 +429,7 @@ def _gram_partials():
         for batch in batches:
             if batch.empty:
                 continue
-            x = np.stack(batch["v"].to_numpy()).astype(float, copy=False)
+            x = np.stack(batch["v"].to_numpy()) - batch["origin"].iloc[0]
             if g is None:
                 s = np.zeros(x.shape[1])
                 g = np.zeros((x.shape[1], x.shape[1]))
@@ -442,38 +456,23 @@ def price_correlation(selection: DataFrame, grain: str = "day") -> DataFrame:
     and partitions add up the cross-product matrix, k x k per partition.
     Null when fewer than two complete dates or either series is constant.
     """
-    matrix = price_matrix(selection, grain)
-    names = selection.where(F.col("commodity").isNotNull()).select("commodity").distinct()
+    dates, k = _prices_by_date(selection, grain)
     # One row per selected commodity: numbering them in one task is bounded by k.
-    idx = names.select("commodity", (F.row_number().over(Window.orderBy("commodity")) - 1).cast("long").alias("i"))
-    k = names.agg(F.count(F.lit(1)).cast("long")).scalar()
-    stats = matrix.groupBy("commodity").agg(
-        F.avg("price_mean").alias("_shift"),
-        F.min("price_mean").alias("_lo"),
-        F.max("price_mean").alias("_hi"),
-    )
-    cells = matrix.join(idx, "commodity").join(stats.select("commodity", "_shift"), "commodity")
-    # One dense vector per complete date, in commodity order (k values each).
-    vectors = cells.groupBy("date").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("i"), (F.col("price_mean") - F.col("_shift")).alias("x")))).alias("_c")
-    ).select(F.transform("_c", lambda c: c["x"]).alias("v"))
-    partial = vectors.mapInPandas(_gram_partials(), _GRAM_SCHEMA)
+    idx = _names(dates).select("commodity", (F.row_number().over(Window.orderBy("commodity")) - 1).cast("long").alias("i"))
+    vectors = dates.where(F.size("cells") == k).select("date", F.col("cells.price_mean").alias("v"))
+    # Counted from the first date, prices stay small, and those of a constant series are 0.
+    origin = vectors.agg(F.min_by("v", "date")).scalar()
+    partial = vectors.select("v", origin.alias("origin")).mapInPandas(_gram_partials(), _GRAM_SCHEMA)
     tot = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
-    pairs = idx.select(F.col("i").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), k - 1)).alias("b"))
-    const = idx.join(stats, "commodity", "left").select(
-        "i", F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True)).alias("_const")
-    )
-    ca = const.select(F.col("i").alias("a"), F.col("_const").alias("_ca"))
-    cb = const.select(F.col("i").alias("b"), F.col("_const").alias("_cb"))
-    na = idx.select(F.col("i").alias("a"), F.col("commodity").alias("commodity_a"))
+    na = idx.select(F.col("i").alias("a"), F.col("commodity").alias("commodity_a"), F.explode(F.sequence(F.lit(0).cast("long"), k.cast("long") - 1)).alias("b"))
     nb = idx.select(F.col("i").alias("b"), F.col("commodity").alias("commodity_b"))
-    j = pairs.join(tot, ["a", "b"], "left").join(ca, "a").join(cb, "b").join(na, "a").join(nb, "b")
+    j = na.join(nb, "b").join(tot, ["a", "b"], "left")
     n = F.col("n").cast("double")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
     raw = F.try_divide(cov, F.sqrt(va * vb))
-    defined = F.col("n").isNotNull() & (F.col("n") >= 2) & ~F.col("_ca") & ~F.col("_cb") & (va > 0) & (vb > 0)
+    defined = F.col("n").isNotNull() & (F.col("n") >= 2) & (va > 0) & (vb > 0)
     corr = F.when(defined & (F.col("a") == F.col("b")), F.lit(1.0)).when(
         defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
     )

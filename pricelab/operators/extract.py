@@ -167,9 +167,13 @@ def source_coverage(catalog: DataFrame, tagged: DataFrame) -> Coverage:
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_rows"),
         F.when(F.coalesce(F.col("_n"), F.lit(0)) > 0, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
     )
-    totals = sources.agg(
+    return Coverage(sources, coverage_totals(sources))
+
+
+def coverage_totals(sources: DataFrame) -> DataFrame:
+    """One row: all rows, the sources that yielded some and all sources."""
+    return sources.agg(
         F.sum("n_rows").cast("long").alias("total_rows"),
         F.count_if(F.col("status") == "ok").cast("long").alias("sources_ok"),
         F.count(F.lit(1)).cast("long").alias("sources_total"),
     )
-    return Coverage(sources, totals)

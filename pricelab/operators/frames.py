@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,24 +56,31 @@ def consecutive_index(
     return number_in_place(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name, start)
 
 
-def number_in_place(df: DataFrame, name: str = "index", start: int = 1) -> DataFrame:
+def number_in_place(df: DataFrame, name: str = "index", start: int = 1, stored: bool = False) -> DataFrame:
     """Number rows start, start + 1, ... in the order in which they lie.
 
     They are checkpointed with their place in their task: a second evaluation
-    could split them differently. What the tasks before a row hold is added
+    could split them differently. ``stored`` says that ``df`` only selects from a
+    checkpoint, which needs no other one. What the tasks before a row hold is added
     from one count for each task.
     """
-    ordered = _placed(df)
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.col("_before") + F.col("_place") + F.lit(start)
-    return ordered.join(F.broadcast(offsets), "_part").withColumn(name, place.cast("long")).drop("_place", "_part", "_before")
+    ordered = _placed(df, stored)
+    sizes = _task_sizes(ordered)
+    before = [*accumulate(sizes, initial=start)]
+    place = F.get(F.lit(before), F.col("_part").cast("int")) + F.col("_place")
+    return ordered.withColumn(name, place.cast("long")).drop("_place", "_part")
 
 
-def _placed(df: DataFrame) -> DataFrame:
+def _task_sizes(placed: DataFrame) -> list[int]:
+    """How many rows each task holds, by its number; one figure for each task."""
+    held = {r["_part"]: r["count"] for r in placed.groupBy("_part").count().collect()}
+    return [held.get(i, 0) for i in range(max(held, default=-1) + 1)]
+
+
+def _placed(df: DataFrame, stored: bool = False) -> DataFrame:
     """``df`` checkpointed, with each row's task (``_part``) and place in it from 0 (``_place``)."""
-    kept = checkpointed(df.withColumn("_mid", F.monotonically_increasing_id()))
+    kept = df.withColumn("_mid", F.monotonically_increasing_id())
+    kept = kept if stored else checkpointed(kept)
     places = {"_part": F.shiftright("_mid", _LOCAL_BITS), "_place": F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))}
     return kept.withColumns(places).drop("_mid")
 
@@ -88,11 +96,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _placed(df.repartitionByRange(n, *by).sortWithinPartitions(*by))
     own = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)], F.struct(*values).alias("value"))
-    ends = rows.groupBy("_part").agg(F.max_by(own, "_place").alias("_end"))
-    carried = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_carry"))
+    # The last task before each one that holds any rows; itself for the first.
+    last = [*accumulate((i if n else 0 for i, n in enumerate(_task_sizes(rows))), max, initial=0)]
+    ends = rows.groupBy(F.col("_part").alias("_from")).agg(F.max_by(own, "_place").alias("_carry"))
+    carried = F.broadcast(ends), F.get(F.lit(last), F.col("_part").cast("int")) == F.col("_from")
     before = F.lag(own).over(Window.partitionBy("_part").orderBy("_place"))
-    rows = rows.withColumn("_before", before).join(F.broadcast(carried), "_part")
-    rows = rows.withColumn("_before", F.when(F.col("_place") == 0, F.col("_carry")).otherwise(F.col("_before")))
+    rows = rows.withColumn("_before", before).join(*carried, "left")
+    first = F.when(F.col("_part") > F.col("_from"), F.col("_carry"))
+    rows = rows.withColumn("_before", F.when(F.col("_place") == 0, first).otherwise(F.col("_before")))
     same = F.lit(True)
     for i, c in enumerate(keys):
         same = same & F.col(f"_before.k{i}").eqNullSafe(F.col(c))

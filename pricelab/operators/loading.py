@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.functions.scalar import time_literal
-from pricelab.operators.frames import asc_last, consecutive_index
+from pricelab.operators.frames import asc_last, consecutive_index, number_in_place
 from pricelab.schema import LENGTH_LIMITS, PRICE_COLUMNS, PRICE_SCHEMA
 from pricelab.session import checkpointed
 
@@ -48,12 +48,16 @@ def split_rejects(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def assign_ids(clean: DataFrame, first_id: Column | int, load_time: datetime) -> DataFrame:
+def assign_ids(clean: DataFrame, first_id: Column | int, load_time: datetime, in_order: bool = False) -> DataFrame:
     """Consecutive ids from ``first_id`` in order category, commodity, date,
     seq (nulls last), plus the load time. ``first_id`` may be a scalar
-    subquery column such as the stored table's max id plus one."""
+    subquery column such as the stored table's max id plus one. ``in_order`` says
+    that ``clean`` selects from a checkpoint whose rows already lie in that order."""
     order = asc_last(*[c for c in ("category", "commodity", "date", "seq") if c in clean.columns])
-    numbered = consecutive_index(clean, order, name="_k", start=0)
+    if in_order:
+        numbered = number_in_place(clean, name="_k", start=0, stored=True)
+    else:
+        numbered = consecutive_index(clean, order, name="_k", start=0)
     start = first_id if isinstance(first_id, Column) else F.lit(int(first_id))
     return numbered.withColumn("id", (F.col("_k") + start).cast("long")).withColumn(
         "created_at", time_literal(load_time)

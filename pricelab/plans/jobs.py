@@ -20,11 +20,11 @@ from pricelab.operators.clean import (
     normalize_columns,
     require_columns,
 )
-from pricelab.operators.extract import as_raw_records, source_coverage, tagged_rows, union_batches
+from pricelab.operators.extract import as_raw_records, coverage_totals, source_coverage, tagged_rows, union_batches
 from pricelab.operators.frames import asc_last
 from pricelab.operators.runs import log_run_error, log_run_start, log_run_success
 from pricelab.schema import DEFAULT_DENY_PREFIXES, DEFAULT_SELECTION, PRICE_SCHEMA
-from pricelab.session import checkpoint_root, checkpointed
+from pricelab.session import checkpoint_root, checkpointed, side_by_side
 from pricelab.sources.files import (
     read_raw_json,
     write_clean_csv,
@@ -59,16 +59,23 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_folder: str, run_time:
     if report is None or report["rows_out"] == 0:
         log.warning("cleaning left no rows; no files written")
         return clean
-    write_clean_csv(clean, f"{out_folder}/clean_csv", run_time, presorted=True)
-    write_clean_json(clean, f"{out_folder}/clean_json", presorted=True)
-    write_stats_csv(A.series_stats(clean), f"{out_folder}/stats")
+    side_by_side(
+        spark,
+        lambda: write_clean_csv(clean, f"{out_folder}/clean_csv", run_time, presorted=True),
+        lambda: write_clean_json(clean, f"{out_folder}/clean_json", presorted=True),
+        lambda: write_stats_csv(A.series_stats(clean), f"{out_folder}/stats"),
+        lambda: _write_summary(A.category_summary(clean), f"{out_folder}/category_summary"),
+    )
+    return clean
+
+
+def _write_summary(summary: DataFrame, folder: str) -> None:
     # One row per category: small enough to hold and log, then write.
-    summary_rows = A.category_summary(clean).orderBy("category").collect()
-    for row in summary_rows:
+    spark, rows = summary.sparkSession, summary.collect()
+    for row in sorted(rows):
         log.info("category %s: %s commodities, %s rows", row["category"], row["n_commodities"], row["n_rows"])
-    summary = spark.createDataFrame(summary_rows, "category string, n_commodities long, n_rows long")
-    replace_folder(spark, f"{out_folder}/category_summary", lambda target: write_csv(summary.coalesce(1), target))
-    return clean
+    held = spark.createDataFrame(sorted(rows), summary.schema).coalesce(1)
+    replace_folder(spark, folder, lambda target: write_csv(held, target))
 
 
 @dataclass
@@ -105,24 +112,22 @@ def run_ingest(
     try:
         # The HTML step runs once; numbering and every later step read its output.
         extracted = checkpointed(tagged_rows(pages, catalog, deny_prefixes))
-        tagged = union_batches(extracted).persist()
-        cov = source_coverage(catalog, tagged)
-        coverage = cov.sources
-        totals = cov.totals.first()
+        tagged = union_batches(extracted)
+        coverage = checkpointed(source_coverage(catalog, extracted).sources.orderBy("position"))
+        totals = coverage_totals(coverage).first()
         log.info("sources: %s", totals.asDict() if totals else {})
-        coverage_rows = cov.sources.orderBy("position")
-        replace_folder(spark, f"{out_folder}/coverage", lambda target: write_csv(coverage_rows, target))
         raw = as_raw_records(tagged, run_id)
-        write_raw_json(raw, f"{out_folder}/raw")
-        clean = run_cleaning(spark, raw, out_folder, run_time)
-        if clean.isEmpty():
-            raise RuntimeError("no price rows survived cleaning")
-        result = replace_prices(spark, clean, table, run_time, f"{out_folder}/versions")
+        _, _, clean = side_by_side(
+            spark,
+            lambda: replace_folder(spark, f"{out_folder}/coverage", lambda target: write_csv(coverage, target)),
+            lambda: write_raw_json(raw, f"{out_folder}/raw"),
+            lambda: run_cleaning(spark, raw, out_folder, run_time),
+        )
+        result = replace_prices(spark, clean, table, run_time, f"{out_folder}/versions", in_order=True)
         if not result.ok:
             raise RuntimeError(result.message or "replace failed")
         n = result.counts.get("stored", 0)
         log_run_success(spark, runs_log, run_id, run_time, n, datetime.now(timezone.utc).replace(tzinfo=None))
-        tagged.unpersist()
         return IngestResult(True, result.rows, coverage)
     except Exception as exc:
         log.error("run %s failed: %s", run_id, exc)

@@ -115,18 +115,19 @@ def _replace(spark: SparkSession, rows: DataFrame, table: str, versions_folder:
 
 
 def replace_prices(
-    spark: SparkSession, batch: DataFrame, table: str, load_time: datetime, versions_folder: str
+    spark: SparkSession, batch: DataFrame, table: str, load_time: datetime, versions_folder: str, in_order: bool = False
 ) -> LoadResult:
     """Replace the whole table with accepted clean rows, ids from 1.
 
     The rows go to a new folder under ``versions_folder``; the table is
     pointed at it only after the write succeeded. An empty batch, a batch
     whose rows are all rejected, or a failed write leaves the table as it was.
+    ``in_order`` is as for ``assign_ids``.
     """
     accepted, rejects = split_rejects(batch)
     old = spark.table(table)
     try:
-        new = _replace(spark, stored_rows(assign_ids(accepted, 1, load_time)), table, versions_folder)
+        new = _replace(spark, stored_rows(assign_ids(accepted, 1, load_time, in_order)), table, versions_folder)
     except Exception as exc:  # the old table stays in place
         log.error("replace %s failed: %s", table, exc)
         return LoadResult(False, old, rejects, {}, str(exc))
