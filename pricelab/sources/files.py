@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
 from pricelab.functions.scalar import iso_date, iso_timestamp, shortest_number, time_literal
 from pricelab.operators.clean import normalize_columns, select_clean_columns
-from pricelab.operators.frames import asc_last, number_in_place
+from pricelab.operators.frames import asc_last
 from pricelab.schema import (
     CLEAN_SCHEMA,
     EXPORT_COLUMNS,
@@ -29,6 +30,7 @@ from pricelab.schema import (
     RAW_SCHEMA,
     STATS_SCHEMA,
 )
+from pricelab.session import checkpointed
 from pricelab.sources.versions import replace_folder
 
 # Reference SQL (DuckDB): what the writers' read-backs must equal exactly.
@@ -222,19 +224,25 @@ _ARRAY_KEYS = ["date", "matiere", "prix", "unite", "categorie", "source", "scrap
 
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     """A raw snapshot saved as one UTF-8 JSON array per file, to all-text
-    rows numbered by array position (1-based; across files, in file order).
+    rows numbered by array position (1-based; across files, by file name).
 
     Keys may be native or English. A price that spells a JSON number becomes its
     shortest decimal text. A malformed file is an error. The reader streams a
-    file's records in one task; snapshots are written one file per batch.
+    file's records in one task; several files are read side by side.
     """
     english = {k: NATIVE_NAMES.get(k, k) for k in _ARRAY_KEYS}
     keys = list(dict.fromkeys([*english, *english.values()]))
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     records = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
     columns = [(F.coalesce(name, native) if native != name else F.col(name)).alias(name) for native, name in english.items()]
-    numbered = number_in_place(records.select(columns).withColumn("price", shortest_number("price")), name="seq")
-    return numbered.select("seq", "date", "commodity", "price", "unit", "category", "source", "scraped_at")
+    rows = records.select(*columns, F.struct("_metadata.file_name", "_metadata.file_path").alias("_file"))
+    rows = checkpointed(rows.withColumns({"price": shortest_number("price"), "_at": F.monotonically_increasing_id()}))
+    # A file's records lie together, but Spark deals files to tasks by size.
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")  # one row for each file
+    numbered = rows.join(files.select("_file", (before - F.col("_first") + 1).alias("_shift")), "_file")
+    seq = (F.col("_at") + F.col("_shift")).alias("seq")
+    return numbered.select(seq, "date", "commodity", "price", "unit", "category", "source", "scraped_at")
 
 
 def export_csv(prices: DataFrame, path: str) -> None:

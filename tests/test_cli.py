@@ -42,3 +42,17 @@ def test_clean_reads_a_json_snapshot(spark, monkeypatch, capsys, tmp_path):
     monkeypatch.setattr("pricelab.__main__.build_session", lambda: spark)
     assert main(["clean", "--raw", str(lines), "--format", "lines", "--out", str(tmp_path / "out")]) == 0
     assert "clean rows: 1" in capsys.readouterr().out
+
+
+def test_export_and_analysis_take_a_selection(spark, sf01, monkeypatch, capsys, tmp_path):
+    monkeypatch.setattr("pricelab.__main__.build_session", lambda: spark)
+    prices = spark.read.parquet(f"{sf01}/price_history.parquet")
+    assert main(["export", "--tables", sf01, "--commodity", "gold", "--year", "2024", "--out", str(tmp_path)]) == 0
+    path = str(tmp_path / "commodities_gold_2024.csv")
+    assert path in capsys.readouterr().out
+    assert spark.read.option("header", True).csv(path).count() == prices.where("commodity = 'gold' AND year = 2024").count() > 0
+    page = str(tmp_path / "page")
+    assert main(["analysis", "--tables", sf01, "--commodities", "gold", "silver", "--years", "2023", "2024", "--out", page]) == 0
+    sections = {r.section: r["count"] for r in spark.read.parquet(page).groupBy("section").count().collect()}
+    assert sections["correlation"] == 4 and sections["series"] == 2
+    assert sections["detail"] == prices.where("commodity IN ('gold', 'silver') AND year IN (2023, 2024)").count()

@@ -121,6 +121,15 @@ def test_raw_json_array(spark, tmp_path):
     assert rows[1].unit is None and rows[1].scraped_at is None
 
 
+def test_several_snapshots_are_numbered_by_name(spark, tmp_path):
+    # Records made up for the test; the second file is far larger than the first.
+    for name, count in (("b.json", 500), ("a.json", 2), ("c.json", 1)):
+        (tmp_path / name).write_text("[" + ",".join(f'{{"date": "{name}", "prix": {i}}}' for i in range(count)) + "]")
+    rows = IO.read_raw_json(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [r.seq for r in rows] == list(range(1, 504))
+    assert [(r.date, r.price) for r in rows] == [(f, str(i)) for f, n in (("a.json", 2), ("b.json", 500), ("c.json", 1)) for i in range(n)]
+
+
 def test_read_clean_json_fills_load_time(spark, tmp_path):
     path = tmp_path / "c.json"
     path.write_text('{"date":"2024-01-05","matiere":"gold","prix":1.5,"annee":2024}\n{"date":"2024-01-06","commodity":"x","price":2,"scraped_at":"2024-01-06 01:02:03"}\n')
