@@ -8,7 +8,7 @@ needs few phrases; the language that needs fewest wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -101,6 +101,14 @@ def suffix_automaton(text: list[int], symbols: int) -> Transitions:
     return Transitions.packed(step, symbols)
 
 
+def _spread(text: str, chars: int, pieces: int = 4) -> str:
+    """``chars`` characters of a text, in pieces from its beginning to its end."""
+    if len(text) <= chars:
+        return text
+    size = chars // pieces
+    return " ".join(text[i * (len(text) - size) // (pieces - 1) :][:size] for i in range(pieces))
+
+
 class LanguageModel:
     """Suffix automata of labelled text, one for each language."""
 
@@ -110,7 +118,7 @@ class LanguageModel:
         for language in self.languages:
             own = [" ".join("".join(c if c.isalpha() else " " for c in t.lower()).split()) for t in sample.text[sample.label == language]]
             share = reference_chars // max(1, len(own)) + 1
-            texts[language] = " ".join(t[:share] for t in own)[:reference_chars]
+            texts[language] = " ".join(_spread(t, share) for t in own)[:reference_chars]
         letters = sorted({c for t in texts.values() for c in t} | {" "})
         # Symbol 0 stands for letters that no reference has; each of the others has its own.
         self.symbol = np.zeros(0x110000, np.int32)
@@ -161,7 +169,7 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, reference_c
 
     Learns from ``text`` and non-null ``lang`` of the documents where ``learn``
     holds (all by default): ``reference_chars`` characters of each language,
-    drawn from SAMPLE_DOCS documents. A text that is null or has no letters is
+    drawn from all over SAMPLE_DOCS documents. A text that is null or has no letters is
     ``und`` with score 0, as is every text if nothing can be learned. Rows stay
     as they are; columns of the two names are replaced.
     """
@@ -192,6 +200,13 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are in no language: those without letters."""
-    return identify_languages(docs.select("*")).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+def keep_known_languages(docs: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` without the documents that aren't in one of ``languages``.
+
+    By default these are all that ``docs`` names, and only texts without letters go: a
+    small lead marks texts that mix languages, not bad ones. The columns stay as
+    they are, whatever their names.
+    """
+    row = docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
+    known = F.col("lang_pred").isin(list(languages)) if languages is not None else F.col("lang_pred") != UNKNOWN
+    return identify_languages(row).where(known).select("row.*")

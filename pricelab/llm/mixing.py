@@ -3,8 +3,9 @@
 A source that should give r times its own size takes every document floor(r)
 times; what is left of r is a probability of one more copy. Pairs of documents
 then exchange probability, weighted by size, until one of them is settled at 0
-or 1. The words taken from a source thus stay what they should be, but for the
-one document that remains. Groups of documents are settled side by side, and
+or 1. The longest come first, and one without a partner of its size is paired with
+all shorter ones together. The words taken from a source thus stay what they should
+be, but for the one document that remains, mostly a short one. Groups of documents are settled side by side, and
 their remainders meet in ever fewer groups.
 """
 
@@ -13,7 +14,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +43,60 @@ def fill_targets(sizes: np.ndarray, weights: np.ndarray, most: float = MAX_REPEA
     return target
 
 
+def _snapped(chance: float) -> float:
+    return 0.0 if chance < 1e-9 else 1.0 if chance > 1 - 1e-9 else chance
+
+
+def _exchange(a: float, p: float, b: float, q: float, draw: float) -> tuple[float, float]:
+    """Chances of two sides of sizes a and b after moving mass at random until one is 0 or 1."""
+    up, down = min(a * (1 - p), b * q), min(a * p, b * (1 - q))  # what the first can take and give
+    move = up if draw * (up + down) < down else -down
+    return _snapped(p + move / a), _snapped(q - move / b)
+
+
+def settle_alike(size: np.ndarray, chance: float, draws: np.ndarray) -> np.ndarray:
+    """``settle`` for documents of falling sizes that all have the same chance.
+
+    The open document exchanges chances with the next one. If that is less than half as long,
+    it does so with all the shorter ones together, which then still have one chance in
+    common. So a long document is settled as long as there are words to make up for it.
+    """
+    result, rest = np.zeros(len(size)), float(size.sum())
+    held, p = -1, 0.0
+    for i, (b, draw) in enumerate(zip(size.tolist(), draws.tolist())):
+        if held >= 0 and 2 * b < size[held]:
+            result[held], chance = _exchange(float(size[held]), p, rest, chance, draw)
+            if 0 < result[held] < 1:
+                result[i:] = chance
+                return result
+            held, draw = -1, (draw * 1e6) % 1
+        rest -= b
+        if held < 0:
+            held, p = i, chance
+        else:
+            result[held], own = _exchange(float(size[held]), p, b, chance, draw)
+            if 0 < result[held] < 1:
+                result[i], p = own, float(result[held])
+            else:
+                held, p = i, own
+        if not 0 < p < 1:
+            result[held], held = p, -1
+    if held >= 0:
+        result[held] = p
+    return result
+
+
 def settle(size: np.ndarray, chance: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Settle all chances but one at 0 or 1, keeping their sum weighted by size.
 
     Each chance keeps its value on average. Documents of size 0 are left out.
+    Sizes have to fall, for the open document to be a short one.
     """
+    open_ = (size > 0) & (chance > 0) & (chance < 1)
+    if open_.any() and np.ptp(chance[open_]) == 0:
+        settled = np.round(chance)
+        settled[open_] = settle_alike(size[open_], float(chance[open_][0]), draws[open_])
+        return settled
     chance, size, held = chance.tolist(), size.tolist(), -1
     for i, draw in enumerate(draws.tolist()):
         if size[i] == 0 or not 0 < chance[i] < 1:
@@ -56,12 +105,7 @@ def settle(size: np.ndarray, chance: np.ndarray, draws: np.ndarray) -> np.ndarra
         if held < 0:
             held = i
             continue
-        a, b = size[held], size[i]
-        up = min(a * (1 - chance[held]), b * chance[i])  # what the held one can take
-        down = min(a * chance[held], b * (1 - chance[i]))  # and give
-        move = up if draw * (up + down) < down else -down
-        for k, now in ((held, chance[held] + move / a), (i, chance[i] - move / b)):
-            chance[k] = 0.0 if now < 1e-9 else 1.0 if now > 1 - 1e-9 else now
+        chance[held], chance[i] = _exchange(size[held], chance[held], size[i], chance[i], draw)
         held = next((k for k in (held, i) if 0 < chance[k] < 1), -1)
     return np.array(chance)
 
@@ -90,18 +134,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: i
         [(i, s.source, int(s.source_size), float(s.target)) for i, s in enumerate(sources.itertuples())],
         "source_no int, source string, source_size bigint, target double",
     )
-    rows = rows.join(F.broadcast(table.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    rows = rows.join(table.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("whole", F.when(F.col("size") > 0, F.floor(rate)).otherwise(0)).withColumn("chance", F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0))
 
-    def round_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["draw", "doc_id", "size"], ignore_index=True)
-        # The order came from one use of the hash; the draws need bits of another.
-        rng = np.random.default_rng([seed, int(key[0].as_py()), int(key[1].as_py()), len(group)])
-        return group.assign(chance=settle(group["size"].to_numpy(), group.chance.to_numpy(), rng.random(len(group))))
-
     def rounded(key: tuple, group: pa.Table) -> pa.Table:
-        return pa.Table.from_pandas(round_group(key, group.to_pandas()), schema=group.schema, preserve_index=False)
+        group = group.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
+        # The order came from one use of the hash; the draws need bits of another.
+        rng = np.random.default_rng([seed, key[0].as_py(), key[1].as_py(), len(group)])
+        chance = settle(group["size"].to_numpy(), group["chance"].to_numpy(), rng.random(len(group)))
+        return group.set_column(group.schema.get_field_index("chance"), "chance", pa.array(chance))
 
     groups = max(1, math.ceil(int(sources.n.max()) / GROUP_ROWS)) if len(sources) else 1
     left, settled = rows, []
@@ -127,7 +169,7 @@ def take_mix(docs: DataFrame, seed: int = 11) -> DataFrame:
     """``docs`` with each document as often as the mix takes it, columns unchanged.
 
     Repeated rows are equal in every count, so they share one decision."""
-    counts = mix_sources(docs, seed=seed).where("copies > 0").groupBy("draw").agg(F.max("copies").alias("_copies"))
-    keyed = docs.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    taken = keyed.join(counts.withColumnRenamed("draw", "_draw"), "_draw")
+    counts = mix_sources(docs, seed=seed).where("copies > 0").groupBy(F.col("draw").alias("_draw"), F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    own = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
+    taken = docs.join(counts, (own == F.col("_draw")) & docs["doc_id"].eqNullSafe(F.col("_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -107,7 +107,7 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> ByteNetwork:
     """A network fitted to ``labels.quality`` where ``learn`` holds, on at most
-    SAMPLE_DOCS documents and SAMPLE_CHARS characters of each. Without labelled
+    SAMPLE_DOCS documents and SAMPLE_CHARS characters from all over each. Without labelled
     documents the network stays as it starts."""
     sample: pd.DataFrame = labelled(docs, labels, "quality", learn, SAMPLE_DOCS, SAMPLE_CHARS)
     network = ByteNetwork()

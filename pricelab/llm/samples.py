@@ -2,7 +2,7 @@
 
 Fitting happens where the job is started, so a sample has fixed bounds: a
 number of documents, chosen by a hash of doc_id and thus the same in every run,
-and, where their text is collected, a number of characters of each.
+and, where their text is collected, a number of characters from all over each.
 """
 
 from __future__ import annotations
@@ -19,8 +19,18 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
 
 
+def spread(text: Column, chars: int, pieces: int = 8) -> Column:
+    """About ``chars`` characters of a text, as pieces that are evenly spread over it.
+
+    A shorter text stays whole."""
+    size = chars // pieces
+    apart = (F.length(text) - size) / (pieces - 1)
+    places = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: (i * apart).cast("int") + 1)
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(F.transform(places, lambda at: text.substr(at, F.lit(size))), " "))
+
+
 def _texts(docs: DataFrame, chosen: DataFrame, chars: int) -> pd.DataFrame:
-    picked = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring(body(), 1, chars).alias("text"), "label")
+    picked = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", spread(body(), chars).alias("text"), "label")
     return picked.toPandas().drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
 
 
@@ -32,7 +42,7 @@ def known_labels(docs: DataFrame, labels: DataFrame, label: str, learn: Column,
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, chars: int) -> pd.DataFrame:
-    """The documents of ``known_labels`` with the first ``chars`` characters of their text."""
+    """The documents of ``known_labels`` with about ``chars`` characters from all over their text."""
     return _texts(docs.select("doc_id", "text"), known_labels(docs, labels, label, learn, rows), chars)
 
 
