@@ -23,6 +23,8 @@ from pricelab.operators.clean import (
 from pricelab.operators.extract import as_raw_records, coverage_totals, source_coverage, tagged_rows, union_batches
 from pricelab.operators.frames import asc_last
 from pricelab.operators.runs import log_run_error, log_run_start, log_run_success
+from pricelab.operators.upkeep import compact_rows
+from pricelab.operators.upkeep import verify_prices as compare_with_pages
 from pricelab.schema import DEFAULT_DENY_PREFIXES, DEFAULT_SELECTION, PRICE_SCHEMA
 from pricelab.session import checkpoint_root, checkpointed, side_by_side
 from pricelab.sources.files import (
@@ -34,7 +36,7 @@ from pricelab.sources.files import (
     write_stats_csv,
 )
 from pricelab.sources.store import LoadResult, open_prices, publish_table, replace_prices
-from pricelab.sources.versions import replace_folder
+from pricelab.sources.versions import publish, replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +152,31 @@ def load_snapshot(spark: SparkSession, path: str, table: str, versions_folder: s
     return result
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, whatever their order."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+
+def compact_raw(spark: SparkSession, raw: DataFrame, versions_folder: str) -> DataFrame:
+    """Write the raw table without repeated contents (see ``compact_rows``) and return it.
+
+    It is published only if it cleans to the same rows; ``raw`` itself stays as it is."""
+
+    def write(target: str) -> None:
+        compact_rows(raw).write.parquet(target)
+        if _digest(clean_prices(raw)) != _digest(clean_prices(spark.read.parquet(target))):
+            raise ValueError("the compact table cleans to other rows")
+
+    return spark.read.parquet(publish(spark, versions_folder, write))
+
+
+def verify_prices(raw: DataFrame, pages: DataFrame, catalog: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Check the cleaned raw rows against the stored pages and log the count of each verdict."""
+    judged = checkpointed(compare_with_pages(clean_prices(raw), tagged_rows(pages, catalog), tolerance))
+    log.info("prices checked: %s", {r["verdict"]: r["count"] for r in judged.groupBy("verdict").count().collect()})
+    return judged
+
+
 @dataclass
 class ScreenResult:
     rows: DataFrame

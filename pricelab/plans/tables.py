@@ -16,6 +16,7 @@ from pricelab.operators import clean as C
 from pricelab.operators import extract as X
 from pricelab.operators import query as Q
 from pricelab.operators import runs as R
+from pricelab.operators import trends as W
 from pricelab.operators.loading import assign_ids as _assign_ids
 from pricelab.operators.loading import next_id
 from pricelab.plans import jobs as J
@@ -191,6 +192,34 @@ def series_gaps(spark: SparkSession, d: str) -> DataFrame:
     return A.series_gaps(_prices(spark, d))
 
 
+def daily_panel(spark: SparkSession, d: str) -> DataFrame:
+    return W.daily_panel(_prices(spark, d)).select("date", "commodity", "price", "observed_on")
+
+
+def drawdowns(spark: SparkSession, d: str) -> DataFrame:
+    return W.drawdowns(_prices(spark, d))
+
+
+def seasonal_profile(spark: SparkSession, d: str) -> DataFrame:
+    return W.seasonal_profile(_prices(spark, d))
+
+
+def verify_prices(spark: SparkSession, d: str) -> DataFrame:
+    return J.verify_prices(_raw(spark, d), read_table(spark, d, "price_pages"), read_table(spark, d, "price_sources"))
+
+
+def compact_raw(spark: SparkSession, d: str) -> DataFrame:
+    return J.compact_raw(spark, _raw(spark, d), new_work_dir(spark, "compact"))
+
+
+def repair_history(spark: SparkSession, d: str) -> DataFrame:
+    """Point a table at price_history and repair it; the stored files stay."""
+    work = new_work_dir(spark, "repair")
+    name = "prices_" + work.rsplit("-", 1)[-1]
+    ST.create_table(spark, name, table_path(d, "price_history"), ST.PRICE_SCHEMA)
+    return ST.repair_prices(spark, read_table(spark, d, "price_sources"), name, f"{work}/versions")[0]
+
+
 def stale_sources(spark: SparkSession, d: str) -> DataFrame:
     return A.stale_sources(_prices(spark, d), read_table(spark, d, "price_sources"))
 

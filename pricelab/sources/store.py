@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.operators.loading import assign_ids, merge_rows, next_id, split_rejects, stored_rows
+from pricelab.operators.upkeep import repair_rows
 from pricelab.schema import PRICE_SCHEMA, RUN_SCHEMA
 from pricelab.session import checkpointed
 from pricelab.sources.versions import latest_version, publish
@@ -152,6 +153,20 @@ def merge_prices(
     return LoadResult(True, new, rejects, counts)
 
 
+def repair_prices(spark: SparkSession, catalog: DataFrame, table: str, versions_folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """Repair the table in place (see ``repair_rows``), in one step.
+
+    Returns the new rows and the numbers of rows removed, renamed and filled. If anything
+    fails, the table stays as it was and the error is raised."""
+    repaired = checkpointed(repair_rows(spark.table(table), catalog))
+    counted = [F.sum("removed"), F.count_if("renamed"), F.count_if("filled")]
+    figures = repaired.agg(*counted).first()
+    counts = {name: n or 0 for name, n in zip(("removed", "renamed", "filled"), figures)}
+    new = _replace(spark, repaired.drop("removed", "renamed", "filled"), table, versions_folder)
+    log.info("repair of %s: %s", table, counts)
+    return new, counts
+
+
 def open_prices(spark: SparkSession, table: str, versions_folder: str) -> DataFrame:
     """The price table kept in ``versions_folder``, registered as ``table``.
 

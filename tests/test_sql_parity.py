@@ -11,6 +11,8 @@ from pricelab.operators import extract as X
 from pricelab.operators import query as Q
 from pricelab.operators import loading as L
 from pricelab.operators import runs as R
+from pricelab.operators import trends as W
+from pricelab.operators import upkeep as U
 from pricelab.plans import tables
 from pricelab.sources import files as IO
 from pricelab.sources import store as ST
@@ -70,6 +72,11 @@ CASES = {
     "category_index": A.CATEGORY_INDEX_SQL,
     "audit_runs": R.AUDIT_RUNS_SQL.format(valid=C.DROP_NONPOSITIVE_PRICES_SQL + " AND d IS NOT NULL", clean=C.CLEAN_PRICES_SQL),
     "merge_prices": L.MERGE_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
+    "daily_panel": W.DAILY_PANEL_SQL,
+    "drawdowns": W.DRAWDOWNS_SQL,
+    "seasonal_profile": W.SEASONAL_PROFILE_SQL,
+    "repair_history": U.REPAIR_HISTORY_SQL,
+    "compact_raw": U.COMPACT_RAW_SQL,
     "screen_prices": A.SCREEN_PRICES_SQL.format(clean=C.CLEAN_PRICES_SQL),
 }
 
