@@ -45,7 +45,8 @@ SELECT commodity, CAST((m - 1) % 12 + 1 AS INTEGER) AS month, avg(price / trend)
 """
 
 
-def _usable(prices: DataFrame) -> DataFrame:
+def usable(prices: DataFrame) -> DataFrame:
+    """Rows with a finite price above zero."""
     return prices.where((F.col("price") > 0) & (F.col("price") < float("inf")))
 
 
@@ -72,7 +73,7 @@ def drawdowns(prices: DataFrame) -> DataFrame:
     the earliest counts. Without a fall drawdown is 0 and the rest null. Only finite
     prices above zero count.
     """
-    days = _usable(prices).groupBy("commodity", "date").agg(exact_mean("price").alias("price"))
+    days = usable(prices).groupBy("commodity", "date").agg(exact_mean("price").alias("price"))
     early = -F.unix_date("date")  # the greatest is the earliest
     so_far = Window.partitionBy("commodity").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     high = F.max(F.struct("price", early.alias("early"), "date")).over(so_far)
@@ -104,7 +105,7 @@ def seasonal_profile(prices: DataFrame) -> DataFrame:
     (mean of price divided by trend) and n_years. Only finite prices above zero count.
     """
     number = (F.year("date") * 12 + F.month("date")).alias("m")
-    months = _usable(prices).groupBy("commodity", number).agg(exact_mean("price").alias("price"))
+    months = usable(prices).groupBy("commodity", number).agg(exact_mean("price").alias("price"))
     series = Window.partitionBy("commodity").orderBy("m")
     year, inner = series.rangeBetween(-6, 6), series.rangeBetween(-5, 5)
     trends = months.select(

@@ -14,6 +14,7 @@ from pricelab.functions import scalar as S
 from pricelab.operators import analytics as A
 from pricelab.operators import clean as C
 from pricelab.operators import extract as X
+from pricelab.operators import forecast as P
 from pricelab.operators import query as Q
 from pricelab.operators import runs as R
 from pricelab.operators import trends as W
@@ -204,6 +205,10 @@ def seasonal_profile(spark: SparkSession, d: str) -> DataFrame:
     return W.seasonal_profile(_prices(spark, d))
 
 
+def price_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return P.price_forecast(_prices(spark, d))
+
+
 def verify_prices(spark: SparkSession, d: str) -> DataFrame:
     return J.verify_prices(_raw(spark, d), read_table(spark, d, "price_pages"), read_table(spark, d, "price_sources"))
 
