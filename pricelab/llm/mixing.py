@@ -19,28 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.llm.common import materialize, word_count
+from pricelab.operators.frames import consecutive_index
 
 MAX_REPEATS = 3
 GROUP_ROWS = 2_000  # documents settled together
 
 
-def fill_targets(sizes: np.ndarray, weights: np.ndarray, most: float = MAX_REPEATS) -> np.ndarray:
-    """Share the sum of ``sizes`` by weight, no part above ``most`` times its size.
+def with_targets(sources: DataFrame, most: float = MAX_REPEATS) -> DataFrame:
+    """Share the sum of ``source_size`` by ``weight``, no part above ``most`` times its size.
 
-    What a full part can't take is shared among the others by weight again.
+    What a full source can't take is shared among the others by weight again, until
+    none is above. Every pass adds up the sources where they lie. Adds ``target``.
     """
-    target, open_ = np.zeros(len(sizes)), sizes > 0
-    left = float(sizes.sum())
-    while open_.any():
-        share = left * weights / weights[open_].sum()
-        full = open_ & (share >= most * sizes)
-        if not full.any():
-            target[open_] = share[open_]
+    level = 0.0  # words for each unit of weight
+    full = F.lit(most) * F.col("source_size") <= F.lit(level) * F.col("weight")
+    before = None
+    while True:
+        left = F.sum(F.col("source_size") - F.when(full, most * F.col("source_size")).otherwise(0.0))
+        now = sources.agg(left.alias("left"), F.sum(F.when(~full, F.col("weight"))).alias("open"), F.count_if(full).alias("full")).first()
+        if not now.open or now.full == before:
             break
-        target[full] = most * sizes[full]
-        left -= float(target[full].sum())
-        open_ &= ~full
-    return target
+        level, before = now.left / now.open, now.full
+        full = F.lit(most) * F.col("source_size") <= F.lit(level) * F.col("weight")
+    return sources.withColumn("target", F.least(F.lit(most) * F.col("source_size"), F.lit(level) * F.col("weight")).cast("double"))
 
 
 def _snapped(chance: float) -> float:
@@ -115,26 +116,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: i
 
     The sources, by code point and null last, weigh ``weights`` in turn and share
     the corpus's total number of words, at most MAX_REPEATS times what each has.
-    One small row for each source is gathered to work the targets out. Draws come
-    from a hash of the document, so a rerun takes the same. A null text has no
-    words; documents without words are never taken. Rows that repeat a document
-    count on their own.
+    Draws come from a hash of the document, so a rerun takes the same. A null text
+    has no words; documents without words are never taken. Rows that repeat a
+    document count on their own. An empty table gives no rows.
 
     Returns doc_id, source, size, source_size, target, copies and taken (words).
     """
-    spark = docs.sparkSession
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = materialize(docs.select("doc_id", "source", word_count().alias("size"), order.alias("draw")), "sizes")
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).toPandas()
-    sources["rank"] = sources.source.map(lambda s: (s is None, (s or "").encode()))
-    sources = sources.sort_values("rank", ignore_index=True)
-    cycle = np.resize(np.array(weights, float), len(sources))
-    sources["target"] = fill_targets(sources.source_size.to_numpy(), cycle) if len(sources) else []
-    table = spark.createDataFrame(
-        [(i, s.source, int(s.source_size), float(s.target)) for i, s in enumerate(sources.itertuples())],
-        "source_no int, source string, source_size bigint, target double",
-    )
-    rows = rows.join(table.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    sources = rows.groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    ranked = consecutive_index(sources, [F.col("_source").asc_nulls_last()], "source_no", start=0)
+    weight = F.get(F.lit([float(w) for w in weights]), (F.col("source_no") % len(weights)).cast("int"))
+    sources = materialize(ranked.withColumn("weight", weight), "sources")
+    largest = sources.agg(F.max("n")).first()[0] or 1
+    # The planner broadcasts the sources only if they are few, by the size of their files.
+    rows = rows.join(with_targets(sources).drop("n", "weight"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("whole", F.when(F.col("size") > 0, F.floor(rate)).otherwise(0)).withColumn("chance", F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0))
 
@@ -145,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: i
         chance = settle(group["size"].to_numpy(), group["chance"].to_numpy(), rng.random(len(group)))
         return group.set_column(group.schema.get_field_index("chance"), "chance", pa.array(chance))
 
-    groups = max(1, math.ceil(int(sources.n.max()) / GROUP_ROWS)) if len(sources) else 1
+    groups = math.ceil(largest / GROUP_ROWS)
     left, settled = rows, []
     while True:
         dealt = left.withColumn("part", F.pmod("draw", F.lit(groups)))

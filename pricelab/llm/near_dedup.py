@@ -121,13 +121,16 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     member = prints.join(groups.withColumnRenamed("node", "print"), "print", "left")
     member = member.withColumn("component", F.coalesce("component", "print"))
     first = member.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
     digits = F.lpad(F.lower(F.hex("print")), 16, "0")
     return member.join(first, "component").select(
-        "doc_id", digits.alias("fingerprint"), F.col("first.doc_id").alias("component_id"), (F.col("row_key") == F.col("first.row_key")).alias("kept"), "row_key"
+        "doc_id", digits.alias("fingerprint"), F.col("first.doc_id").alias("component_id"), stays.alias("kept"), "row_key"
     )
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged."""
-    kept = near_groups(docs, words).where("kept").select(F.col("row_key").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64(*ROW_KEY)).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    # Hashes of different documents may clash; together with the id they don't.
+    kept = near_groups(docs, words).where("kept").select(F.struct("doc_id", "row_key").alias("_key")).distinct()
+    own = F.struct("doc_id", F.xxhash64(*ROW_KEY).alias("row_key"))
+    return docs.withColumn("_key", own).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -169,8 +169,18 @@ def test_mix(spark, docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0 and mixing.take_mix(docs).columns == docs.columns
 
 
-def test_targets_share_the_excess():
-    assert mixing.fill_targets(np.array([10, 100, 1000]), np.array([5.0, 2, 1])).tolist() == [30, 300, 780]
+def test_targets_share_the_excess(spark):
+    def targets(rows):
+        return [r.target for r in mixing.with_targets(spark.createDataFrame(rows, "source_size long, weight double")).orderBy("source_size").collect()]
+
+    assert targets([(10, 5.0), (100, 2.0), (1000, 1.0)]) == [30, 300, 780]
+    assert targets([(0, 5.0), (0, 2.0)]) == [0, 0] and targets([(0, 5.0), (8, 2.0)]) == [0, 8]
+    rnd = random.Random(2)
+    sizes = sorted({int(10 ** rnd.uniform(0, 6)) for _ in range(300)})
+    found = targets([(n, [5.0, 2.0, 1.0][i % 3]) for i, n in enumerate(sizes)])
+    assert abs(sum(found) - sum(sizes)) < 1e-6 * sum(sizes)
+    level = {round(t / [5, 2, 1][i % 3], 3) for i, (n, t) in enumerate(zip(sizes, found)) if t < 3 * n}
+    assert len(level) == 1 and all(t == 3 * n or 3 * n > t for n, t in zip(sizes, found))
 
 
 def test_languages(spark, no_docs):
