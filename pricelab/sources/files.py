@@ -220,6 +220,45 @@ def read_raw_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 _ARRAY_KEYS = ["date", "matiere", "prix", "unite", "categorie", "source", "scraped_at"]
+_PLACE = ("_file", "_block", "_at")
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+
+
+def _place() -> list[Column]:
+    """Where a row lies: its file, the part of the file that one task reads, and its place in it."""
+    file = F.struct("_metadata.file_name", "_metadata.file_path").alias("_file")
+    return [file, F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at")]
+
+
+def _flat_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The records of JSON arrays, read by many tasks for each file.
+
+    The files are cut at every closing brace. That gives the records if each piece is one
+    complete object after a bracket or comma; if any is not, as with nested objects
+    or braces in texts, the result is None."""
+    pieces = spark.read.option("lineSep", "}").text(path).select("value", *_place())
+    # What stands outside the strings, which hold quotes only behind a backslash.
+    plain = F.when(F.contains("value", F.lit("\\")), F.regexp_replace("value", r"(?s)\\.", "")).otherwise(F.col("value"))
+    outside = F.regexp_replace(plain, r'"[^"]*"', "")
+    mark = F.regexp_extract(outside, r'^\s*([\[,](?=\s*\{[^{"]*$)|\](?=\s*$))', 1)
+    text = F.concat(F.expr("substring(value, instr(value, '{'))"), F.lit("}"))
+    # Numbers become texts as they are spelled; the parser would give them as doubles print.
+    keys = "|".join(schema.fieldNames())
+    text = F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    checked = T.StructType([*schema.fields, T.StructField("_bad", T.StringType())])
+    record = F.from_json(text, checked, {"columnNameOfCorruptRecord": "_bad"})
+    pieces = pieces.withColumn("_mark", mark).withColumn("_record", F.when(F.col("_mark").isin("[", ","), record))
+    pieces = checkpointed(pieces.select("_mark", "_record.*", *_PLACE))
+    order = F.struct("_block", "_at")
+    files = pieces.groupBy("_file").agg(
+        (F.min_by("_mark", order) == "[").alias("opened"),
+        (F.max_by("_mark", order) == "]").alias("closed"),
+        (F.count_if(F.col("_mark") == ",") == F.count(F.lit(1)) - 2).alias("listed"),
+        (F.count("_bad") == 0).alias("sound"),
+    )
+    if not files.where(~(F.col("opened") & F.col("closed") & F.col("listed") & F.col("sound"))).isEmpty():
+        return None
+    return pieces.where(F.col("_mark") != "]").drop("_mark", "_bad")
 
 
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
@@ -227,20 +266,23 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     rows numbered by array position (1-based; across files, by file name).
 
     Keys may be native or English. A price that spells a JSON number becomes its
-    shortest decimal text. A malformed file is an error. The reader streams a
-    file's records in one task; several files are read side by side.
+    shortest decimal text. A malformed file is an error. Many tasks read a file side by
+    side; only if records hold nested objects or texts with braces, one task reads each file.
     """
     english = {k: NATIVE_NAMES.get(k, k) for k in _ARRAY_KEYS}
     keys = list(dict.fromkeys([*english, *english.values()]))
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    records = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    records = _flat_records(spark, path, schema)
+    if records is None:
+        whole = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+        records = checkpointed(whole.select(*keys, *_place()))
     columns = [(F.coalesce(name, native) if native != name else F.col(name)).alias(name) for native, name in english.items()]
-    rows = records.select(*columns, F.struct("_metadata.file_name", "_metadata.file_path").alias("_file"))
-    rows = checkpointed(rows.withColumns({"price": shortest_number("price"), "_at": F.monotonically_increasing_id()}))
-    # A file's records lie together, but Spark deals files to tasks by size.
-    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")  # one row for each file
-    numbered = rows.join(files.select("_file", (before - F.col("_first") + 1).alias("_shift")), "_file")
+    rows = records.select(*columns, *_PLACE).withColumn("price", shortest_number("price"))
+    # The rows of a block lie together, but Spark deals blocks to tasks by size.
+    blocks = rows.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")  # one row for each block
+    shifts = blocks.select("_file", "_block", (before - F.col("_first") + 1).alias("_shift"))
+    numbered = rows.join(F.broadcast(shifts), ["_file", "_block"])
     seq = (F.col("_at") + F.col("_shift")).alias("seq")
     return numbered.select(seq, "date", "commodity", "price", "unit", "category", "source", "scraped_at")
 

@@ -1,8 +1,10 @@
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelab.operators.analytics import series_stats
 from pricelab.operators.clean import clean_prices
@@ -130,6 +132,29 @@ def test_several_snapshots_are_numbered_by_name(spark, tmp_path):
     assert [(r.date, r.price) for r in rows] == [(f, str(i)) for f, n in (("a.json", 2), ("b.json", 500), ("c.json", 1)) for i in range(n)]
 
 
+def test_many_tasks_read_one_snapshot_file(spark, tmp_path):
+    # Records made up for the test, with quotes and brackets in their texts.
+    names = [f'"{i}" [x], \\ {{' for i in range(2000)]
+    path = tmp_path / "snap.json"
+    path.write_text(json.dumps([{"matiere": n, "prix": i + 0.5, "source": None} for i, n in enumerate(names)], indent=1))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = IO.read_raw_json(spark, str(path)).select("*", F.spark_partition_id().alias("task")).orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [(r.seq, r.commodity, r.price) for r in rows] == [(i + 1, n, f"{i}.5") for i, n in enumerate(names)]
+    assert len({r.task for r in rows}) > 3
+
+
+def test_snapshot_with_braces_in_texts_and_nested_objects(spark, tmp_path):
+    # Records made up for the test.
+    records = [{"date": "a},{b"}, {"date": "c", "more": [{"date": "x"}, {"date": "y"}]}, {"date": "d", "unite": "}"}]
+    (tmp_path / "snap.json").write_text(json.dumps(records))
+    rows = IO.read_raw_json(spark, str(tmp_path / "snap.json")).orderBy("seq").collect()
+    assert [(r.seq, r.date, r.unit) for r in rows] == [(1, "a},{b", None), (2, "c", None), (3, "d", "}")]
+
+
 def test_read_clean_json_fills_load_time(spark, tmp_path):
     path = tmp_path / "c.json"
     path.write_text('{"date":"2024-01-05","matiere":"gold","prix":1.5,"annee":2024}\n{"date":"2024-01-06","commodity":"x","price":2,"scraped_at":"2024-01-06 01:02:03"}\n')
