@@ -1,8 +1,10 @@
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelab.operators.clean import clean_prices
 from pricelab.operators.runs import record_run
@@ -93,6 +95,29 @@ def test_a_malformed_snapshot_keeps_the_table(spark, tmp_path):
     ST.drop_tables(spark, "t_load")
 
 
+def test_many_tasks_load_one_snapshot_file(spark, tmp_path, monkeypatch):
+    # Records made up for the test; of each two of one day and commodity the first counts.
+    days = [f"{1950 + i // 20}-01-{i % 20 + 1:02d}" for i in range(1000)]
+    records = [{"date": d, "matiere": "tin", "prix": p, "categorie": "metals"} for d in days for p in (1, 2)]
+    (tmp_path / "snap.json").write_text(json.dumps(records))
+    tasks = []
+
+    def clean(raw):
+        tasks.append(raw.select(F.spark_partition_id()).distinct().count())
+        return clean_prices(raw)
+
+    monkeypatch.setattr(J, "clean_prices", clean)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = J.load_snapshot(spark, str(tmp_path / "snap.json"), "t_many", str(tmp_path / "store"), T).rows.orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        ST.drop_tables(spark, "t_many")
+    assert [(r.id, str(r.date), r.price) for r in rows] == [(i + 1, d, 1.0) for i, d in enumerate(days)]
+    assert tasks[0] > 3
+
+
 def test_screening_splits_all_rows(spark, tmp_path):
     rows = [(i, 1, f"2024-01-{i:02d}", name, str(p), "u", "metals", "s", None) for i, name, p in [(1, "tin", 5), (2, "tin", 500), (3, "tin", 6), (4, None, 900), (5, "tin", 50), (6, "tin", 5.1)]]
     clean = clean_prices(spark.createDataFrame(rows, RAW_SCHEMA))
