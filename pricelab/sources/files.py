@@ -30,7 +30,7 @@ from pricelab.schema import (
     RAW_SCHEMA,
     STATS_SCHEMA,
 )
-from pricelab.session import checkpointed
+from pricelab.session import new_work_dir
 from pricelab.sources.versions import replace_folder
 
 # Reference SQL (DuckDB): what the writers' read-backs must equal exactly.
@@ -230,6 +230,13 @@ def _place() -> list[Column]:
     return [file, F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at")]
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept as Parquet, where repeated texts and file names take little room."""
+    folder = new_work_dir(rows.sparkSession, "records")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _flat_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The records of JSON arrays, read by many tasks for each file.
 
@@ -237,18 +244,18 @@ def _flat_records(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     complete object after a bracket or comma; if any is not, as with nested objects
     or braces in texts, the result is None."""
     pieces = spark.read.option("lineSep", "}").text(path).select("value", *_place())
-    # What stands outside the strings, which hold quotes only behind a backslash.
-    plain = F.when(F.contains("value", F.lit("\\")), F.regexp_replace("value", r"(?s)\\.", "")).otherwise(F.col("value"))
-    outside = F.regexp_replace(plain, r'"[^"]*"', "")
-    mark = F.regexp_extract(outside, r'^\s*([\[,](?=\s*\{[^{"]*$)|\](?=\s*$))', 1)
-    text = F.concat(F.expr("substring(value, instr(value, '{'))"), F.lit("}"))
+    start = F.instr("value", F.lit("{"))
+    before = F.btrim(F.when(start > 0, F.substring("value", F.lit(1), start - 1)).otherwise(F.col("value")), F.lit(" \t\r\n"))
+    mark = F.when(F.when(start > 0, before.isin("[", ",")).otherwise(before == "]"), before)
+    # A piece that ends inside a text or an inner object is no complete object with this brace.
+    text = F.concat(F.substring("value", start, F.length("value")), F.lit("}"))
     # Numbers become texts as they are spelled; the parser would give them as doubles print.
     keys = "|".join(schema.fieldNames())
-    text = F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    text = F.regexp_replace(text, rf':(?=\s*[-\d])(?<="(?:{keys})"\s{{0,9}}:)\s*({_NUMBER})(?=\s*[,}}])', ':"$1"')
     checked = T.StructType([*schema.fields, T.StructField("_bad", T.StringType())])
     record = F.from_json(text, checked, {"columnNameOfCorruptRecord": "_bad"})
     pieces = pieces.withColumn("_mark", mark).withColumn("_record", F.when(F.col("_mark").isin("[", ","), record))
-    pieces = checkpointed(pieces.select("_mark", "_record.*", *_PLACE))
+    pieces = _kept(pieces.select("_mark", "_record.*", *_PLACE))
     order = F.struct("_block", "_at")
     files = pieces.groupBy("_file").agg(
         (F.min_by("_mark", order) == "[").alias("opened"),
@@ -275,7 +282,7 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     records = _flat_records(spark, path, schema)
     if records is None:
         whole = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
-        records = checkpointed(whole.select(*keys, *_place()))
+        records = _kept(whole.select(*keys, *_place()))
     columns = [(F.coalesce(name, native) if native != name else F.col(name)).alias(name) for native, name in english.items()]
     rows = records.select(*columns, *_PLACE).withColumn("price", shortest_number("price"))
     # The rows of a block lie together, but Spark deals blocks to tasks by size.

@@ -147,6 +147,13 @@ def test_many_tasks_read_one_snapshot_file(spark, tmp_path):
     assert len({r.task for r in rows}) > 3
 
 
+def test_snapshot_with_a_control_character_between_records_is_an_error(spark, tmp_path):
+    # A file corrupted on purpose for the test: JSON allows no vertical tab as white space.
+    (tmp_path / "snap.json").write_text('[{"date": "a"},\x0b{"date": "b"}]')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        IO.read_raw_json(spark, str(tmp_path / "snap.json")).collect()
+
+
 def test_snapshot_with_braces_in_texts_and_nested_objects(spark, tmp_path):
     # Records made up for the test.
     records = [{"date": "a},{b"}, {"date": "c", "more": [{"date": "x"}, {"date": "y"}]}, {"date": "d", "unite": "}"}]
